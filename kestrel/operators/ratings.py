@@ -1,10 +1,11 @@
 """Reports over the published monthly ratings: history, watchlist, trends, tiers.
 
 The version list (one entry per monthly snapshot) is small and grows by one
-a month; it is computed as a scalar subquery and used as an array literal
-inside expressions, so per-company series are built with array functions
-instead of a join against a version spine. Per-company aggregates hold at
-most one entry per version.
+a month; it is read once per job as a short list of strings and used as an
+array literal inside expressions, so per-company series are built with array
+functions instead of a join against a version spine, and the version filters
+are constants that prune scans. Per-company aggregates hold at most one entry
+per version.
 """
 
 from __future__ import annotations
@@ -34,16 +35,26 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
             .select("company_id", "data_version", "r.*"))
 
 
+def versions_of(rated: DataFrame) -> list[str]:
+    """Ascending distinct versions: one short string per monthly snapshot."""
+    rows = rated.select("data_version").distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
 def version_list(rated: DataFrame) -> Column:
-    """Ascending array of all versions, as a scalar subquery."""
-    return rated.select(F.array_sort(F.collect_set("data_version"))).scalar()
+    """Ascending array literal of all versions."""
+    versions = versions_of(rated)
+    if not versions:
+        return F.array().cast("array<string>")
+    return F.array(*[F.lit(v) for v in versions])
 
 
 def newest_versions(rated: DataFrame) -> tuple[Column, Column]:
-    """(new, old): the largest and next-largest versions, as scalar subqueries."""
-    versions = version_list(rated)
-    return (F.element_at(versions, -1),
-            F.when(F.size(versions) >= 2, F.element_at(versions, -2)))
+    """(new, old): the largest and next-largest versions, as literals (NULL if absent)."""
+    versions = versions_of(rated)
+    new = F.lit(versions[-1]) if versions else F.lit(None).cast("string")
+    old = F.lit(versions[-2]) if len(versions) >= 2 else F.lit(None).cast("string")
+    return new, old
 
 
 def tier_rank(tier: Column) -> Column:
@@ -180,7 +191,7 @@ def ratings_baseline_pairs(rated: DataFrame, lag: int = 6) -> DataFrame:
     cur = rated.select(
         "company_id", "data_version", "risk_index",
         F.element_at(versions, F.greatest(F.array_position(versions, F.col("data_version")) - lag,
-                                          F.lit(1))).alias("base_version"))
+                                          F.lit(1)).cast("int")).alias("base_version"))
     base = rated.select("company_id", F.col("data_version").alias("base_version"),
                         F.col("risk_index").alias("base_risk_index"))
     return cur.join(base, ["company_id", "base_version"], "left").select(
