@@ -57,6 +57,13 @@ def newest_versions(rated: DataFrame) -> tuple[Column, Column]:
     return new, old
 
 
+def high_tier_ids(rated: DataFrame) -> DataFrame:
+    """``company_id`` of every company in the high tier at the newest version."""
+    new_v, _ = newest_versions(rated)
+    return (rated.where((F.col("data_version") == new_v) & (F.col("tier") == TIER_HIGH))
+            .select("company_id").distinct())
+
+
 def tier_rank(tier: Column) -> Column:
     expr = F.lit(0)
     for name, rank in TIER_RANK.items():

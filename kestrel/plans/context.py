@@ -18,6 +18,8 @@ from kestrel.operators import cohort as cohort_ops
 from kestrel.operators import evidence as ev
 from kestrel.operators import features as feat
 from kestrel.operators import graph as g
+from kestrel.operators import profiles as prof
+from kestrel.operators import ratings as rt
 from kestrel.operators import registry as reg
 from kestrel.sources.tables import Tables
 
@@ -121,3 +123,27 @@ class Run:
         """Attributed nodes of the cohort ego graphs."""
         nodes = self.cohort_graph.nodes
         return g.attributed_nodes(nodes, self.rich_attributes(nodes))
+
+    # Ratings and registry-wide profiles ----------------------------------
+    @cached_property
+    def rated(self) -> DataFrame:
+        """Published ratings, one row per company and version."""
+        return rt.latest_ratings(self.t.risk_ratings)
+
+    @cached_property
+    def high_tier(self) -> DataFrame:
+        return rt.high_tier_ids(self.rated)
+
+    @cached_property
+    def company_facts(self) -> DataFrame:
+        return prof.company_facts(self.registry, self.counters, self.change_histogram,
+                                  self.blacklisted, self.high_tier, self.cohort)
+
+    @cached_property
+    def registry_profile_nodes(self) -> DataFrame:
+        """Registry-wide graph nodes with company facts and the ego's address."""
+        return prof.profile_nodes(self.registry_wide_graph.nodes, self.company_facts)
+
+    @cached_property
+    def cohort_risky_counts(self) -> DataFrame:
+        return prof.risky_counts(self.cohort_graph.nodes, self.high_tier, self.blacklisted)
