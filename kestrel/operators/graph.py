@@ -122,6 +122,9 @@ def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
         F.when(is_ego, F.lit(False)).otherwise(F.coalesce("person", F.lit(False))).alias("is_person"),
         "name",
         F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"))
+    if materialize:
+        edges = cut_lineage(edges)
+        nodes = cut_lineage(nodes)
     return EgoGraph(edges=edges, nodes=nodes, hubs=hubs)
 
 

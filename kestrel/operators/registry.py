@@ -20,13 +20,19 @@ REGISTRY_COLUMNS = [
 ]
 
 
-def registry_current(registry: DataFrame, as_of: _dt.date) -> DataFrame:
+def registry_current(registry: DataFrame, as_of: _dt.date,
+                     point_in_time: bool = False) -> DataFrame:
     """One current row per company with revoked and listed flags.
 
     The latest ``updated_at`` wins; ``max_by`` keeps it an aggregate with a
-    map-side partial step rather than a window over one id's rows.
+    map-side partial step rather than a window over one id's rows. With
+    ``point_in_time`` only rows updated by the end of ``as_of`` are used, which
+    rebuilds an earlier state of the registry from its stale copies.
     """
     cols = [c for c in registry.columns if c not in ("company_id", "dt")]
+    if point_in_time:
+        registry = registry.where(
+            F.col("updated_at") < F.lit(as_of + _dt.timedelta(days=1)).cast("timestamp"))
     latest = (registry
               .select(clean_id("company_id").alias("company_id"), *cols)
               .where(F.col("company_id").isNotNull())

@@ -19,21 +19,46 @@ from kestrel.operators import evidence as ev
 from kestrel.operators import features as feat
 from kestrel.operators import graph as g
 from kestrel.operators import profiles as prof
+from kestrel.operators import record as rec
+from kestrel.operators import scoring as sc
+from kestrel.operators import sectors as sect
+from kestrel.operators import snapshot as snap
+from kestrel.operators import tags as tg
 from kestrel.operators import ratings as rt
 from kestrel.operators import registry as reg
+from kestrel.session import cut_lineage
 from kestrel.sources.tables import Tables
 
 
+_SHARED: dict[tuple[str, str], "Run"] = {}
+
+
+def shared_run(spark: SparkSession, data_dir: str) -> "Run":
+    """The run over ``data_dir`` shared by every job of this Spark application.
+
+    A monthly run reads one snapshot; jobs of the same run reuse its
+    materialised stages (cohort, ego graphs, attributed nodes, feature record)
+    instead of rebuilding them per job.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    run = _SHARED.get(key)
+    if run is None or run.spark is not spark:
+        run = Run(spark, data_dir)
+        _SHARED[key] = run
+    return run
+
+
 class Run:
     """Stages of one monthly run over the tables in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: _dt.date | None = None,
-                 hub_cap: int = g.DEFAULT_HUB_CAP):
+                 hub_cap: int = g.DEFAULT_HUB_CAP, point_in_time: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
         self._as_of = as_of
         self.hub_cap = hub_cap
+        self.point_in_time = point_in_time
 
     @cached_property
     def as_of(self) -> _dt.date:
@@ -46,7 +71,7 @@ class Run:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return reg.registry_current(self.t.firm_registry, self.as_of)
+        return reg.registry_current(self.t.firm_registry, self.as_of, self.point_in_time)
 
     @cached_property
     def blacklisted(self) -> DataFrame:
@@ -122,7 +147,7 @@ class Run:
     def cohort_nodes(self) -> DataFrame:
         """Attributed nodes of the cohort ego graphs."""
         nodes = self.cohort_graph.nodes
-        return g.attributed_nodes(nodes, self.rich_attributes(nodes))
+        return cut_lineage(g.attributed_nodes(nodes, self.rich_attributes(nodes)))
 
     # Ratings and registry-wide profiles ----------------------------------
     @cached_property
@@ -142,8 +167,130 @@ class Run:
     @cached_property
     def registry_profile_nodes(self) -> DataFrame:
         """Registry-wide graph nodes with company facts and the ego's address."""
-        return prof.profile_nodes(self.registry_wide_graph.nodes, self.company_facts)
+        return cut_lineage(prof.profile_nodes(self.registry_wide_graph.nodes, self.company_facts))
 
     @cached_property
     def cohort_risky_counts(self) -> DataFrame:
         return prof.risky_counts(self.cohort_graph.nodes, self.high_tier, self.blacklisted)
+
+    # Static feature record -------------------------------------------------
+    def baseline(self, months: int = 6) -> "Run":
+        """The same tables read as of the month end ``months`` earlier.
+
+        Evidence, registry changes and hiring are cut at the earlier date and
+        the registry is rebuilt from rows updated by then. The link table has
+        one snapshot, so graph structure is shared with the current run.
+        """
+        year, month = divmod(self.as_of.year * 12 + self.as_of.month - 1 - months, 12)
+        first_next = _dt.date(year + (month + 1) // 12, (month + 1) % 12 + 1, 1)
+        base = Run(self.spark, self.data_dir, as_of=first_next - _dt.timedelta(days=1),
+                   hub_cap=self.hub_cap, point_in_time=True)
+        base.t = self.t
+        base.cohort_graph = self.cohort_graph
+        return base
+
+    @cached_property
+    def hop_evidence(self) -> DataFrame:
+        return feat.hop_evidence(self.cohort_nodes)
+
+    @cached_property
+    def static_record(self) -> DataFrame:
+        """Feature groups 1-25 of every non-hub monitored ego as one wide row."""
+        nodes, edges = self.cohort_graph.nodes, self.cohort_graph.edges
+        an = self.cohort_nodes
+        own = feat.own_activity_counts(nodes, self.counters)
+        exp = feat.exposure_scores(self.hop_evidence)
+        groups = {
+            1: feat.shareholder_mix(an, edges),
+            2: feat.capital_risk(an, self.capital_series),
+            3: feat.backer_discount(nodes, feat.backer_classes(self.t.firm_lists)),
+            4: own.select("ego", "k_1", "k_2", "k"),
+            5: feat.web_presence(nodes, self.t.firm_websites),
+            6: feat.registry_churn(nodes, self.change_histogram),
+            7: feat.hiring_mix(nodes, self.hiring),
+            8: feat.company_age(an, self.as_of),
+            9: own.select("ego", "n_1", "n_2", "n"),
+            10: exp.select("ego", F.col("litigation").alias("z")),
+            11: exp.select("ego", F.col("penalty").alias("z")),
+            12: exp.select("ego", F.col("enforcement").alias("z")),
+            13: exp.select("ego", F.col("abnormal").alias("z")),
+            14: exp.select("ego", F.col("regulator").alias("z")),
+            15: feat.control_concentration(nodes),
+            16: feat.expansion_path(an),
+            17: feat.investment_balance(nodes, edges),
+            18: own.select("ego", "d", F.col("d").alias("z")),
+            19: feat.structure_depth(nodes),
+            20: feat.risky_scope_exposure(an),
+            21: feat.address_concentration(an),
+            22: feat.affiliated_names(an, self.trade_names),
+            23: feat.blacklist_exposure(an),
+            24: feat.incorporation_burst(an, edges),
+            25: feat.branch_burst(an, edges, feat.branch_names(self.t.firm_events)),
+        }
+        return cut_lineage(rec.assemble_record(feat.ego_list(nodes), groups))
+
+    @cached_property
+    def feature_growth(self) -> DataFrame:
+        """Change of the nine growth values against the record six months earlier."""
+        return rec.feature_growth(self.baseline().static_record, self.static_record)
+
+    # Scoring and the snapshot ----------------------------------------------
+    @cached_property
+    def fund_inputs(self) -> DataFrame:
+        """Private-fund manager features per company (smallest record id)."""
+        m = self.t.fund_managers
+        f = (sect.fund_manager_features(m)
+             .join(sect.fund_product_counts(m).drop("company_id"), "record_id", "left")
+             .join(sect.fund_integrity_flags(m).drop("company_id"), "record_id", "left"))
+        cols = [c for c in f.columns if c not in ("record_id", "company_id")]
+        return sc._first_per_company(f, cols)
+
+    @cached_property
+    def sector_tables(self) -> DataFrame:
+        t = self.t
+        exchange = sc._first_per_company(sect.exchange_features(t.exchange_venues),
+                                         ["ex_1", "ex_2", "ex_3", "ex_4"])
+        platforms = sc.platform_inputs(sect.platform_metric_features(t.platform_metrics),
+                                       t.platform_metrics,
+                                       sect.platform_safeguards(t.platform_directory),
+                                       t.platform_directory)
+        funds = self.fund_inputs.drop("integrity_text", "special_text")
+        return cut_lineage(sc.sector_feature_tables(self.cohort, self.static_record,
+                                                    self.feature_growth, exchange, platforms, funds))
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return sc.distress_labels(self.rated)
+
+    @cached_property
+    def tree_scores(self) -> DataFrame:
+        return cut_lineage(sc.tree_risk_score(self.sector_tables, self.labels))
+
+    @cached_property
+    def sector_scores(self) -> DataFrame:
+        linear = sc.score_models(self.sector_tables, self.labels)
+        return cut_lineage(sc.blend_scores(linear, self.tree_scores))
+
+    @cached_property
+    def sector_tag_table(self) -> DataFrame:
+        texts = self.fund_inputs.select("company_id", "integrity_text", "special_text")
+        return tg.sector_tags(self.sector_tables, texts)
+
+    @cached_property
+    def common_tag_table(self) -> DataFrame:
+        return tg.common_tags(self.static_record, tg.hop_evidence_wide(self.hop_evidence),
+                              self.feature_growth, self.cohort)
+
+    @cached_property
+    def platform_rollup(self) -> DataFrame:
+        return tg.platform_score_rollup(self.sector_scores, self.sector_tag_table)
+
+    @cached_property
+    def risk_snapshot(self) -> DataFrame:
+        regions = snap.attach_region(self.cohort, self.registry, self.t.region_codes,
+                                     self.blacklisted)
+        summary = snap.evidence_summary(self.cohort, self.counters, self.change_histogram,
+                                        self.cohort_risky_counts)
+        return tg.risk_snapshot(self.platform_rollup, self.cohort, regions, summary,
+                                self.common_tag_table, self.registry,
+                                self.as_of.strftime("%Y%m%d"))

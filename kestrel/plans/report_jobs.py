@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import ratings as rt
 from kestrel.operators import regions as rg
 from kestrel.operators import sectors as sc
-from kestrel.plans.context import Run
+from kestrel.plans.context import shared_run
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.latest_ratings(Run(spark, data_dir).t.risk_ratings)
+    return rt.latest_ratings(shared_run(spark, data_dir).t.risk_ratings)
 
 
 # Rating history --------------------------------------------------------------
@@ -84,22 +84,22 @@ def region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_lending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return rg.region_lending_trend(rt.latest_ratings(run.t.risk_ratings), run.t.platform_directory)
 
 
 def region_exchange_top5(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return rg.region_exchange_top5(rt.latest_ratings(run.t.risk_ratings), run.t.exchange_venues)
 
 
 def region_fund_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return rg.region_fund_mix(rt.latest_ratings(run.t.risk_ratings), run.t.fund_managers)
 
 
 def region_fund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return rg.region_fund_trend(rt.latest_ratings(run.t.risk_ratings), run.t.fund_managers)
 
 
@@ -108,7 +108,7 @@ def region_high_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return rg.region_charts(rt.latest_ratings(run.t.risk_ratings), run.t.platform_directory,
                             run.t.exchange_venues, run.t.fund_managers)
 
@@ -116,39 +116,39 @@ def region_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sector feeds ----------------------------------------------------------------
 
 def platform_metric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.platform_metric_features(Run(spark, data_dir).t.platform_metrics)
+    return sc.platform_metric_features(shared_run(spark, data_dir).t.platform_metrics)
 
 
 def platform_safeguards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.platform_safeguards(Run(spark, data_dir).t.platform_directory)
+    return sc.platform_safeguards(shared_run(spark, data_dir).t.platform_directory)
 
 
 def platform_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return sc.platform_reconcile(run.t.platform_directory, run.t.platform_metrics)
 
 
 def platform_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = Run(spark, data_dir)
+    run = shared_run(spark, data_dir)
     return sc.platform_blacklist(run.t.platform_directory, run.registry,
                                  run.t.region_codes)
 
 
 def fund_manager_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.fund_manager_features(Run(spark, data_dir).t.fund_managers)
+    return sc.fund_manager_features(shared_run(spark, data_dir).t.fund_managers)
 
 
 def fund_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.fund_product_counts(Run(spark, data_dir).t.fund_managers)
+    return sc.fund_product_counts(shared_run(spark, data_dir).t.fund_managers)
 
 
 def fund_integrity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.fund_integrity_flags(Run(spark, data_dir).t.fund_managers)
+    return sc.fund_integrity_flags(shared_run(spark, data_dir).t.fund_managers)
 
 
 def standardize_fund_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.standardize_fund_features(Run(spark, data_dir).t.fund_managers)
+    return sc.standardize_fund_features(shared_run(spark, data_dir).t.fund_managers)
 
 
 def exchange_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.exchange_features(Run(spark, data_dir).t.exchange_venues)
+    return sc.exchange_features(shared_run(spark, data_dir).t.exchange_venues)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
@@ -57,13 +58,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a stage with several consumers into the shared checkpoint folder.
 
     Uses a reliable checkpoint (never a local one), so a lost executor does not
-    lose the stage. Without a configured checkpoint folder the plan is returned
-    unchanged and Spark recomputes it for each consumer.
+    lose the stage. Without a configured checkpoint folder the stage is
+    persisted in memory and on disk instead: consumers share it, and a lost
+    block is recomputed from its lineage.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
     if not root:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
