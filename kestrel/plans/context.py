@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import cohort as cohort_ops
 from kestrel.operators import evidence as ev
 from kestrel.operators import features as feat
+from kestrel.operators import distress as dist
 from kestrel.operators import graph as g
 from kestrel.operators import profiles as prof
 from kestrel.operators import record as rec
@@ -294,3 +295,7 @@ class Run:
         return tg.risk_snapshot(self.platform_rollup, self.cohort, regions, summary,
                                 self.common_tag_table, self.registry,
                                 self.as_of.strftime("%Y%m%d"))
+
+    @cached_property
+    def distress_model(self) -> "dist.DistressModel":
+        return dist.fit_distress_model(self.rated)

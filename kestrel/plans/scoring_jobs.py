@@ -6,9 +6,15 @@ returns its DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators import distress as dist
 from kestrel.plans.context import shared_run
+from kestrel.session import checkpoint_root, scratch_path
+
+log = logging.getLogger(__name__)
 
 
 def sector_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +50,17 @@ def platform_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly risk snapshot of the monitored companies."""
     return shared_run(spark, data_dir).risk_snapshot
+
+
+def fit_distress_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distress probability of every company of the newest rating version.
+
+    The fitted model is saved with its input list and held-out AUC under the
+    shared checkpoint folder when one is configured; the AUC is also logged.
+    """
+    run = shared_run(spark, data_dir)
+    model = run.distress_model
+    log.info("distress model: %s", model.metadata())
+    if checkpoint_root(spark):
+        model.save(spark, scratch_path(spark, "distress-model"))
+    return dist.score_newest(model, run.rated)
