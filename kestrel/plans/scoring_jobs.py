@@ -64,3 +64,24 @@ def fit_distress_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if checkpoint_root(spark):
         model.save(spark, scratch_path(spark, "distress-model"))
     return dist.score_newest(model, run.rated)
+
+
+def evidence_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly evidence counts maintained by streaming the evidence feed.
+
+    Sinks and checkpoints go under the shared checkpoint folder. Without one
+    there is nowhere durable to keep stream state, so the counts are computed
+    in one batch over the whole feed, which is the stream's final result.
+    """
+    from kestrel.streaming import evidence_stream as es
+    from kestrel.sources.tables import table_path
+
+    # A glob names the one file, since a file stream reads folders or patterns.
+    source = table_path(data_dir, "firm_events").replace(".parquet", ".parque[t]")
+    if not checkpoint_root(spark):
+        return es.batch_counts(shared_run(spark, data_dir).t.firm_events)
+    root = scratch_path(spark, "evidence-stream")
+    paths = es.StreamPaths(source=source, counted=f"{root}/counted", late=f"{root}/late",
+                           checkpoint=f"{root}/checkpoints")
+    es.run_evidence_stream(spark, paths)
+    return es.read_counts(spark, paths)
