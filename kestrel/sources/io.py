@@ -66,7 +66,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def _as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nested values become JSON text, timestamps ``yyyy-MM-dd HH:mm:ss``."""
     out = []
     for name in columns:
@@ -86,7 +86,7 @@ def export_report(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     Nested values are written as JSON and never quoted; NULL and empty
     values are written as empty fields.
     """
-    (_as_text(df, columns).write.mode("overwrite")
+    (as_text(df, columns).write.mode("overwrite")
         .option("sep", "\t").option("header", False)
         .option("quote", "").option("escape", "")
         .option("emptyValue", "").option("nullValue", "")
