@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -72,16 +73,20 @@ def fit_distress_model(rated: DataFrame, seed: int = 17) -> DistressModel:
     """Fit on four fifths of the labelled companies; measure AUC on the fifth held out."""
     rows = _prepared(rated).where(F.col("label").isNotNull())
     bucket = F.pmod(F.xxhash64("company_id", F.lit(seed)), F.lit(HOLDOUT_BUCKETS))
-    train = rows.where(bucket != 0)
+    train = rows.where(bucket != 0).persist(StorageLevel.MEMORY_AND_DISK)
     holdout = rows.where(bucket == 0)
-    model = _pipeline(seed).fit(train)
+    try:
+        model = _pipeline(seed).fit(train)
+        n_train = train.count()
+    finally:
+        train.unpersist()
     auc = None
     n_hold = holdout.count()
     if n_hold and holdout.select(F.countDistinct("label")).first()[0] == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                             metricName="areaUnderROC").evaluate(model.transform(holdout))
     return DistressModel(model=model, inputs=[*NUMERIC_INPUTS, *CATEGORICAL_INPUTS],
-                         holdout_auc=auc, train_rows=train.count(), holdout_rows=n_hold)
+                         holdout_auc=auc, train_rows=n_train, holdout_rows=n_hold)
 
 
 def score_newest(model: DistressModel, rated: DataFrame) -> DataFrame:

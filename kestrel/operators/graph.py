@@ -180,25 +180,31 @@ def attributed_nodes(nodes: DataFrame, attrs: DataFrame) -> DataFrame:
 def expand_egos(links: DataFrame, seeds: DataFrame, max_hop: int = MAX_HOP) -> DataFrame:
     """Three-hop neighbourhoods by frontier expansion over the undirected edge set.
 
-    Each round joins the frontier to the adjacency list, removes nodes
-    already reached (anti-join on ``(ego, node)``) and materialises the
-    result, so rounds never re-derive earlier ones.
+    Breadth-first by joins: each round joins the newest level to the
+    adjacency list. A neighbour of a node at distance h is at distance h-1,
+    h or h+1, so the new level only has to exclude the two levels before it
+    (an anti-join on ``(ego, node)``), not everything reached so far. Each
+    level but the last is materialised once and the levels are stacked at the
+    end, so no round recomputes or rewrites an earlier one.
     """
     pairs = (links.select(F.trim("source_id").alias("a"), F.trim("destination_id").alias("b"))
              .where(F.col("a") != F.col("b")))
     adj = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     adj = cut_lineage(adj)
-    frontier = seeds.select(F.col("company_id").alias("ego"),
-                            F.col("company_id").alias("node")).distinct()
-    reached = frontier.withColumn("hop", F.lit(0))
+    level = cut_lineage(seeds.select(F.col("company_id").alias("ego"),
+                                     F.col("company_id").alias("node")).distinct())
+    levels = [level]
     for hop in range(1, max_hop + 1):
-        step = (frontier.join(adj, frontier["node"] == adj["a"])
-                .select("ego", F.col("b").alias("node")).distinct()
-                .join(reached.select("ego", "node"), ["ego", "node"], "left_anti"))
-        step = cut_lineage(step)
-        frontier = step
-        reached = cut_lineage(reached.unionByName(step.withColumn("hop", F.lit(hop))))
-    return reached.select("ego", "node", F.col("hop").cast("int").alias("hop"))
+        step = (levels[-1].join(adj, levels[-1]["node"] == adj["a"])
+                .select("ego", F.col("b").alias("node")).distinct())
+        for earlier in levels[-2:]:
+            step = step.join(earlier, ["ego", "node"], "left_anti")
+        # The last level feeds only the output, so it is not written separately.
+        levels.append(cut_lineage(step) if hop < max_hop else step)
+    out = levels[0].withColumn("hop", F.lit(0))
+    for hop, lv in enumerate(levels[1:], start=1):
+        out = out.unionByName(lv.withColumn("hop", F.lit(hop)))
+    return out.select("ego", "node", F.col("hop").cast("int").alias("hop"))
 
 
 def approx_neighbourhood_size(links: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,10 +203,16 @@ def fit_logistic(rows: DataFrame, features: list[str], seed: int = 7) -> tuple[l
     classes = labelled.select(F.countDistinct(LABEL)).first()[0]
     if not features or classes < 2:
         return [0.0] * len(features), 0.0
-    vec = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    lr = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.1,
-                            elasticNetParam=0.0, standardization=False)
-    model = lr.fit(vec.select("features", LABEL))
+    # The optimiser passes over the training rows once per iteration; keep them
+    # for the fit instead of recomputing the standardised inputs each time.
+    vec = (VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
+           .select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        lr = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.1,
+                                elasticNetParam=0.0, standardization=False)
+        model = lr.fit(vec)
+    finally:
+        vec.unpersist()
     return [float(w) for w in model.coefficients], float(model.intercept)
 
 
@@ -321,8 +328,12 @@ def tree_risk_score(table: DataFrame, labels: DataFrame, seed: int = 11,
     if train.select(F.countDistinct(LABEL)).first()[0] < 2:
         return nf.select("company_id", F.lit(None).cast("double").alias("probability"),
                          F.lit(None).cast("double").alias("tree_score"))
-    model = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=max_iter, maxDepth=3,
-                          seed=seed).fit(train.select("features", LABEL))
+    train = train.select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=max_iter, maxDepth=3,
+                              seed=seed).fit(train)
+    finally:
+        train.unpersist()
     p = vector_to_array(F.col("probability")).getItem(1)
     return model.transform(vec).select(
         "company_id", p.alias("probability"),
