@@ -136,6 +136,19 @@ def _levels(df: DataFrame, keys: list[str], aggs: list[Column], national: bool =
     return out.withColumn("region_type", level.cast("int"))
 
 
+def join_on_regions(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL equals NULL.
+
+    Upper region levels carry NULL city and county, so a plain equi-join
+    would never match them; the null-safe equality still plans as a hash or
+    sort-merge join on the keys.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def regions_seen(win: DataFrame) -> DataFrame:
     """Every region (at each level) of any rating in the window."""
     return _levels(win.select(*REGION), [], [F.count(F.lit(1)).alias("_n")]).drop("_n")
@@ -178,7 +191,7 @@ def region_lending_trend(rated: DataFrame, directory: DataFrame) -> DataFrame:
         F.avg(F.nullif(F.col("term"), F.lit(0.0))).alias("mean_term")], national=True)
     spine = region_month_spine(win, months, national=True)
     keys = ["region_type", *REGION, "month"]
-    return spine.join(agg, keys, "left").select(
+    return join_on_regions(spine, agg, keys).select(
         *keys, F.coalesce("mean_return", F.lit(0.0)).alias("mean_return"),
         F.coalesce("mean_term", F.lit(0.0)).alias("mean_term"))
 
@@ -209,9 +222,9 @@ def region_exchange_top5(rated: DataFrame, venues: DataFrame) -> DataFrame:
                         F.trim("exchange_type").alias("item"))
     products = rows.select("company_id", *REGION, F.lit("product").alias("kind"),
                            F.explode(F.split(F.coalesce("trading_variety", F.lit("")), ",")).alias("p")
-                           ).select("company_id", *REGION, "kind", F.trim("p").alias("item"))
-    items = (types.unionByName(products)
-             .where(F.col("item").isNotNull() & (F.col("item") != "")).distinct())
+                           ).select("company_id", *REGION, "kind", F.trim("p").alias("item")
+                                    ).where(F.col("item") != "")
+    items = types.unionByName(products).where(F.col("item").isNotNull()).distinct()
     top = _top_items(items, ["kind"])
     return top.select("region_type", *REGION, "kind", F.col("rank").cast("int"), "item",
                       F.col("n").cast("long"))
@@ -257,7 +270,7 @@ def region_fund_trend(rated: DataFrame, managers: DataFrame) -> DataFrame:
     agg = _levels(vals, ["month"], [F.sum("products").alias("products")])
     spine = region_month_spine(win, months)
     keys = ["region_type", *REGION, "month"]
-    return spine.join(agg, keys, "left").select(
+    return join_on_regions(spine, agg, keys).select(
         *keys, F.coalesce("products", F.lit(0)).cast("long").alias("products"))
 
 
@@ -269,7 +282,7 @@ def region_high_risk_trend(rated: DataFrame) -> DataFrame:
     spine = region_month_spine(win, months).select(
         "*", F.explode(F.array(*[F.lit(s) for s in GENERAL_MODEL_SECTORS])).alias("sector"))
     keys = ["region_type", *REGION, "month", "sector"]
-    return spine.join(agg, keys, "left").select(
+    return join_on_regions(spine, agg, keys).select(
         *keys, F.coalesce("high", F.lit(0)).cast("long").alias("high"))
 
 
@@ -311,8 +324,9 @@ def region_charts(rated: DataFrame, directory: DataFrame, venues: DataFrame,
         F.to_json(F.map_from_entries(F.collect_list(F.struct("sector", "m")))).alias("high_risk"))
     win, _ = window_ratings(rated)
     spine = regions_seen(win)
-    out = (spine.join(lend_r, keys, "left").join(ex, keys, "left").join(fund, keys, "left")
-           .join(mixw, keys, "left").join(high, keys, "left"))
+    out = spine
+    for part in (lend_r, ex, fund, mixw, high):
+        out = join_on_regions(out, part, keys)
     return out.select(*keys, "lending_return", "lending_term",
                       nat_return.alias("national_return"), nat_term.alias("national_term"),
                       "exchange_types", "exchange_products", "fund_products",

@@ -330,3 +330,156 @@ REFERENCE_SQL = {
     "platform_metric_features": PLATFORM_METRIC_FEATURES_SQL,
     "platform_blacklist": PLATFORM_BLACKLIST_SQL,
 }
+
+
+# Three-level chart reports -------------------------------------------------------------
+
+WINDOW = """win AS (
+  SELECT company_id, coalesce(province, '无') AS province, coalesce(city, '无') AS city,
+         coalesce(county, '无') AS county, sector, tier, data_version,
+         substr(data_version, 1, 4) || '-' || substr(data_version, 5, 2) AS month
+  FROM rated
+  WHERE data_version IN (SELECT data_version FROM vers ORDER BY data_version DESC LIMIT 6)
+),
+months AS (SELECT DISTINCT month FROM win),
+latest_month AS (SELECT max(month) AS month FROM win),
+win_reg AS (SELECT DISTINCT company_id, month, province, city, county FROM win),
+regions AS (
+  SELECT DISTINCT 1 AS region_type, province, CAST(NULL AS VARCHAR) AS city,
+         CAST(NULL AS VARCHAR) AS county FROM win
+  UNION ALL SELECT DISTINCT 2, province, city, NULL FROM win
+  UNION ALL SELECT DISTINCT 3, province, city, county FROM win
+)"""
+
+
+def _levels_sql(source: str, keys: str, aggs: str) -> str:
+    """The three region levels of one aggregate, stacked."""
+    return f"""(
+  SELECT 1 AS region_type, province, CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS county,
+         {keys}, {aggs} FROM {source} GROUP BY ALL
+  UNION ALL
+  SELECT 2, province, city, NULL, {keys}, {aggs} FROM {source} GROUP BY ALL
+  UNION ALL
+  SELECT 3, province, city, county, {keys}, {aggs} FROM {source} GROUP BY ALL
+)"""
+
+
+_SAME_REGION = ("a.region_type = r.region_type AND a.province IS NOT DISTINCT FROM r.province "
+                "AND a.city IS NOT DISTINCT FROM r.city AND a.county IS NOT DISTINCT FROM r.county")
+
+REGION_HIGH_RISK_TREND_SQL = with_stages(WINDOW + f""",
+sectors(sector) AS (VALUES ('新兴金融'), ('融资担保'), ('小额贷款')),
+hr AS (SELECT * FROM win WHERE tier = '高危预警' AND sector IN ('新兴金融', '融资担保', '小额贷款')),
+agg AS {_levels_sql('hr', 'month, sector', 'count(DISTINCT company_id) AS n')}
+SELECT r.region_type, r.province, r.city, r.county, m.month, s.sector, coalesce(a.n, 0) AS high
+FROM regions r CROSS JOIN months m CROSS JOIN sectors s
+LEFT JOIN agg a ON {_SAME_REGION} AND a.month = m.month AND a.sector = s.sector""", RATINGS)
+
+
+def _first_num(x: str) -> str:
+    return f"TRY_CAST(replace(regexp_extract({x}, '[0-9.,]+'), ',', '') AS DOUBLE)"
+
+
+REGION_LENDING_TREND_SQL = with_stages(WINDOW + f""",
+lv AS (
+  SELECT NULLIF(trim(company_id), '') AS company_id, month,
+         coalesce({_round(_first_num('avg_return') + ' / 100', 2)}, 0.0) AS ret,
+         coalesce({_first_num("CASE WHEN json_valid(dynamic_analysis) THEN json_extract_string(dynamic_analysis, '$.预期投资期限') END")}, 0.0) AS term
+  FROM platform_directory
+),
+vals AS (
+  SELECT DISTINCT l.company_id, l.month, l.ret, l.term, w.province, w.city, w.county
+  FROM lv l JOIN win_reg w ON w.company_id = l.company_id AND w.month = l.month
+),
+agg AS (
+  SELECT * FROM {_levels_sql('vals', 'month', 'avg(NULLIF(ret, 0)) AS r, avg(NULLIF(term, 0)) AS t')}
+  UNION ALL
+  SELECT 0, NULL, NULL, NULL, month, avg(NULLIF(ret, 0)), avg(NULLIF(term, 0)) FROM vals GROUP BY month
+),
+spine AS (
+  SELECT * FROM regions
+  UNION ALL SELECT 0, NULL, NULL, NULL
+)
+SELECT r.region_type, r.province, r.city, r.county, m.month,
+       coalesce(a.r, 0.0) AS mean_return, coalesce(a.t, 0.0) AS mean_term
+FROM spine r CROSS JOIN months m
+LEFT JOIN agg a ON {_SAME_REGION} AND a.month = m.month""", RATINGS)
+
+_NAMES = ("coalesce(list_filter(list_transform(CASE WHEN json_valid({x}) AND json_type({x}) = 'ARRAY' "
+          "THEN from_json({x}, '[\"VARCHAR\"]') END, lambda s: trim(s)), lambda s: s IS NOT NULL), [])")
+
+REGION_FUND_TREND_SQL = with_stages(WINDOW + f""",
+fm AS (
+  SELECT * FROM (SELECT DISTINCT *, NULLIF(trim(company_id), '') AS cid FROM fund_managers)
+  WHERE cid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cid, month ORDER BY record_id) = 1
+),
+prod AS (
+  SELECT cid AS company_id, month,
+         length(list_distinct(list_concat({_NAMES.format(x='interim_before_fund')},
+                                          {_NAMES.format(x='interim_after_fund')}))) AS products
+  FROM fm
+),
+vals AS (
+  SELECT p.company_id, p.month, p.products, w.province, w.city, w.county
+  FROM prod p JOIN win_reg w ON w.company_id = p.company_id AND w.month = p.month
+),
+agg AS {_levels_sql('vals', 'month', 'sum(products) AS p')}
+SELECT r.region_type, r.province, r.city, r.county, m.month,
+       CAST(coalesce(a.p, 0) AS BIGINT) AS products
+FROM regions r CROSS JOIN months m
+LEFT JOIN agg a ON {_SAME_REGION} AND a.month = m.month""", RATINGS)
+
+REGION_EXCHANGE_TOP5_SQL = with_stages(WINDOW + f""",
+ev AS (
+  SELECT * FROM (SELECT DISTINCT *, NULLIF(trim(company_id), '') AS cid FROM exchange_venues)
+  WHERE cid IS NOT NULL AND month = (SELECT month FROM latest_month)
+  QUALIFY row_number() OVER (PARTITION BY cid ORDER BY record_id) = 1
+),
+items AS (
+  SELECT DISTINCT * FROM (
+    SELECT cid AS company_id, month, 'type' AS kind, trim(exchange_type) AS item FROM ev
+    UNION ALL
+    SELECT cid, month, 'product', trim(p) FROM ev, unnest(string_split(trading_variety, ',')) AS t(p)
+    WHERE trim(p) <> ''
+  ) WHERE item IS NOT NULL
+),
+vals AS (
+  SELECT i.company_id, i.kind, i.item, w.province, w.city, w.county
+  FROM items i JOIN win_reg w ON w.company_id = i.company_id AND w.month = i.month
+),
+agg AS {_levels_sql('vals', 'kind, item', 'count(DISTINCT company_id) AS n')}
+SELECT region_type, province, city, county, kind, CAST(rank AS INTEGER) AS rank, item, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_type, province, city, county, kind
+                               ORDER BY n DESC, item) AS rank FROM agg
+) WHERE rank <= 5""", RATINGS)
+
+REGION_FUND_MIX_SQL = with_stages(WINDOW + f""",
+fm AS (
+  SELECT * FROM (SELECT DISTINCT *, NULLIF(trim(company_id), '') AS cid FROM fund_managers)
+  WHERE cid IS NOT NULL AND month = (SELECT month FROM latest_month)
+  QUALIFY row_number() OVER (PARTITION BY cid ORDER BY record_id) = 1
+),
+dims AS (
+  SELECT * FROM (
+    SELECT cid AS company_id, month, 'nature' AS dimension, trim(company_nature) AS value FROM fm
+    UNION ALL SELECT cid, month, 'fund_type', trim(managed_fund_type) FROM fm
+    UNION ALL SELECT cid, month, 'staff',
+                     CASE WHEN employees < 10 THEN '<10' WHEN employees <= 50 THEN '10-50'
+                          WHEN employees > 50 THEN '>50' END FROM fm
+  ) WHERE value IS NOT NULL
+),
+vals AS (
+  SELECT d.company_id, d.dimension, d.value, w.province, w.city, w.county
+  FROM dims d JOIN win_reg w ON w.company_id = d.company_id AND w.month = d.month
+)
+SELECT * FROM {_levels_sql('vals', 'dimension, value', 'count(DISTINCT company_id) AS n')}""",
+                                  RATINGS)
+
+REFERENCE_SQL.update({
+    "region_high_risk_trend": REGION_HIGH_RISK_TREND_SQL,
+    "region_lending_trend": REGION_LENDING_TREND_SQL,
+    "region_fund_trend": REGION_FUND_TREND_SQL,
+    "region_exchange_top5": REGION_EXCHANGE_TOP5_SQL,
+    "region_fund_mix": REGION_FUND_MIX_SQL,
+})
