@@ -483,3 +483,32 @@ REFERENCE_SQL.update({
     "region_exchange_top5": REGION_EXCHANGE_TOP5_SQL,
     "region_fund_mix": REGION_FUND_MIX_SQL,
 })
+
+
+PLATFORM_RECONCILE_SQL = """WITH
+d AS (
+  SELECT * FROM (
+    SELECT trim(platform_name) AS pn, trim(company_name) AS cn, record_id,
+           NULLIF(trim(company_id), '') AS cid, NULLIF(trim(platform_state), '') AS st
+    FROM platform_directory WHERE month = (SELECT max(month) FROM platform_directory))
+  QUALIFY row_number() OVER (PARTITION BY pn, cn ORDER BY record_id) = 1
+),
+m AS (
+  SELECT * FROM (
+    SELECT trim(platform_name) AS pn, trim(company_name) AS cn, record_id,
+           NULLIF(trim(company_id), '') AS cid, NULLIF(trim(platform_state), '') AS st
+    FROM platform_metrics)
+  QUALIFY row_number() OVER (PARTITION BY pn, cn ORDER BY record_id) = 1
+),
+j AS (
+  SELECT coalesce(d.pn, m.pn) AS platform_name, coalesce(d.cid, m.cid) AS company_id,
+         d.record_id AS drid, d.st AS dst, m.record_id AS mrid, m.st AS mst
+  FROM d FULL JOIN m ON d.pn = m.pn AND d.cn = m.cn
+)
+SELECT company_id, platform_name,
+       coalesce(arg_min(dst, drid), arg_min(mst, mrid)) AS platform_state,
+       count(drid) > 0 AS has_directory, count(mrid) > 0 AS has_metrics
+FROM j WHERE company_id IS NOT NULL
+GROUP BY company_id, platform_name"""
+
+REFERENCE_SQL["platform_reconcile"] = PLATFORM_RECONCILE_SQL
