@@ -60,9 +60,14 @@ def events_quarantine(events: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def counted_events(events: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Distinct events that count for their kind up to ``as_of``, with a
-    ``counter`` column naming what they count for."""
-    ev = distinct_events(events).where(F.col("company_id").isNotNull())
+    """Distinct events that count for their kind up to ``as_of``.
+
+    Copies of an event are identical rows, so the row-level conditions are
+    applied before copies are removed: the date bound reaches the Parquet
+    scan and only counted rows are shuffled for de-duplication.
+    """
+    ev = events.withColumn("company_id", clean_id("company_id")).where(
+        F.col("company_id").isNotNull())
     d = F.col("event_date")
     kind = F.col("kind")
     cause = F.col("action_cause")
@@ -74,7 +79,8 @@ def counted_events(events: DataFrame, as_of: _dt.date) -> DataFrame:
               .when(kind.isin("tender", "award"), recent)
               .when(kind == "job_ad", F.lit(False))
               .otherwise(F.coalesce(dated_ok, F.lit(False))))
-    return ev.where(kind.isin(list(_KIND_COUNTERS)) & F.coalesce(counts, F.lit(False)))
+    return (ev.where(kind.isin(list(_KIND_COUNTERS)) & F.coalesce(counts, F.lit(False)))
+            .dropDuplicates(["event_id"]))
 
 
 def evidence_counters(events: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -98,8 +104,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 def change_histogram(changes: DataFrame, as_of: _dt.date) -> DataFrame:
     """``company_id, change_item, n``: registry changes up to ``as_of`` by item."""
-    return (distinct_changes(changes)
-            .where(F.col("change_date") <= F.lit(as_of))
+    return (distinct_changes(changes.where(F.col("change_date") <= F.lit(as_of)))
             .groupBy("company_id", F.trim("change_items").alias("change_item"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -109,17 +114,16 @@ def capital_change_series(changes: DataFrame, as_of: _dt.date) -> DataFrame:
     before = first_number("content_before_change", allow_commas=False)
     after = first_number("content_after_change", allow_commas=False)
     delta = F.coalesce(round_half_up(after - before, 1), F.lit(0.0))
-    return (distinct_changes(changes)
-            .where(F.col("change_items").contains(CAPITAL_CHANGE_ITEM)
-                   & (F.col("change_date") <= F.lit(as_of)))
+    return (distinct_changes(changes.where(F.col("change_items").contains(CAPITAL_CHANGE_ITEM)
+                                           & (F.col("change_date") <= F.lit(as_of))))
             .select("change_id", "company_id", "change_date", delta.alias("delta")))
 
 
 def hiring_histograms(events: DataFrame, as_of: _dt.date) -> DataFrame:
     """``company_id, dimension, value, headcount`` summed over job ads up to ``as_of``."""
-    ads = (distinct_events(events)
-           .where((F.col("kind") == "job_ad") & F.col("company_id").isNotNull()
-                  & (F.col("event_date") <= F.lit(as_of)))
+    ads = (distinct_events(events.where((F.col("kind") == "job_ad")
+                                        & (F.col("event_date") <= F.lit(as_of))))
+           .where(F.col("company_id").isNotNull())
            .select("company_id", F.coalesce("headcount", F.lit(0)).alias("headcount"),
                    F.trim("education_required").alias("education"),
                    F.trim("industry").alias("industry")))
