@@ -37,9 +37,16 @@ def write_versions(df: DataFrame, path: str, version_col: str) -> None:
 
 
 def read_version(spark: SparkSession, path: str, version: str,
-                 version_col: str = "version") -> DataFrame:
-    """Read one version of a stage; the filter prunes the other partitions."""
-    return spark.read.parquet(path).where(F.col(version_col) == version)
+                 version_col: str = "version", schema: StructType | None = None) -> DataFrame:
+    """Read one version of a stage; the filter prunes the other partitions.
+
+    ``schema`` (the stage's columns, without the version) lets an empty stage
+    be read back, since an empty write leaves no file to take a schema from.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(list(schema.fields)).add(version_col, "string"))
+    return reader.parquet(path).where(F.col(version_col) == version)
 
 
 def read_history(spark: SparkSession, path: str, versions: Sequence[str],

@@ -39,3 +39,41 @@ def test_company_report_export_round_trip(spark, sf001):
     got_rows = [tuple("" if v is None else v for v in r) for r in got_rows]
     assert sorted(got_rows) == sorted(want_rows)
     assert all(r.score_series.startswith("[") for r in back.select("score_series").collect())
+
+
+def test_quarantine_split_is_complete(spark, sf001):
+    run = shared_run(spark, sf001)
+    root = tempfile.mkdtemp(prefix="stages-")
+    paths = publish.publish_stages(run, root)
+    version = publish.run_version(run)
+    clean = io.read_version(spark, paths["evidence_clean"], version)
+    bad = io.read_version(spark, paths["evidence_quarantine"], version)
+    distinct = run.t.firm_events.select("event_id").distinct().count()
+    assert clean.count() + bad.count() == distinct
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    hubs = io.read_version(spark, paths["ego_hubs"], version, schema=run.cohort_graph.hubs.schema)
+    assert set(hubs.columns) >= {"ego", "rows"}
+
+
+def test_baseline_pairs_backfill_replaces_only_its_versions(spark, sf001):
+    path = tempfile.mkdtemp(prefix="pairs-") + "/pairs"
+    publish.publish_baseline_pairs(spark, sf001, path)
+    full = spark.read.parquet(path)
+    cols = ["company_id", "data_version", "risk_index", "base_version", "base_risk_index"]
+    before = rows_of(spark_rows(full.select(*cols)), cols)
+    versions = sorted({r.data_version for r in full.select("data_version").distinct().collect()})
+    # Recompute the last three versions only: the table must come out the same.
+    publish.publish_baseline_pairs(spark, sf001, path, versions=versions[-3:])
+    after = rows_of(spark_rows(spark.read.parquet(path).select(*cols)), cols)
+    assert after == before
+
+
+def test_snapshot_with_other_types_is_rejected(spark, sf001):
+    import pytest
+    from kestrel.sources.schemas import TABLES
+    from kestrel.sources.tables import SchemaMismatch, check_schema
+    reg = spark.read.parquet(f"{sf001}/firm_registry.parquet")
+    bad = reg.withColumn("regcap_amount", F.col("regcap_amount").cast("string"))
+    with pytest.raises(SchemaMismatch):
+        check_schema(bad, TABLES["firm_registry"], "firm_registry")
+    check_schema(reg, TABLES["firm_registry"], "firm_registry")
