@@ -11,6 +11,8 @@ bounds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -264,57 +266,92 @@ def hiring_mix(nodes: DataFrame, hiring: DataFrame) -> DataFrame:
                       safe_ratio(15 * F.col("e_1"), e).alias("z"))
 
 
-def company_age(an: DataFrame, as_of) -> DataFrame:
-    """Ego age ``t_1`` in days and mean ages of neighbour companies (hops 1-3, hop 1)."""
+# Node aggregates -------------------------------------------------------------
+#
+# Features that are plain conditional aggregates of the ego's nodes are
+# written as a spec: the aggregates (name -> column) and the output fields
+# computed from them (a function of a column getter). One feature runs its
+# spec alone; the feature record runs all specs in a single grouped pass.
+
+AggSpec = tuple[dict[str, Column], Callable[[Callable[[str], Column]], dict[str, Column]]]
+
+
+def run_spec(an: DataFrame, spec: AggSpec) -> DataFrame:
+    aggs, out = spec
+    g = an.groupBy("ego").agg(*[v.alias(k) for k, v in aggs.items()])
+    return g.select("ego", *[v.alias(k) for k, v in out(F.col).items()])
+
+
+def company_age_spec(as_of) -> AggSpec:
     age = F.datediff(F.lit(as_of), F.col("esdate"))
     is_ego = F.col("node") == F.col("ego")
-    agg = an.groupBy("ego").agg(
-        F.max(F.when(is_ego, age)).alias("t_1"),
-        F.avg(F.when(_company() & F.col("hop").between(1, 3), age)).alias("t_2"),
-        F.avg(F.when(_company() & (F.col("hop") == 1), age)).alias("t_3"))
-    t1 = F.coalesce("t_1", F.lit(0)).cast("long")
-    return agg.select("ego", t1.alias("t_1"), t1.alias("y"),
-                      F.coalesce(round_half_up("t_2", 2), F.lit(0.0)).alias("t_2"),
-                      F.coalesce(round_half_up("t_3", 2), F.lit(0.0)).alias("t_3"))
+    aggs = {"t_1": F.max(F.when(is_ego, age)),
+            "t_2": F.avg(F.when(_company() & F.col("hop").between(1, 3), age)),
+            "t_3": F.avg(F.when(_company() & (F.col("hop") == 1), age))}
+
+    def out(c):
+        t1 = F.coalesce(c("t_1"), F.lit(0)).cast("long")
+        return {"t_1": t1, "y": t1,
+                "t_2": F.coalesce(round_half_up(c("t_2"), 2), F.lit(0.0)),
+                "t_3": F.coalesce(round_half_up(c("t_3"), 2), F.lit(0.0))}
+    return aggs, out
+
+
+def company_age(an: DataFrame, as_of) -> DataFrame:
+    """Ego age ``t_1`` in days and mean ages of neighbour companies (hops 1-3, hop 1)."""
+    return run_spec(an, company_age_spec(as_of))
+
+
+def control_concentration_spec() -> AggSpec:
+    person = F.col("is_person")
+    aggs = {"x_1": F.max(F.when(person, F.col("out_degree"))),
+            "y_1": F.avg(F.when(person, F.col("out_degree"))),
+            "x_2": F.max(F.when(_company(), F.col("out_degree"))),
+            "y_2": F.avg(F.when(_company(), F.col("out_degree"))),
+            "z": _count(_company())}
+
+    def out(c):
+        x1 = F.coalesce(c("x_1"), F.lit(0)).cast("long")
+        y1 = F.coalesce(round_half_up(c("y_1"), 2), F.lit(0.0))
+        x2 = F.coalesce(c("x_2"), F.lit(0)).cast("long")
+        y2 = F.coalesce(round_half_up(c("y_2"), 2), F.lit(0.0))
+        r = (2 * (x1 + x2) + y1 + y2) / (2 * c("z") + 0.001)
+        return {"x_1": x1, "y_1": y1, "x_2": x2, "y_2": y2, "z": c("z"), "r": round_half_up(r, 2)}
+    return aggs, out
 
 
 def control_concentration(an: DataFrame) -> DataFrame:
     """Largest and mean out-degree of persons and of companies, and ratio ``r``."""
-    person = F.col("is_person")
-    agg = an.groupBy("ego").agg(
-        F.max(F.when(person, F.col("out_degree"))).alias("x_1"),
-        F.avg(F.when(person, F.col("out_degree"))).alias("y_1"),
-        F.max(F.when(_company(), F.col("out_degree"))).alias("x_2"),
-        F.avg(F.when(_company(), F.col("out_degree"))).alias("y_2"),
-        _count(_company()).alias("z"))
-    out = agg.select(
-        "ego", F.coalesce("x_1", F.lit(0)).cast("long").alias("x_1"),
-        F.coalesce(round_half_up("y_1", 2), F.lit(0.0)).alias("y_1"),
-        F.coalesce("x_2", F.lit(0)).cast("long").alias("x_2"),
-        F.coalesce(round_half_up("y_2", 2), F.lit(0.0)).alias("y_2"), "z")
-    r = ((2 * (F.col("x_1") + F.col("x_2")) + F.col("y_1") + F.col("y_2"))
-         / (2 * F.col("z") + 0.001))
-    return out.withColumn("r", round_half_up(r, 2))
+    return run_spec(an, control_concentration_spec())
 
 
-def expansion_path(an: DataFrame) -> DataFrame:
-    """Per hop 1-3: companies, persons, state-owned and listed companies; ratio ``r``."""
+def expansion_path_spec() -> AggSpec:
     hop = F.col("hop")
-    aggs = []
+    aggs = {}
     for d in (1, 2, 3):
         at = hop == d
-        aggs += [_count(at & _company()).alias(f"x_{d}"), _count(at & F.col("is_person")).alias(f"y_{d}"),
-                 _count(at & _company() & F.col("is_state_owned")).alias(f"v_{d}"),
-                 _count(at & _company() & F.col("listed")).alias(f"w_{d}")]
-    out = an.groupBy("ego").agg(*aggs)
-    terms = []
-    for d in (1, 2, 3):
-        xs = sum((F.col(f"x_{k}") for k in range(1, d + 1)), F.lit(0))
-        ys = sum((F.col(f"y_{k}") for k in range(1, d + 1)), F.lit(0))
-        terms.append(safe_ratio(ys, xs) / d)
-    r = F.when(F.col("x_1") == 0, F.lit(0.0)).otherwise(round_half_up(terms[0] + terms[1] + terms[2], 2))
-    cols = [f"{p}_{d}" for p in "xyvw" for d in (1, 2, 3)]
-    return out.select("ego", *cols, r.alias("r"))
+        aggs[f"x_{d}"] = _count(at & _company())
+        aggs[f"y_{d}"] = _count(at & F.col("is_person"))
+        aggs[f"v_{d}"] = _count(at & _company() & F.col("is_state_owned"))
+        aggs[f"w_{d}"] = _count(at & _company() & F.col("listed"))
+
+    def out(c):
+        terms = []
+        for d in (1, 2, 3):
+            xs = sum((c(f"x_{k}") for k in range(1, d + 1)), F.lit(0))
+            ys = sum((c(f"y_{k}") for k in range(1, d + 1)), F.lit(0))
+            terms.append(safe_ratio(ys, xs) / d)
+        r = F.when(c("x_1") == 0, F.lit(0.0)).otherwise(
+            round_half_up(terms[0] + terms[1] + terms[2], 2))
+        fields = {f"{p}_{d}": c(f"{p}_{d}") for p in "xyvw" for d in (1, 2, 3)}
+        fields["r"] = r
+        return fields
+    return aggs, out
+
+
+def expansion_path(an: DataFrame) -> DataFrame:
+    """Per hop 1-3: companies, persons, state-owned and listed companies; ratio ``r``."""
+    return run_spec(an, expansion_path_spec())
 
 
 def investment_balance(an: DataFrame, edges: DataFrame) -> DataFrame:
@@ -332,28 +369,41 @@ def investment_balance(an: DataFrame, edges: DataFrame) -> DataFrame:
                       (F.col("x") - F.col("y")).cast("long").alias("r"))
 
 
+def structure_depth_spec() -> AggSpec:
+    aggs = {f"x_{d}": _count(F.col("hop") == d) for d in (1, 2, 3)}
+
+    def out(c):
+        x1, x2, x3 = c("x_1"), c("x_2"), c("x_3")
+        y2 = safe_ratio(x2, x1 + x2)
+        y3 = safe_ratio(x3, x1 + x2 + x3)
+        return {"x_1": x1, "x_2": x2, "x_3": x3, "y_2": y2, "y_3": y3, "z": y2 / 2 + y3 / 3}
+    return aggs, out
+
+
 def structure_depth(an: DataFrame) -> DataFrame:
     """Nodes per hop and the depth ratio ``z = y_2/2 + y_3/3``."""
-    out = an.groupBy("ego").agg(*[_count(F.col("hop") == d).alias(f"x_{d}") for d in (1, 2, 3)])
-    x1, x2, x3 = F.col("x_1"), F.col("x_2"), F.col("x_3")
-    y2 = safe_ratio(x2, x1 + x2)
-    y3 = safe_ratio(x3, x1 + x2 + x3)
-    return out.select("ego", "x_1", "x_2", "x_3", y2.alias("y_2"), y3.alias("y_3"),
-                      (y2 / 2 + y3 / 3).alias("z"))
+    return run_spec(an, structure_depth_spec())
 
 
-def risky_scope_exposure(an: DataFrame) -> DataFrame:
-    """Per hop 1-3: companies of scope class k_2 and k_1, and cohort members; weighted ``g``."""
-    aggs = []
+def risky_scope_exposure_spec() -> AggSpec:
+    aggs = {}
     for d in (1, 2, 3):
         at = (F.col("hop") == d) & _company()
-        aggs += [_count(at & (F.col("scope_class") == "k_2")).alias(f"x_{d}"),
-                 _count(at & (F.col("scope_class") == "k_1")).alias(f"y_{d}"),
-                 _count(at & F.col("in_cohort")).alias(f"z_{d}")]
-    out = an.groupBy("ego").agg(*aggs)
-    g = sum(((F.col(f"x_{d}") + F.col(f"y_{d}")) / d for d in (1, 2, 3)), F.lit(0.0))
-    cols = [f"{p}_{d}" for p in "xyz" for d in (1, 2, 3)]
-    return out.select("ego", *cols, round_half_up(g, 2).alias("g"))
+        aggs[f"x_{d}"] = _count(at & (F.col("scope_class") == "k_2"))
+        aggs[f"y_{d}"] = _count(at & (F.col("scope_class") == "k_1"))
+        aggs[f"z_{d}"] = _count(at & F.col("in_cohort"))
+
+    def out(c):
+        g = sum(((c(f"x_{d}") + c(f"y_{d}")) / d for d in (1, 2, 3)), F.lit(0.0))
+        fields = {f"{p}_{d}": c(f"{p}_{d}") for p in "xyz" for d in (1, 2, 3)}
+        fields["g"] = round_half_up(g, 2)
+        return fields
+    return aggs, out
+
+
+def risky_scope_exposure(an: DataFrame) -> DataFrame:
+    """Per hop 1-3: companies of scope class k_2 and k_1, and cohort members; weighted ``g``."""
+    return run_spec(an, risky_scope_exposure_spec())
 
 
 def address_concentration(an: DataFrame, min_length: int = 21) -> DataFrame:
@@ -378,16 +428,40 @@ def affiliated_names(an: DataFrame, trade_names: DataFrame) -> DataFrame:
     return out.select("ego", F.col("d").cast("long"), F.col("d").cast("long").alias("z"))
 
 
-def blacklist_exposure(an: DataFrame) -> DataFrame:
-    """Blacklisted and same-address-as-blacklisted companies per hop; weighted ``y``."""
-    aggs = []
+def blacklist_exposure_spec() -> AggSpec:
+    aggs = {}
     for d in (1, 2, 3):
         at = (F.col("hop") == d) & _company()
-        aggs += [_count(at & F.col("is_blacklisted")).alias(f"b_{d}"),
-                 _count(at & F.col("address_match")).alias(f"d_{d}")]
-    out = an.groupBy("ego").agg(*aggs)
-    y = F.col("b_1") + F.col("b_2") / 2 + F.col("b_3") / 3
-    return out.select("ego", "b_1", "b_2", "b_3", "d_1", "d_2", "d_3", y.cast("double").alias("y"))
+        aggs[f"b_{d}"] = _count(at & F.col("is_blacklisted"))
+        aggs[f"d_{d}"] = _count(at & F.col("address_match"))
+
+    def out(c):
+        fields = {f"{p}_{d}": c(f"{p}_{d}") for p in "bd" for d in (1, 2, 3)}
+        fields["y"] = (c("b_1") + c("b_2") / 2 + c("b_3") / 3).cast("double")
+        return fields
+    return aggs, out
+
+
+def blacklist_exposure(an: DataFrame) -> DataFrame:
+    """Blacklisted and same-address-as-blacklisted companies per hop; weighted ``y``."""
+    return run_spec(an, blacklist_exposure_spec())
+
+
+def node_feature_groups(an: DataFrame, as_of) -> DataFrame:
+    """Feature groups 8, 15, 16, 19, 20 and 23 of every ego in one grouped pass.
+
+    Columns are ``f{group}_{field}``; each value equals the group's own job.
+    """
+    specs = {8: company_age_spec(as_of), 15: control_concentration_spec(),
+             16: expansion_path_spec(), 19: structure_depth_spec(),
+             20: risky_scope_exposure_spec(), 23: blacklist_exposure_spec()}
+    aggs = [v.alias(f"_f{n}_{k}") for n, (a, _) in specs.items() for k, v in a.items()]
+    g = an.groupBy("ego").agg(*aggs)
+    outs = []
+    for n, (_, out) in specs.items():
+        fields = out(lambda name, n=n: F.col(f"_f{n}_{name}"))
+        outs += [v.alias(f"f{n}_{k}") for k, v in fields.items()]
+    return g.select("ego", *outs)
 
 
 def _burst_counts(an: DataFrame, edges: DataFrame, branch_names: DataFrame | None) -> DataFrame:

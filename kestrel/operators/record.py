@@ -39,19 +39,25 @@ GROWTH_SOURCES = {
 GROWTH_INPUTS = [f"g_{k}" for k in GROWTH_SOURCES]
 
 
-def assemble_record(egos: DataFrame, groups: dict[int, DataFrame]) -> DataFrame:
+def assemble_record(egos: DataFrame, groups: dict[int, DataFrame],
+                    prefixed: list[DataFrame] = ()) -> DataFrame:
     """Join per-ego feature groups into one record; fields become ``f{n}_{field}``.
 
     ``egos`` (column ``ego``) lists every ego that gets a record; a group
     without a row for an ego leaves its fields NULL, which the model inputs
-    read as 0.
+    read as 0. ``prefixed`` are frames whose columns already carry their
+    group prefix (several groups computed in one pass).
     """
     out = egos.select("ego").distinct()
     for n in sorted(groups):
         g = groups[n]
         out = out.join(g.select("ego", *[F.col(c).alias(f"f{n}_{c}") for c in g.columns if c != "ego"]),
                        "ego", "left")
-    return out
+    for frame in prefixed:
+        out = out.join(frame, "ego", "left")
+    ordered = sorted((c for c in out.columns if c != "ego"),
+                     key=lambda c: (int(c.split("_")[0][1:]), c))
+    return out.select("ego", *ordered)
 
 
 def record_values(record: DataFrame) -> DataFrame:

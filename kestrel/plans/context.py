@@ -209,26 +209,21 @@ class Run:
             5: feat.web_presence(nodes, self.t.firm_websites),
             6: feat.registry_churn(nodes, self.change_histogram),
             7: feat.hiring_mix(nodes, self.hiring),
-            8: feat.company_age(an, self.as_of),
             9: own.select("ego", "n_1", "n_2", "n"),
             10: exp.select("ego", F.col("litigation").alias("z")),
             11: exp.select("ego", F.col("penalty").alias("z")),
             12: exp.select("ego", F.col("enforcement").alias("z")),
             13: exp.select("ego", F.col("abnormal").alias("z")),
             14: exp.select("ego", F.col("regulator").alias("z")),
-            15: feat.control_concentration(nodes),
-            16: feat.expansion_path(an),
             17: feat.investment_balance(nodes, edges),
             18: own.select("ego", "d", F.col("d").alias("z")),
-            19: feat.structure_depth(nodes),
-            20: feat.risky_scope_exposure(an),
             21: feat.address_concentration(an),
             22: feat.affiliated_names(an, self.trade_names),
-            23: feat.blacklist_exposure(an),
             24: feat.incorporation_burst(an, edges),
             25: feat.branch_burst(an, edges, feat.branch_names(self.t.firm_events)),
         }
-        return cut_lineage(rec.assemble_record(feat.ego_list(nodes), groups))
+        one_pass = feat.node_feature_groups(an, self.as_of)
+        return cut_lineage(rec.assemble_record(feat.ego_list(nodes), groups, [one_pass]))
 
     @cached_property
     def feature_growth(self) -> DataFrame:
