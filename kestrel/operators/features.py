@@ -447,14 +447,89 @@ def blacklist_exposure(an: DataFrame) -> DataFrame:
     return run_spec(an, blacklist_exposure_spec())
 
 
+def _hop_value(counter: str) -> Column:
+    """A company node's value of one hop-evidence counter (0 for persons)."""
+    if counter == "revoked":
+        v = flag_int(F.coalesce(F.col("revoked"), F.lit(False)))
+    else:
+        v = F.coalesce(F.col(counter), F.lit(0))
+    return F.when(_company(), v).otherwise(F.lit(0)).cast("long")
+
+
+def exposure_specs() -> dict[int, AggSpec]:
+    """Groups 10-14 (hop-decayed exposures) straight from the attributed nodes.
+
+    Per hop, a total sums the counter over the hop's companies and a company
+    count counts the companies whose counter is non-zero; each group decays
+    its per-hop sum, as :func:`exposure_scores` does from :func:`hop_evidence`.
+    """
+    def total(counter: str, h: int) -> Column:
+        return F.sum(F.when(F.col("hop") == h, _hop_value(counter)).otherwise(F.lit(0)))
+
+    def companies(counter: str, h: int) -> Column:
+        return F.count_if((F.col("hop") == h) & (_hop_value(counter) != 0))
+
+    lit_kinds = ["hearings", "judgments", "court_notices", "lending_cases", "fraud_judgments"]
+    per_hop = {
+        10: lambda h: sum((total(k, h) + companies(k, h) for k in lit_kinds), F.lit(0)),
+        11: lambda h: total("penalties", h) + companies("penalties", h),
+        12: lambda h: total("enforcements", h) + 2 * total("defaults", h),
+        13: lambda h: total("abnormal", h) + 2 * total("revoked", h),
+        14: lambda h: total("regulator_penalties", h),
+    }
+    specs = {}
+    for n, f in per_hop.items():
+        aggs = {f"h_{h}": f(h) for h in range(4)}
+        specs[n] = (aggs, lambda c: {"z": decay([c(f"h_{h}") for h in range(4)])})
+    return specs
+
+
+def own_activity_specs() -> dict[int, AggSpec]:
+    """Groups 4, 9 and 18 (the ego's own filings, bids and branches) from its hop-0 row."""
+    def own(counter: str) -> Column:
+        return F.max(F.when(F.col("node") == F.col("ego"),
+                            F.coalesce(F.col(counter), F.lit(0)))).cast("long")
+
+    def filled(c, name):
+        return F.coalesce(c(name), F.lit(0)).cast("long")
+
+    ip = ({"k_1": own("patents"), "k_2": own("trademarks")},
+          lambda c: {"k_1": filled(c, "k_1"), "k_2": filled(c, "k_2"),
+                     "k": filled(c, "k_1") + filled(c, "k_2")})
+    bids = ({"n_1": own("tenders"), "n_2": own("awards")},
+            lambda c: {"n_1": filled(c, "n_1"), "n_2": filled(c, "n_2"),
+                       "n": filled(c, "n_1") + filled(c, "n_2")})
+    branches = ({"d": own("branches")},
+                lambda c: {"d": filled(c, "d"), "z": filled(c, "d")})
+    return {4: ip, 9: bids, 18: branches}
+
+
+def backer_spec() -> AggSpec:
+    """Group 3 from the nodes' backer class (NULL when the node is no backer)."""
+    cls = F.col("backer_class")
+    cw = F.element_at(F.array(*[F.lit(v) for v in BACKER_CLASS_WEIGHTS]), cls + 1)
+    hw = F.element_at(F.array(*[F.lit(v) for v in BACKER_HOP_WEIGHTS]), F.col("hop") + 1)
+    aggs = {f"x_{k}": _count(cls == k) for k in range(4)}
+    aggs["s"] = F.sum(F.when(cls.isNotNull(), cw * hw))
+
+    def out(c):
+        fields = {f"x_{k}": c(f"x_{k}") for k in range(4)}
+        fields["z"] = 30.0 + F.greatest(F.lit(-30.0), F.coalesce(c("s"), F.lit(0.0)))
+        return fields
+    return aggs, out
+
+
 def node_feature_groups(an: DataFrame, as_of) -> DataFrame:
-    """Feature groups 8, 15, 16, 19, 20 and 23 of every ego in one grouped pass.
+    """Feature groups 3, 4, 8, 9, 10-16 and 18-20, 23 of every ego in one grouped pass.
 
     Columns are ``f{group}_{field}``; each value equals the group's own job.
+    ``an`` must carry the ego's counters, backer class, scope class and list
+    flags (the attributed node table).
     """
-    specs = {8: company_age_spec(as_of), 15: control_concentration_spec(),
+    specs = {3: backer_spec(), 8: company_age_spec(as_of), 15: control_concentration_spec(),
              16: expansion_path_spec(), 19: structure_depth_spec(),
-             20: risky_scope_exposure_spec(), 23: blacklist_exposure_spec()}
+             20: risky_scope_exposure_spec(), 23: blacklist_exposure_spec(),
+             **exposure_specs(), **own_activity_specs()}
     aggs = [v.alias(f"_f{n}_{k}") for n, (a, _) in specs.items() for k, v in a.items()]
     g = an.groupBy("ego").agg(*aggs)
     outs = []

@@ -199,24 +199,13 @@ class Run:
         """Feature groups 1-25 of every non-hub monitored ego as one wide row."""
         nodes, edges = self.cohort_graph.nodes, self.cohort_graph.edges
         an = self.cohort_nodes
-        own = feat.own_activity_counts(nodes, self.counters)
-        exp = feat.exposure_scores(self.hop_evidence)
         groups = {
             1: feat.shareholder_mix(an, edges),
             2: feat.capital_risk(an, self.capital_series),
-            3: feat.backer_discount(nodes, feat.backer_classes(self.t.firm_lists)),
-            4: own.select("ego", "k_1", "k_2", "k"),
             5: feat.web_presence(nodes, self.t.firm_websites),
             6: feat.registry_churn(nodes, self.change_histogram),
             7: feat.hiring_mix(nodes, self.hiring),
-            9: own.select("ego", "n_1", "n_2", "n"),
-            10: exp.select("ego", F.col("litigation").alias("z")),
-            11: exp.select("ego", F.col("penalty").alias("z")),
-            12: exp.select("ego", F.col("enforcement").alias("z")),
-            13: exp.select("ego", F.col("abnormal").alias("z")),
-            14: exp.select("ego", F.col("regulator").alias("z")),
             17: feat.investment_balance(nodes, edges),
-            18: own.select("ego", "d", F.col("d").alias("z")),
             21: feat.address_concentration(an),
             22: feat.affiliated_names(an, self.trade_names),
             24: feat.incorporation_burst(an, edges),

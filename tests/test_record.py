@@ -12,7 +12,16 @@ from tests.compare import rows_of, spark_rows
 
 GROUP_JOBS = {8: "company_age", 15: "control_concentration", 16: "expansion_path",
               19: "structure_depth", 20: "risky_scope_exposure", 23: "blacklist_exposure",
-              1: "shareholder_mix", 17: "investment_balance", 24: "incorporation_burst"}
+              1: "shareholder_mix", 17: "investment_balance", 24: "incorporation_burst",
+              3: "backer_discount"}
+
+# Record fields that come from one column of a multi-group job.
+SPLIT_FIELDS = {
+    "exposure_scores": {"litigation": "f10_z", "penalty": "f11_z", "enforcement": "f12_z",
+                        "abnormal": "f13_z", "regulator": "f14_z"},
+    "own_activity_counts": {"k_1": "f4_k_1", "k_2": "f4_k_2", "k": "f4_k", "n_1": "f9_n_1",
+                            "n_2": "f9_n_2", "n": "f9_n", "d": "f18_d"},
+}
 
 
 @pytest.mark.parametrize("group", sorted(GROUP_JOBS))
@@ -25,6 +34,16 @@ def test_record_groups_equal_feature_jobs(spark, odd, group):
     assert rows_of(spark_rows(got), cols) == rows_of(spark_rows(job), cols)
 
 
+@pytest.mark.parametrize("job_name", sorted(SPLIT_FIELDS))
+def test_record_fields_equal_multi_group_jobs(spark, odd, job_name):
+    job = getattr(network_jobs, job_name)(spark, odd)
+    record = shared_run(spark, odd).static_record
+    fields = SPLIT_FIELDS[job_name]
+    got = record.select("ego", *[record[f].alias(c) for c, f in fields.items()])
+    cols = ["ego", *fields]
+    assert rows_of(spark_rows(got), cols) == rows_of(spark_rows(job.select(*cols)), cols)
+
+
 def test_growth_against_itself_is_zero(spark, sf001):
     record = shared_run(spark, sf001).static_record
     growth = rec.feature_growth(record, record)
