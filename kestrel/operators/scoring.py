@@ -26,6 +26,7 @@ dozen numbers) come back to the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -278,12 +279,17 @@ def score_models(table: DataFrame, labels: DataFrame,
     inputs = sorted({c for m in MODEL_SECTORS for c in model_inputs(m)})
     z = standardize_by_model(table, inputs).join(labels, "company_id", "left")
     coefficients = dict(coefficients or {})
+    missing = [m for m in MODEL_SECTORS if m not in coefficients]
+    if missing:
+        # The models are independent; their fits run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            fitted = pool.map(lambda m: fit_logistic(z.where(F.col("model") == m),
+                                                     [f"z_{c}" for c in model_inputs(m)]), missing)
+            coefficients.update(zip(missing, fitted))
     prob = F.lit(None).cast("double")
     subs = {d: F.lit(None).cast("double") for d in DIMENSIONS}
     for model in MODEL_SECTORS:
         cols = [f"z_{c}" for c in model_inputs(model)]
-        if model not in coefficients:
-            coefficients[model] = fit_logistic(z.where(F.col("model") == model), cols)
         weights, intercept = coefficients[model]
         by_name = dict(zip(model_inputs(model), weights))
         is_model = F.col("model") == model
