@@ -16,7 +16,12 @@ Scoring follows the published method:
 3. Exact k-th largest cut-offs of p (top fraction and median) from a
    histogram of rounded probabilities, then the piecewise calibration to
    0-100.
-4. Five sub-scores, 100·logistic(w_g·z_g), over named input groups.
+4. Sub-scores per dimension, 100·logistic(w_g·z_g), over named input groups.
+
+The general model (NF) is an ensemble of logistic models fitted on
+bootstrap samples: its linear score is the mean of 100·p^0.2 over the
+members, its sub-scores use the members' mean weights, and it is blended
+with a boosted-tree score.
 
 Every step is a column expression or a grouped aggregate; fitting uses
 MLlib's distributed optimiser, and only the fitted coefficients (a few
@@ -51,16 +56,26 @@ SECTOR_INPUTS = {
     "NF": [],
 }
 
-# Calibration: fraction of companies above the top cut-off, and the
-# steepness K of the lower branch.
-CALIBRATION = {"EX": (0.20, 100.0), "P2P": (0.12, 500.0), "PE": (0.05, 3000.0),
-               "NF": (0.05, 1000.0)}
+# Calibration of the sector models: fraction of companies above the top
+# cut-off, and the steepness K of the lower branch.
+CALIBRATION = {"EX": (0.20, 100.0), "P2P": (0.12, 500.0), "PE": (0.05, 3000.0)}
 
-# Sub-score groups over the common inputs, by name.
+# Sub-score groups over the common inputs, by name. The general model keeps
+# credit (hop-decayed court, penalty, enforcement, abnormal and regulator
+# exposure) as its own dimension; the sector models fold it into behaviour.
 STRENGTH = ["f1_r", "f2_c", "f3_z", "f4_k", "f5_l", "f8_y"]
-BEHAVIOUR = ["f6_z", "f7_z", "f9_n", "f10_z", "f11_z", "f12_z", "f13_z", "f14_z", "f18_z"]
+BEHAVIOUR = ["f6_z", "f7_z", "f9_n", "f18_z"]
+CREDIT = ["f10_z", "f11_z", "f12_z", "f13_z", "f14_z"]
 STATIC_NETWORK = ["f15_r", "f16_r", "f17_r", "f19_z", "f20_g", "f21_y", "f22_z", "f23_y", "f24_z"]
-DIMENSIONS = ["sector", "strength", "behaviour", "static_network", "dynamic_network"]
+DIMENSIONS = ["sector", "strength", "behaviour", "credit", "static_network", "dynamic_network"]
+
+# The general model is an ensemble of logistic models: its score is the mean
+# of 100·p^0.2 over the members, and its sub-scores use the members' mean
+# weights with one exponent per dimension.
+ENSEMBLE_MEMBERS = {"NF": 10}
+ENSEMBLE_EXPONENT = 0.2
+ENSEMBLE_SUBSCORE_EXPONENTS = {"strength": 0.8, "behaviour": 0.5, "credit": 0.4,
+                               "static_network": 0.5, "dynamic_network": 0.8}
 
 # Boosted-tree inputs of the general model: unscaled record and growth
 # values (78), grouped by feature group.
@@ -91,8 +106,11 @@ def model_inputs(model: str) -> list[str]:
 
 
 def dimension_groups(model: str) -> dict[str, list[str]]:
-    return {"sector": SECTOR_INPUTS[model], "strength": STRENGTH, "behaviour": BEHAVIOUR,
-            "static_network": STATIC_NETWORK, "dynamic_network": GROWTH_INPUTS}
+    if model in ENSEMBLE_MEMBERS:
+        return {"sector": [], "strength": STRENGTH, "behaviour": BEHAVIOUR, "credit": CREDIT,
+                "static_network": STATIC_NETWORK, "dynamic_network": GROWTH_INPUTS}
+    return {"sector": SECTOR_INPUTS[model], "strength": STRENGTH, "behaviour": BEHAVIOUR + CREDIT,
+            "credit": [], "static_network": STATIC_NETWORK, "dynamic_network": GROWTH_INPUTS}
 
 
 # Model-input tables ----------------------------------------------------------------
@@ -269,48 +287,84 @@ def calibrate(p: Column, q1: Column, q2: Column, k: Column) -> Column:
             .otherwise(s))
 
 
+def _fit_all(z: DataFrame, models: list[str], seed: int) -> dict[str, list[tuple[list[float], float]]]:
+    """Fit every model (each ensemble member on its own bootstrap sample of the
+    labelled rows) as concurrent Spark jobs; members per model, in order."""
+    jobs = []
+    for m in models:
+        rows = z.where(F.col("model") == m)
+        cols = [f"z_{c}" for c in model_inputs(m)]
+        members = ENSEMBLE_MEMBERS.get(m, 0)
+        if not members:
+            jobs.append((m, rows, cols))
+        for i in range(members):
+            sample = rows.where(F.col(LABEL).isNotNull()).sample(True, 1.0, seed + i)
+            jobs.append((m, sample, cols))
+    with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
+        fits = list(pool.map(lambda j: fit_logistic(j[1], j[2]), jobs))
+    out: dict[str, list[tuple[list[float], float]]] = {m: [] for m in models}
+    for (m, _, _), fit in zip(jobs, fits):
+        out[m].append(fit)
+    return out
+
+
 def score_models(table: DataFrame, labels: DataFrame,
-                 coefficients: dict[str, tuple[list[float], float]] | None = None) -> DataFrame:
-    """Risk score (0-100, 1 decimal) and five sub-scores for every row of ``table``.
+                 coefficients: dict[str, list[tuple[list[float], float]]] | None = None,
+                 seed: int = 23) -> DataFrame:
+    """Risk score (0-100, 1 decimal) and the dimension sub-scores for every row of ``table``.
 
-    ``coefficients`` maps a model to (weights over its inputs, intercept);
-    models missing from it are fitted on ``labels``.
+    ``coefficients`` maps a model to its fitted members, each (weights over
+    the model's inputs, intercept): one member for the sector models, several
+    for an ensemble. Models missing from it are fitted on ``labels``.
     """
     inputs = sorted({c for m in MODEL_SECTORS for c in model_inputs(m)})
     z = standardize_by_model(table, inputs).join(labels, "company_id", "left")
     coefficients = dict(coefficients or {})
     missing = [m for m in MODEL_SECTORS if m not in coefficients]
     if missing:
-        # The models are independent; their fits run as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
-            fitted = pool.map(lambda m: fit_logistic(z.where(F.col("model") == m),
-                                                     [f"z_{c}" for c in model_inputs(m)]), missing)
-            coefficients.update(zip(missing, fitted))
+        coefficients.update(_fit_all(z, missing, seed))
     prob = F.lit(None).cast("double")
+    ensemble = F.lit(None).cast("double")
     subs = {d: F.lit(None).cast("double") for d in DIMENSIONS}
     for model in MODEL_SECTORS:
-        cols = [f"z_{c}" for c in model_inputs(model)]
-        weights, intercept = coefficients[model]
-        by_name = dict(zip(model_inputs(model), weights))
+        names = model_inputs(model)
+        cols = [f"z_{c}" for c in names]
+        members = coefficients[model]
         is_model = F.col("model") == model
-        prob = F.when(is_model, sigmoid(_dot(weights, cols) + intercept)).otherwise(prob)
+        n_members = len(members)
+        mean_w = [sum(w[i] for w, _ in members) / n_members for i in range(len(names))]
+        mean_b = sum(b for _, b in members) / n_members
+        by_name = dict(zip(names, mean_w))
+        member_p = [sigmoid(_dot(w, cols) + b) for w, b in members]
+        prob = F.when(is_model, sum(member_p, F.lit(0.0)) / n_members).otherwise(prob)
+        if model in ENSEMBLE_MEMBERS:
+            score = sum((100 * F.pow(p, ENSEMBLE_EXPONENT) for p in member_p), F.lit(0.0)) / n_members
+            ensemble = F.when(is_model, score).otherwise(ensemble)
         for dim, group in dimension_groups(model).items():
             if not group:
                 continue
-            g = sigmoid(_dot([by_name[c] for c in group], [f"z_{c}" for c in group]))
+            lin = _dot([by_name[c] for c in group], [f"z_{c}" for c in group])
+            if model in ENSEMBLE_MEMBERS:
+                g = F.pow(sigmoid(lin + mean_b * len(group) / len(names)),
+                          ENSEMBLE_SUBSCORE_EXPONENTS[dim])
+            else:
+                g = sigmoid(lin)
             subs[dim] = F.when(is_model, round_half_up(100 * g, 1)).otherwise(subs[dim])
     scored = z.select("model", "company_id", "company_name", "sector", "platform_name",
                       "platform_state",
                       round_half_up(prob, PROBABILITY_DIGITS).alias("probability"),
+                      ensemble.alias("ensemble_score"),
                       *[c.alias(f"{d}_score") for d, c in subs.items()])
     top = F.lit(None).cast("double")
     steep = F.lit(None).cast("double")
     for model, (f, k) in CALIBRATION.items():
         top = F.when(F.col("model") == model, F.lit(f)).otherwise(top)
         steep = F.when(F.col("model") == model, F.lit(k)).otherwise(steep)
-    cuts = kth_largest_by_group(scored, "model", "probability", {"q1": top, "q2": F.lit(0.5)})
+    calibrated = scored.where(F.col("ensemble_score").isNull())
+    cuts = kth_largest_by_group(calibrated, "model", "probability", {"q1": top, "q2": F.lit(0.5)})
     out = scored.join(F.broadcast(cuts), "model", "left")
-    score = calibrate(F.col("probability"), F.col("q1"), F.col("q2"), steep)
+    score = F.coalesce(F.col("ensemble_score"),
+                       calibrate(F.col("probability"), F.col("q1"), F.col("q2"), steep))
     return out.select("model", "company_id", "company_name", "sector", "platform_name",
                       "platform_state", "probability",
                       F.least(F.greatest(round_half_up(score, 1), F.lit(0.0)), F.lit(100.0))
