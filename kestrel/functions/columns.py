@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 # Added before flooring so that a value meant as an exact tie (0.525 computed
 # as 0.52499999...) still rounds up; far below any published precision.
@@ -101,3 +102,26 @@ def month_of_version(c: str | Column) -> Column:
     """yyyy-MM of a yyyyMMdd version string."""
     x = col_(c)
     return F.concat_ws("-", F.substring(x, 1, 4), F.substring(x, 5, 2))
+
+
+# Text that stands for a missing value in the feeds.
+MISSING_TEXT = ["null", "NULL", "NaN", "nan", ""]
+
+
+def normalize_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Treat placeholder text and NaN as missing, then fill each listed column.
+
+    ``defaults`` maps a column to its fill value: 0 for numbers, ``-`` for
+    text, the region placeholder for regions. Other columns pass through.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            c = F.when(F.trim(c).isin(MISSING_TEXT), F.lit(None).cast("string")).otherwise(c)
+        elif isinstance(field.dataType, (DoubleType, FloatType)):
+            c = F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c)
+        if field.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

@@ -33,6 +33,9 @@ from kestrel.sources.tables import Tables
 
 _SHARED: dict[tuple[str, str], "Run"] = {}
 
+# Session setting naming a weight table for the sector models (optional).
+COEFFICIENTS_KEY = "kestrel.scoring.coefficients"
+
 
 def shared_run(spark: SparkSession, data_dir: str) -> "Run":
     """The run over ``data_dir`` shared by every job of this Spark application.
@@ -253,7 +256,16 @@ class Run:
 
     @cached_property
     def sector_scores(self) -> DataFrame:
-        linear = sc.score_models(self.sector_tables, self.labels)
+        """Sector scores; weights come from the table named by the session
+        setting ``kestrel.scoring.coefficients`` when set, else are fitted."""
+        from kestrel.sources import io
+        coefficients = None
+        path = self.spark.conf.get(COEFFICIENTS_KEY, None)
+        if path:
+            coefficients = io.coefficient_members(
+                io.read_coefficients(self.spark, path),
+                {m: sc.model_inputs(m) for m in sc.MODEL_SECTORS}, sc.ENSEMBLE_MEMBERS)
+        linear = sc.score_models(self.sector_tables, self.labels, coefficients)
         return cut_lineage(sc.blend_scores(linear, self.tree_scores))
 
     @cached_property

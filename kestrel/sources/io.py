@@ -167,3 +167,47 @@ def sorted_cells(df: DataFrame, key: str, family: str) -> DataFrame:
 def export_sorted_cells(df: DataFrame, path: str, key: str, family: str) -> None:
     (sorted_cells(df, key, family).write.mode("overwrite")
         .partitionBy("split").option("sep", "\t").option("quote", "").csv(path))
+
+
+def read_region_map(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated county-code dimension with a header row:
+    ``code, province, city, county``, all text."""
+    schema = "code string, province string, city string, county string"
+    return (spark.read.schema(schema).option("sep", "\t").option("header", True)
+            .csv(path).select(*[F.trim(c).alias(c) for c in ["code", "province", "city", "county"]]))
+
+
+def read_coefficients(spark: SparkSession, path: str, term_col: str = "term") -> DataFrame:
+    """A wide tab-separated weight table as long ``(model, term, weight)`` rows.
+
+    Columns other than ``term_col`` are models; the term named
+    ``intercept`` holds each model's intercept. Rows are matched by their
+    term, never by position.
+    """
+    wide = spark.read.option("sep", "\t").option("header", True).csv(path)
+    models = [c for c in wide.columns if c != term_col]
+    return (wide.unpivot(term_col, models, "model", "weight")
+            .select("model", F.trim(term_col).alias("term"), F.col("weight").cast("double")))
+
+
+def coefficient_members(weights: DataFrame, inputs: dict[str, list[str]],
+                        ensembles: dict[str, int] | None = None) -> dict[str, list[tuple[list[float], float]]]:
+    """Turn ``(model, term, weight)`` rows into fitted members per scoring model.
+
+    ``inputs`` maps a scoring model to its input names; a weight table model
+    named ``{model}`` is a single member, and ``{model}_{i}`` (i = 1..n) are
+    the members of an ensemble of ``ensembles[model]``. The table is a few
+    hundred numbers, read once.
+    """
+    table: dict[str, dict[str, float]] = {}
+    for r in weights.collect():
+        table.setdefault(r.model, {})[r.term] = r.weight
+    out = {}
+    for model, names in inputs.items():
+        n = (ensembles or {}).get(model)
+        keys = [f"{model}_{i}" for i in range(1, n + 1)] if n else [model]
+        if not all(k in table for k in keys):
+            continue
+        out[model] = [([table[k].get(t, 0.0) for t in names], table[k].get("intercept", 0.0))
+                      for k in keys]
+    return out

@@ -50,6 +50,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_schema(df, declared, name)
 
 
+def read_snapshot(spark: SparkSession, data_dir: str, name: str, dt: str | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
+    """One dated snapshot of a raw table, only the columns asked for.
+
+    ``dt`` (``yyyyMMdd``) keeps the rows of that snapshot date; the filter
+    and the column list reach the Parquet scan (and prune partitions when the
+    table is stored partitioned by ``dt``).
+    """
+    df = read_table(spark, data_dir, name)
+    if dt is not None:
+        df = df.where(F.trim(F.col("dt")) == dt)
+    return df.select(*columns) if columns else df
+
+
 class Tables:
     """Lazy, memoised access to the raw tables of one data folder."""
 
