@@ -19,7 +19,7 @@ Scoring follows the published method:
 4. Sub-scores per dimension, 100·logistic(w_g·z_g), over named input groups.
 
 The general model (NF) is an ensemble of logistic models fitted on
-bootstrap samples: its linear score is the mean of 100·p^0.2 over the
+bootstrap weightings of its rows: its linear score is the mean of 100·p^0.2 over the
 members, its sub-scores use the members' mean weights, and it is blended
 with a boosted-tree score.
 
@@ -210,9 +210,32 @@ def distress_labels(rated: DataFrame) -> DataFrame:
             .agg(F.max_by("distress_within_6m", "data_version").cast("double").alias(LABEL)))
 
 
-def fit_logistic(rows: DataFrame, features: list[str], seed: int = 7) -> tuple[list[float], float]:
+def bootstrap_weight(member: int, seed: int) -> Column:
+    """A Poisson(1) bootstrap multiplicity for each row, from a hash of its key.
+
+    Weighting every row by a Poisson(1) draw is the usual distributed form of
+    resampling with replacement. The draw depends only on the row's key, the
+    member and the seed, so it does not change with partitioning or cluster
+    size. The inverse CDF is cut at 7, where the remaining mass is below 1e-4.
+    """
+    u = (F.pmod(F.xxhash64("company_id", "platform_name", F.lit(member), F.lit(seed)),
+                F.lit(1 << 30)) / float(1 << 30))
+    cdf, p, term = [], 0.0, math.exp(-1.0)
+    for k in range(8):
+        p += term
+        cdf.append(p)
+        term /= k + 1
+    w = F.lit(8.0)
+    for k in range(7, -1, -1):
+        w = F.when(u < cdf[k], F.lit(float(k))).otherwise(w)
+    return w
+
+
+def fit_logistic(rows: DataFrame, features: list[str], seed: int = 7,
+                 weight: Column | None = None) -> tuple[list[float], float]:
     """Weights and intercept of an L2-regularised logistic regression on ``label``.
 
+    ``weight`` is an optional per-row weight (e.g. a bootstrap multiplicity).
     Returns zero weights when the labelled rows hold fewer than two classes.
     """
     from pyspark.ml.classification import LogisticRegression
@@ -224,11 +247,13 @@ def fit_logistic(rows: DataFrame, features: list[str], seed: int = 7) -> tuple[l
         return [0.0] * len(features), 0.0
     # The optimiser passes over the training rows once per iteration; keep them
     # for the fit instead of recomputing the standardised inputs each time.
+    w = weight if weight is not None else F.lit(1.0)
     vec = (VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-           .select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK))
+           .select("features", LABEL, w.alias("w")).where(F.col("w") > 0)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.1,
-                                elasticNetParam=0.0, standardization=False)
+        lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="w", maxIter=100,
+                                regParam=0.1, elasticNetParam=0.0, standardization=False)
         model = lr.fit(vec)
     finally:
         vec.unpersist()
@@ -288,22 +313,21 @@ def calibrate(p: Column, q1: Column, q2: Column, k: Column) -> Column:
 
 
 def _fit_all(z: DataFrame, models: list[str], seed: int) -> dict[str, list[tuple[list[float], float]]]:
-    """Fit every model (each ensemble member on its own bootstrap sample of the
-    labelled rows) as concurrent Spark jobs; members per model, in order."""
+    """Fit every model (each ensemble member on its own bootstrap weighting of
+    the labelled rows) as concurrent Spark jobs; members per model, in order."""
     jobs = []
     for m in models:
         rows = z.where(F.col("model") == m)
         cols = [f"z_{c}" for c in model_inputs(m)]
         members = ENSEMBLE_MEMBERS.get(m, 0)
         if not members:
-            jobs.append((m, rows, cols))
+            jobs.append((m, rows, cols, None))
         for i in range(members):
-            sample = rows.where(F.col(LABEL).isNotNull()).sample(True, 1.0, seed + i)
-            jobs.append((m, sample, cols))
+            jobs.append((m, rows, cols, bootstrap_weight(i, seed)))
     with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
-        fits = list(pool.map(lambda j: fit_logistic(j[1], j[2]), jobs))
+        fits = list(pool.map(lambda j: fit_logistic(j[1], j[2], weight=j[3]), jobs))
     out: dict[str, list[tuple[list[float], float]]] = {m: [] for m in models}
-    for (m, _, _), fit in zip(jobs, fits):
+    for (m, _, _, _), fit in zip(jobs, fits):
         out[m].append(fit)
     return out
 
