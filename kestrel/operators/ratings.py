@@ -35,10 +35,23 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
             .select("company_id", "data_version", "r.*"))
 
 
+# Version lists already read, by ratings table (the table is kept with its list
+# so an id is never reused while its entry exists).
+_VERSIONS: dict[int, tuple[DataFrame, list[str]]] = {}
+
+
 def versions_of(rated: DataFrame) -> list[str]:
-    """Ascending distinct versions: one short string per monthly snapshot."""
+    """Ascending distinct versions: one short string per monthly snapshot.
+
+    Read once per ratings table; every report over the same table reuses it.
+    """
+    hit = _VERSIONS.get(id(rated))
+    if hit is not None and hit[0] is rated:
+        return hit[1]
     rows = rated.select("data_version").distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
+    versions = sorted(r[0] for r in rows if r[0] is not None)
+    _VERSIONS[id(rated)] = (rated, versions)
+    return versions
 
 
 def version_list(rated: DataFrame) -> Column:

@@ -156,8 +156,8 @@ class Run:
     # Ratings and registry-wide profiles ----------------------------------
     @cached_property
     def rated(self) -> DataFrame:
-        """Published ratings, one row per company and version."""
-        return rt.latest_ratings(self.t.risk_ratings)
+        """Published ratings, one row per company and version; every report reads it."""
+        return cut_lineage(rt.latest_ratings(self.t.risk_ratings))
 
     @cached_property
     def high_tier(self) -> DataFrame:

@@ -15,7 +15,7 @@ from kestrel.plans.context import shared_run
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.latest_ratings(shared_run(spark, data_dir).t.risk_ratings)
+    return shared_run(spark, data_dir).rated
 
 
 # Rating history --------------------------------------------------------------
@@ -85,22 +85,22 @@ def region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_lending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    return rg.region_lending_trend(rt.latest_ratings(run.t.risk_ratings), run.t.platform_directory)
+    return rg.region_lending_trend(run.rated, run.t.platform_directory)
 
 
 def region_exchange_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    return rg.region_exchange_top5(rt.latest_ratings(run.t.risk_ratings), run.t.exchange_venues)
+    return rg.region_exchange_top5(run.rated, run.t.exchange_venues)
 
 
 def region_fund_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    return rg.region_fund_mix(rt.latest_ratings(run.t.risk_ratings), run.t.fund_managers)
+    return rg.region_fund_mix(run.rated, run.t.fund_managers)
 
 
 def region_fund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    return rg.region_fund_trend(rt.latest_ratings(run.t.risk_ratings), run.t.fund_managers)
+    return rg.region_fund_trend(run.rated, run.t.fund_managers)
 
 
 def region_high_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def region_high_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    return rg.region_charts(rt.latest_ratings(run.t.risk_ratings), run.t.platform_directory,
+    return rg.region_charts(run.rated, run.t.platform_directory,
                             run.t.exchange_venues, run.t.fund_managers)
 
 
