@@ -44,7 +44,9 @@ def evidence_rows(events: DataFrame) -> DataFrame:
     """Usable rows with their month and late flag (row-local rules only)."""
     cid = F.nullif(F.trim("company_id"), F.lit(""))
     month_end = F.last_day("event_date")
-    late = F.datediff(F.to_date("ingested_at"), month_end) > LATE_AFTER_DAYS
+    # The ingestion day is taken in UTC whatever the session time zone.
+    ingested_day = F.to_date(F.to_utc_timestamp(F.col("ingested_at"), F.current_timezone()))
+    late = F.datediff(ingested_day, month_end) > LATE_AFTER_DAYS
     return (events.select("event_id", cid.alias("company_id"), "kind", "event_date", "ingested_at")
             .where(F.col("company_id").isNotNull() & F.col("event_date").isNotNull())
             .select("*", F.date_format("event_date", "yyyy-MM").alias("month"), late.alias("late")))

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,16 @@ def test_restart_does_not_double_count(spark, odd):
 def test_batch_fixed_point_matches_reference(spark, sf001):
     events = spark.read.parquet(os.path.join(sf001, "firm_events.parquet"))
     assert_same(es.batch_counts(events), MONTHLY_EVIDENCE_COUNTS_SQL, sf001)
+
+
+def test_late_rule_uses_utc_days(spark, sf001):
+    events = spark.read.parquet(os.path.join(sf001, "firm_events.parquet"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        shifted = es.batch_counts(events).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    cols = ["company_id", "kind", "month", "n"]
+    got = rows_of(pd.DataFrame([r.asDict() for r in shifted], columns=cols), cols)
+    assert got == rows_of(spark_rows(es.batch_counts(events)), cols)
