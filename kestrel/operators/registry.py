@@ -31,8 +31,9 @@ def registry_current(registry: DataFrame, as_of: _dt.date,
     """
     cols = [c for c in registry.columns if c not in ("company_id", "dt")]
     if point_in_time:
-        registry = registry.where(
-            F.col("updated_at") < F.lit(as_of + _dt.timedelta(days=1)).cast("timestamp"))
+        # The end of the run date as a UTC instant, whatever the session time zone.
+        end = _dt.datetime.combine(as_of + _dt.timedelta(days=1), _dt.time(0), tzinfo=_dt.timezone.utc)
+        registry = registry.where(F.col("updated_at") < F.lit(end))
     latest = (registry
               .select(clean_id("company_id").alias("company_id"), *cols)
               .where(F.col("company_id").isNotNull())
