@@ -178,27 +178,22 @@ def platform_score_rollup(scores: DataFrame, tags: DataFrame) -> DataFrame:
 def assign_tiers(scores: DataFrame, high: float = 0.05, mid: float = 0.5) -> DataFrame:
     """Tier of every company from exact cut-offs over all sectors together:
     high above the k-th largest score at ``high``, focus above the one at
-    ``mid``, k = max(floor(n·f) + 1, 1) capped at n; ties go to the lower tier."""
-    keyed = scores.select("company_id", "risk_score", F.lit(1).alias("_all"))
-    n = F.col("n")
-    hist = keyed.groupBy("_all", "risk_score").agg(F.count(F.lit(1)).alias("c"))
-    from pyspark.sql import Window
-    w = (Window.partitionBy("_all").orderBy(F.col("risk_score").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (hist.withColumn("upto", F.sum("c").over(w))
-           .withColumn("n", F.sum("c").over(Window.partitionBy("_all"))))
-
-    def k(f: float) -> Column:
+    ``mid``, k = max(floor(n·f) + 1, 1) capped at n; ties go to the lower tier.
+
+    The count and the cut-offs are scalar subqueries over a score histogram,
+    so the rows are never joined to them.
+    """
+    from kestrel.operators.ratings import kth_largest
+    n = scores.select(F.count(F.lit(1))).scalar()
+
+    def rank(f: float) -> Column:
         return F.least(F.greatest(F.floor(n * f) + 1, F.lit(1)), n)
 
-    cuts = cum.groupBy("_all").agg(
-        F.max(F.when(F.col("upto") >= k(high), F.col("risk_score"))).alias("cut_high"),
-        F.max(F.when(F.col("upto") >= k(mid), F.col("risk_score"))).alias("cut_mid"))
+    cut = kth_largest(scores, "risk_score", {"high": rank(high), "mid": rank(mid)})
     s = F.col("risk_score")
-    tier = (F.when(s > F.col("cut_high"), TIER_HIGH).when(s > F.col("cut_mid"), TIER_FOCUS)
+    tier = (F.when(s > cut["high"], TIER_HIGH).when(s > cut["mid"], TIER_FOCUS)
             .otherwise(TIER_MONITOR))
-    return (keyed.join(F.broadcast(cuts), "_all")
-            .select("company_id", "risk_score", tier.alias("tier")))
+    return scores.select("company_id", "risk_score", tier.alias("tier"))
 
 
 def risk_snapshot(rollup: DataFrame, cohort: DataFrame, regions: DataFrame,
