@@ -26,8 +26,7 @@ def _edge(src, src_hop, dst, dst_hop, rel, person_src=0):
     return ("A", "甲", src, src, src_hop, person_src, dst, dst, dst_hop, 0, rel, DT)
 
 
-@pytest.fixture(scope="module")
-def graph_dir(spark):
+def _write_graph(spark, d_founded: dt.date) -> str:
     root = tempfile.mkdtemp(prefix="hand-graph-")
     rows = {name: [] for name in TABLES}
     rows["firm_links"] = [
@@ -38,7 +37,7 @@ def graph_dir(spark):
         _edge("P", 1, "E", 2, "EXECUTIVE", 1),
     ]
     founded = {"A": dt.date(2010, 1, 1), "B": dt.date(2005, 1, 1), "C": dt.date(2000, 1, 1),
-               "D": dt.date(2000, 6, 28), "E": dt.date(2012, 1, 1), "G": dt.date(2015, 1, 1)}
+               "D": d_founded, "E": dt.date(2012, 1, 1), "G": dt.date(2015, 1, 1)}
     rows["firm_registry"] = [
         (cid, f"{cid}公司", None, 1e6, 1e5, d, "咨询", f"地址{cid}", "存续", "省一", "c1", TS, DT)
         for cid, d in founded.items()]
@@ -57,6 +56,11 @@ def graph_dir(spark):
     return root
 
 
+@pytest.fixture(scope="module")
+def graph_dir(spark):
+    return _write_graph(spark, dt.date(2000, 6, 28))
+
+
 def _one(df, ego="A"):
     return df.where(df.ego == ego).first()
 
@@ -92,3 +96,9 @@ def test_cumulative_neighbour_marks(spark, graph_dir):
     rows = profile_jobs.neighbour_flag_counts(spark, graph_dir)
     got = {r.k: r.companies for r in rows.where((rows.ego == "A") & (rows.mark == "enforcements")).collect()}
     assert got == {1: 1, 2: 1, 3: 2}
+
+
+def test_burst_needs_founding_within_180_days(spark):
+    later = _write_graph(spark, dt.date(2000, 6, 29))
+    f24 = _one(network_jobs.incorporation_burst(spark, later))
+    assert (f24.x_1, f24.z) == (0, 0.0)
