@@ -63,6 +63,7 @@ class Run:
         self._as_of = as_of
         self.hub_cap = hub_cap
         self.point_in_time = point_in_time
+        self._baselines: dict[int, "Run"] = {}
 
     @cached_property
     def as_of(self) -> _dt.date:
@@ -185,12 +186,16 @@ class Run:
         the registry is rebuilt from rows updated by then. The link table has
         one snapshot, so graph structure is shared with the current run.
         """
+        cached = self._baselines.get(months)
+        if cached is not None:
+            return cached
         year, month = divmod(self.as_of.year * 12 + self.as_of.month - 1 - months, 12)
         first_next = _dt.date(year + (month + 1) // 12, (month + 1) % 12 + 1, 1)
         base = Run(self.spark, self.data_dir, as_of=first_next - _dt.timedelta(days=1),
                    hub_cap=self.hub_cap, point_in_time=True)
         base.t = self.t
         base.cohort_graph = self.cohort_graph
+        self._baselines[months] = base
         return base
 
     @cached_property
