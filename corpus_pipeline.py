@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     encoded = byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    return encoded.select("doc_id", "token_ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return encoded.select("doc_id", "token_ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
