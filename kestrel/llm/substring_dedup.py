@@ -31,9 +31,9 @@ from kestrel.llm.common import read_table, write_stage
 SPAN, ANCHOR = 50, 16
 #: Bytes of text per bucket of anchors, and most segments of one anchor that a suffix array holds.
 BUCKET_BYTES, GROUP_SEGMENTS = 16_000_000, 1000
-#: Bytes of segments that are sorted at once.
-ARRAY_BYTES = 60_000
-MARK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
+#: Strings of a segment that are compared together, and bytes of segments that are compared at once.
+STEP, ARRAY_BYTES = 9, 2_000_000
+MARK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2"), ("at", "<u2")])
 PLACE_BITS = 24
 #: Odd multiplier of the rolling hashes, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -100,9 +100,9 @@ def suffix_array(symbols: list[int]) -> list[int]:
 
 
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of joined texts that stop at `ends`: start, number of strings, anchor hash and content hash."""
+    """Segments of joined texts that stop at `ends`: start, number of strings, place, anchor hash and content hash."""
     if len(data) < SPAN:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     value = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(0xA5A5F00DCAFE1234))[data]
     hashes, width, factor = value, 1, BASE
     while width < ANCHOR:
@@ -126,7 +126,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     undo = np.cumprod(np.r_[np.uint64(1), np.full(len(data), INVERSE, np.uint64)])
     sums = np.r_[np.uint64(0), np.cumsum(value * powers[:-1])]
     content = (sums[start + count + SPAN - 1] - sums[start]) * undo[start] ^ count.astype(np.uint64)
-    return start, count, hashes[anchor[start]], content
+    return start, count, anchor[start] - start, hashes[anchor[start]], content
 
 
 def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -137,10 +137,10 @@ def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 texts = [(text or "").encode() for text in part.column("text").to_pylist()]
                 ends = np.cumsum([len(text) for text in texts])
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                start, count, anchor, content = segments(np.frombuffer(b"".join(texts), np.uint8), ends)
+                start, count, at, anchor, content = segments(np.frombuffer(b"".join(texts), np.uint8), ends)
                 owner = np.searchsorted(ends, start, "right")
                 marks = np.empty(len(start), MARK)
-                marks["anchor"], marks["content"], marks["doc"], marks["n"] = anchor, content, ids[owner], count
+                marks["anchor"], marks["content"], marks["doc"], marks["n"], marks["at"] = anchor, content, ids[owner], count, at
                 marks["start"] = start - np.r_[0, ends][owner]
                 bucket = (anchor % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -185,39 +185,63 @@ def _segment_texts(docs: DataFrame, compared: DataFrame) -> DataFrame:
             for doc, text, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 data = text.encode()
                 for mark in np.frombuffer(b"".join(packed), MARK).tolist():
-                    rows.append((np.uint64(mark[0]).astype(np.int64), doc, mark[3], data[mark[3]:mark[3] + mark[4] + SPAN - 1]))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             ["anchor", "doc_id", "start", "segment"])
+                    rows.append((mark[0] - (mark[0] >> 63 << 64), doc, mark[3], mark[5], data[mark[3]:mark[3] + mark[4] + SPAN - 1]))
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:4]] + [pa.array(columns[4], pa.binary())],
+                                             ["anchor", "doc_id", "start", "at", "segment"])
 
     marks = compared.groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").mapInArrow(run, "anchor long, doc_id long, start long, segment binary")
+    return docs.select("doc_id", "text").join(marks, "doc_id").mapInArrow(run, "anchor long, doc_id long, start long, at long, segment binary")
 
 
-def repeated_strings(texts: list[bytes], owners: list[int]) -> list[tuple[int, int]]:
-    """(text number, offset) of every string of SPAN bytes that a text with a smaller owner holds too."""
-    symbols, limits = [], []
-    for text in texts:
+def least_owners(texts: list[bytes], owners: list[int]) -> list[list[int]]:
+    """For each string of SPAN bytes in each text, the least owner of a text that holds it, from a suffix array."""
+    symbols, place = [], []
+    for k, text in enumerate(texts):
         symbols += [b + 2 for b in text]
         symbols.append(1)
-        limits += [True] * (len(text) - SPAN + 1) + [False] * SPAN
+        place += [(k, i) for i in range(len(text) - SPAN + 1)]
+        place += [None] * SPAN
     symbols.append(0)
-    limits.append(False)
-    owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    data = b"".join(text + b"\0" for text in texts)
-    order = [i for i in suffix_array(symbols) if limits[i]]
-    found, at = [], 0
-    while at < len(order):
-        last = at + 1
-        while last < len(order) and data[order[last]:order[last] + SPAN] == data[order[at]:order[at] + SPAN]:
-            last += 1
-        if last > at + 1:
-            held = [int(owner[i]) for i in order[at:last]]
-            least = min(owners[k] for k in held)
-            found += [(k, i - int(starts[k])) for k, i in zip(held, order[at:last]) if owners[k] > least]
-        at = last
-    return found
+    place.append(None)
+    least = [[owner] * (len(text) - SPAN + 1) for text, owner in zip(texts, owners)]
+    equal, string = [], None
+
+    def settle() -> None:
+        if len(equal) > 1:
+            owner = min(owners[k] for k, _ in equal)
+            for k, i in equal:
+                least[k][i] = owner
+
+    for k, i in filter(None, map(place.__getitem__, suffix_array(symbols))):
+        if (now := texts[k][i:i + SPAN]) != string:
+            settle()
+            equal, string = [], now
+        equal.append((k, i))
+    settle()
+    return least
+
+
+def repeated_strings(held: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+    """(row number, offset) of every string that a segment with a smaller owner holds too, from (owner, anchor's place, segment).
+
+    Strings whose distances to the anchor are alike share all but a few bytes.
+    Where no other owner has those bytes, there is nothing to compare.
+    """
+    cores: dict[bytes, dict[bytes, list[tuple[int, int]]]] = {}
+    for k, (_, at, text) in enumerate(held):
+        last = len(text) - SPAN
+        for block in range((at - last) // STEP, at // STEP + 1):
+            high = at - block * STEP
+            piece = text[max(0, high - STEP + 1):min(last, high) + SPAN]
+            cores.setdefault(text[high:high + SPAN - STEP + 1], {}).setdefault(piece, []).append((k, max(0, high - STEP + 1)))
+    for pieces in cores.values():
+        if len({held[k][0] for places in pieces.values() for k, _ in places}) < 2:
+            continue
+        owners = [min(held[k][0] for k, _ in places) for places in pieces.values()]
+        for places, least in zip(pieces.values(), least_owners(list(pieces), owners)):
+            for k, first in places:
+                yield from ((k, first + i) for i, owner in enumerate(least) if owner < held[k][0])
 
 
 def _compare(segs: DataFrame) -> DataFrame:
@@ -228,7 +252,7 @@ def _compare(segs: DataFrame) -> DataFrame:
         held: list[tuple] = []
 
         def result() -> pa.RecordBatch:
-            found = repeated_strings([row[3] for row in held], [row[1] for row in held]) if held else []
+            found = list(repeated_strings([(row[1], row[3], row[4]) for row in held]))
             return pa.RecordBatch.from_arrays([pa.array([held[k][1] for k, _ in found], pa.int64()),
                                                pa.array([held[k][2] + i for k, i in found], pa.int64())], ["doc_id", "start"])
 
@@ -239,11 +263,11 @@ def _compare(segs: DataFrame) -> DataFrame:
                     yield result()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4])
         yield result()
 
     sorted_ = segs.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    small = sorted_.select("anchor", "doc_id", "start", "segment").mapInArrow(run, "doc_id long, start long")
+    small = sorted_.select("anchor", "doc_id", "start", "at", "segment").mapInArrow(run, "doc_id long, start long")
     # Anchors with very many segments: their strings are dealt out one by one, so no task holds them all.
     strings = segs.join(large, "anchor", "left_semi").select(
         "doc_id", "start", "segment", F.explode(F.sequence(F.lit(0), F.octet_length("segment") - SPAN)).alias("offset")).select(
