@@ -96,6 +96,15 @@ def evidence_counters(events: DataFrame, as_of: _dt.date) -> DataFrame:
     return ev.groupBy("company_id").agg(*aggs).select("company_id", *COUNTER_COLUMNS)
 
 
+def with_branch_list(counters: DataFrame, branches: DataFrame) -> DataFrame:
+    """Counters whose branch counts come from a dated branch list instead of today's."""
+    listed = (branches.dropDuplicates(["branch_id"]).select(clean_id("company_id").alias("company_id"))
+              .where(F.col("company_id").isNotNull())
+              .groupBy("company_id").agg(F.count(F.lit(1)).alias("listed")))
+    joined = counters.join(listed, "company_id", "full").withColumn("branches", F.col("listed"))
+    return joined.select("company_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTER_COLUMNS])
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     return (changes.dropDuplicates(["change_id"])
             .withColumn("company_id", clean_id("company_id"))

@@ -61,6 +61,12 @@ class EgoGraph:
     nodes: DataFrame   # ego, node, hop, is_person, name, out_degree
     hubs: DataFrame    # ego, rows
 
+    def without_hubs(self) -> "EgoGraph":
+        """The same graph with the hubs' edges and nodes set aside."""
+        hubs = self.hubs.select("ego")
+        return EgoGraph(edges=self.edges.join(hubs, "ego", "left_anti"),
+                        nodes=self.nodes.join(hubs, "ego", "left_anti"), hubs=self.hubs)
+
 
 def hub_egos(rows: DataFrame, cap: int = DEFAULT_HUB_CAP) -> DataFrame:
     """Egos with ``cap`` or more neighbourhood rows (repeats included)."""
@@ -78,15 +84,19 @@ def _node_rows(rows: DataFrame) -> DataFrame:
 
 
 def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
-                    cap: int = DEFAULT_HUB_CAP, materialize: bool = True) -> EgoGraph:
+                    cap: int = DEFAULT_HUB_CAP, materialize: bool = True,
+                    keep_hubs: bool = False) -> EgoGraph:
     """Collapse neighbourhood rows into ego graphs.
 
+    Egos with ``cap`` or more rows are listed as hubs. Their edges and nodes
+    are left out unless ``keep_hubs`` is set.
+
     ``rows`` come from :func:`link_rows`. ``egos`` (``company_id``) are the
     egos that must appear in the node table even without rows; ``None`` means
     the egos present in ``rows``.
     """
     hubs = hub_egos(rows, cap)
-    kept = rows.join(hubs.select("ego"), "ego", "left_anti")
+    kept = rows if keep_hubs else rows.join(hubs.select("ego"), "ego", "left_anti")
 
     pairs = kept.groupBy("ego", "src", "dst").agg(F.bool_or("invest").alias("is_invest"))
     node_info = (_node_rows(kept).groupBy("ego", "node")
@@ -110,8 +120,9 @@ def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
         seeds = rows.select("ego").distinct()
     else:
         seeds = egos.select(F.col("company_id").alias("ego")).distinct()
-    seeds = seeds.join(hubs.select("ego"), "ego", "left_anti").select(
-        "ego", F.col("ego").alias("node"))
+    if not keep_hubs:
+        seeds = seeds.join(hubs.select("ego"), "ego", "left_anti")
+    seeds = seeds.select("ego", F.col("ego").alias("node"))
     listed = (node_info.select("ego", "node").unionByName(seeds).distinct()
               .join(node_info, ["ego", "node"], "left")
               .join(out_deg, ["ego", "node"], "left"))
@@ -125,6 +136,7 @@ def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
     if materialize:
         edges = cut_lineage(edges)
         nodes = cut_lineage(nodes)
+        hubs = cut_lineage(hubs)
     return EgoGraph(edges=edges, nodes=nodes, hubs=hubs)
 
 

@@ -288,12 +288,31 @@ def company_profiles(pn: DataFrame, trade_names: DataFrame, counters: DataFrame,
     return wide.join(own, "ego", "left").join(prov, "ego", "left")
 
 
-def registry_graph(nodes: DataFrame, edges: DataFrame, facts: DataFrame) -> DataFrame:
+def registry_graph_edges(edges: DataFrame, registry: DataFrame, facts: DataFrame) -> DataFrame:
+    """Edges of each registered company's neighbourhood with the facts of both ends.
+
+    A company without links keeps one row with nothing but its id. Persons have
+    false flags and no province.
+    """
+    flags = ["blacklisted", "high_tier", "in_cohort", "revoked"]
+    out = registry.select(F.col("company_id").alias("ego")).join(edges, "ego", "left")
+    for end in ("src", "dst"):
+        own = facts.select(F.col("company_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in [*flags, "province"]])
+        out = out.join(own, end, "left")
+    columns = ["ego", "src", "dst", "src_hop", "dst_hop", "src_is_person", "dst_is_person", "is_invest"]
+    for end in ("src", "dst"):
+        person = F.col(f"{end}_is_person")
+        columns += [F.when(F.col(end).isNotNull(), F.coalesce(F.col(f"{end}_{c}"), F.lit(False)) & ~person).alias(f"{end}_{c}")
+                    for c in flags]
+        columns.append(F.when(~person, F.col(f"{end}_province")).alias(f"{end}_province"))
+    return out.select(*columns)
+
+
+def registry_graph(nodes: DataFrame, facts: DataFrame) -> DataFrame:
     """Attributed nodes of every registered company's graph: hop, person flag,
     out-degree and the blacklisted, high-tier, in-cohort and revoked flags.
 
-    Edges stay in the graph's own edge table; this is the node side that the
-    profile jobs read.
+    This is the node side that the profile jobs read; the edges have their own table.
     """
     f = facts.select(F.col("company_id").alias("node"), "blacklisted", "high_tier",
                      "in_cohort", "revoked", "province", "address")

@@ -299,20 +299,20 @@ def region_charts(rated: DataFrame, directory: DataFrame, venues: DataFrame,
     lend = region_lending_trend(rated, directory)
     national = (lend.where(F.col("region_type") == 0)
                 .groupBy().agg(
-                    F.map_from_entries(F.collect_list(F.struct("month", "mean_return"))).alias("nr"),
-                    F.map_from_entries(F.collect_list(F.struct("month", "mean_term"))).alias("nt")))
+                    F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "mean_return")))).alias("nr"),
+                    F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "mean_term")))).alias("nt")))
     nat_return = national.select(F.to_json("nr")).scalar()
     nat_term = national.select(F.to_json("nt")).scalar()
     lend_r = lend.where(F.col("region_type") > 0).groupBy(*keys).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("month", "mean_return")))).alias("lending_return"),
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("month", "mean_term")))).alias("lending_term"))
+        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "mean_return"))))).alias("lending_return"),
+        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "mean_term"))))).alias("lending_term"))
     ex = region_exchange_top5(rated, venues).groupBy(*keys).agg(
         F.to_json(F.array_sort(F.collect_list(F.when(F.col("kind") == "type", F.struct("rank", "item", "n")))))
         .alias("exchange_types"),
         F.to_json(F.array_sort(F.collect_list(F.when(F.col("kind") == "product", F.struct("rank", "item", "n")))))
         .alias("exchange_products"))
     fund = region_fund_trend(rated, managers).groupBy(*keys).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("month", "products")))).alias("fund_products"))
+        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "products"))))).alias("fund_products"))
     mix = region_fund_mix(rated, managers)
     mix_cols = []
     for dim in ["nature", "fund_type", "staff"]:
@@ -320,7 +320,7 @@ def region_charts(rated: DataFrame, directory: DataFrame, venues: DataFrame,
             F.when(F.col("dimension") == dim, F.struct("value", "n"))))).alias(f"fund_{dim}"))
     mixw = mix.groupBy(*keys).agg(*mix_cols)
     high = region_high_risk_trend(rated).groupBy(*keys, "sector").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "high"))).alias("m")).groupBy(*keys).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "high")))).alias("m")).groupBy(*keys).agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("sector", "m")))).alias("high_risk"))
     win, _ = window_ratings(rated)
     spine = regions_seen(win)

@@ -164,18 +164,19 @@ def sector_feature_tables(cohort: DataFrame, record: DataFrame, growth: DataFram
     for model, sectors in MODEL_SECTORS.items():
         base = cohort.where(F.col("sector").isin(sectors)).select("company_id", "company_name", "sector")
         if model == "EX":
-            base = base.join(exchange, "company_id", "left")
+            base = base.join(exchange.withColumn("in_feed", F.lit(True)), "company_id", "left")
         elif model == "P2P":
-            base = base.join(platforms, "company_id", "left")
+            base = base.join(platforms.withColumn("in_feed", F.lit(True)), "company_id", "left")
         elif model == "PE":
-            base = base.join(funds, "company_id", "left")
+            base = base.join(funds.withColumn("in_feed", F.lit(True)), "company_id", "left")
         how = "inner" if model == "NF" else "left"
         t = base.join(rec, "company_id", how).join(grw, "company_id", "left")
         cols = [F.lit(model).alias("model"), "company_id", "company_name", "sector",
                 (F.coalesce(F.col("platform_name"), F.lit("--")) if model == "P2P" else F.lit("--"))
                 .alias("platform_name"),
                 (F.col("platform_state") if model == "P2P" else F.lit(None).cast("string"))
-                .alias("platform_state")]
+                .alias("platform_state"),
+                (F.coalesce("in_feed", F.lit(False)) if model != "NF" else F.lit(False)).alias("in_feed")]
         for c in wanted:
             value = F.coalesce(F.col(c), F.lit(0)).cast("double") if c in t.columns else F.lit(0.0)
             cols.append(value.alias(c))

@@ -150,7 +150,8 @@ def sector_tags(table: DataFrame, fund_texts: DataFrame) -> DataFrame:
     pe_list = F.concat(tag_list(pe), F.array_compact(F.array(
         F.when(F.length(integrity) > 0, F.concat(F.lit("integrity: "), integrity)),
         F.when(F.length(special) > 0, F.concat(F.lit("notice: "), special)))))
-    tags = (F.when(m == "EX", tag_list(ex)).when(m == "P2P", tag_list(p2p))
+    # Absence from the sector's feed says nothing about a company.
+    tags = (F.when(~F.col("in_feed"), F.array().cast("array<string>")).when(m == "EX", tag_list(ex)).when(m == "P2P", tag_list(p2p))
             .when(m == "PE", pe_list).otherwise(F.array().cast("array<string>")))
     return j.select("model", "company_id", "platform_name", tags.alias("sector"))
 

@@ -117,14 +117,30 @@ class Run:
 
     # Graph -----------------------------------------------------------------
     @cached_property
-    def cohort_graph(self) -> g.EgoGraph:
+    def full_cohort_graph(self) -> g.EgoGraph:
+        """Ego graphs of every monitored company, hubs included."""
         rows = g.link_rows(self.t.firm_links, self.cohort)
-        return g.build_ego_graph(rows, self.cohort, cap=self.hub_cap)
+        return g.build_ego_graph(rows, self.cohort, cap=self.hub_cap, keep_hubs=True)
 
     @cached_property
-    def registry_wide_graph(self) -> g.EgoGraph:
+    def cohort_graph(self) -> g.EgoGraph:
+        """The cohort's graphs with hub egos set aside, as the published graph tables have them."""
+        return self.full_cohort_graph.without_hubs()
+
+    @cached_property
+    def full_registry_graph(self) -> g.EgoGraph:
+        """Ego graphs of all registered companies, with and without link rows."""
         rows = g.link_rows(self.t.firm_links)
-        return g.build_ego_graph(rows, None, cap=self.hub_cap)
+        egos = self.registry.select("company_id").unionByName(
+            rows.select(F.col("ego").alias("company_id")).distinct())
+        return g.build_ego_graph(rows, egos, cap=self.hub_cap, keep_hubs=True)
+
+    @cached_property
+    def registry_wide_graph(self) -> g.EgoGraph:
+        """Graphs of the companies with link rows, hub egos set aside."""
+        graph = self.full_registry_graph.without_hubs()
+        linked = graph.edges.select("ego").distinct()
+        return g.EgoGraph(edges=graph.edges, nodes=graph.nodes.join(linked, "ego", "left_semi"), hubs=graph.hubs)
 
     def attributes(self, nodes: DataFrame) -> DataFrame:
         """Company attributes for the companies among ``nodes``."""
@@ -149,11 +165,16 @@ class Run:
                 .withColumn("address_match", F.coalesce("address_match", F.lit(False))))
 
     @cached_property
-    def cohort_nodes(self) -> DataFrame:
-        """Attributed nodes of the cohort ego graphs."""
-        nodes = self.cohort_graph.nodes
+    def full_cohort_nodes(self) -> DataFrame:
+        """Attributed nodes of every monitored company's graph, hubs included."""
+        nodes = self.full_cohort_graph.nodes
         return cut_lineage(g.attributed_nodes(nodes, self.rich_attributes(nodes)))
 
+    @cached_property
+    def cohort_nodes(self) -> DataFrame:
+        """Attributed nodes of the cohort ego graphs, hub egos set aside."""
+        return self.full_cohort_nodes.join(self.full_cohort_graph.hubs.select("ego"), "ego", "left_anti")
+
     # Ratings and registry-wide profiles ----------------------------------
     @cached_property
     def rated(self) -> DataFrame:
@@ -169,10 +190,23 @@ class Run:
         return prof.company_facts(self.registry, self.counters, self.change_histogram,
                                   self.blacklisted, self.high_tier, self.cohort)
 
+    @cached_property
+    def full_profile_nodes(self) -> DataFrame:
+        """Nodes of every registered company's graph with company facts and the ego's address."""
+        return cut_lineage(prof.profile_nodes(self.full_registry_graph.nodes, self.company_facts))
+
+    @cached_property
+    def registered_profile_nodes(self) -> DataFrame:
+        """The profile nodes of registered companies only."""
+        registered = self.registry.select(F.col("company_id").alias("ego"))
+        return self.full_profile_nodes.join(registered, "ego", "left_semi")
+
     @cached_property
     def registry_profile_nodes(self) -> DataFrame:
-        """Registry-wide graph nodes with company facts and the ego's address."""
-        return cut_lineage(prof.profile_nodes(self.registry_wide_graph.nodes, self.company_facts))
+        """The profile nodes of companies with link rows, hub egos set aside."""
+        graph = self.full_registry_graph
+        return (self.full_profile_nodes.join(graph.edges.select("ego").distinct(), "ego", "left_semi")
+                .join(graph.hubs.select("ego"), "ego", "left_anti"))
 
     @cached_property
     def cohort_risky_counts(self) -> DataFrame:
@@ -182,9 +216,10 @@ class Run:
     def baseline(self, months: int = 6) -> "Run":
         """The same tables read as of the month end ``months`` earlier.
 
-        Evidence, registry changes and hiring are cut at the earlier date and
-        the registry is rebuilt from rows updated by then. The link table has
-        one snapshot, so graph structure is shared with the current run.
+        Evidence, registry changes and hiring are cut at the earlier date. Graphs
+        and branch counts come from the neighbourhoods and branch list archived
+        then, so companies without archived rows have no earlier record. A
+        company keeps its newest registry row where no older one exists.
         """
         cached = self._baselines.get(months)
         if cached is not None:
@@ -194,19 +229,23 @@ class Run:
         base = Run(self.spark, self.data_dir, as_of=first_next - _dt.timedelta(days=1),
                    hub_cap=self.hub_cap, point_in_time=True)
         base.t = self.t
-        base.cohort_graph = self.cohort_graph
+        archived = g.link_rows(self.t.firm_links_prior, self.cohort)
+        base.full_cohort_graph = g.build_ego_graph(archived, None, cap=self.hub_cap, keep_hubs=True)
+        older = base.registry
+        base.registry = older.unionByName(self.registry.join(older, "company_id", "left_anti"))
+        base.counters = ev.with_branch_list(base.counters, self.t.firm_branches_prior)
         self._baselines[months] = base
         return base
 
     @cached_property
     def hop_evidence(self) -> DataFrame:
-        return feat.hop_evidence(self.cohort_nodes)
+        return feat.hop_evidence(self.full_cohort_nodes)
 
     @cached_property
     def static_record(self) -> DataFrame:
-        """Feature groups 1-25 of every non-hub monitored ego as one wide row."""
-        nodes, edges = self.cohort_graph.nodes, self.cohort_graph.edges
-        an = self.cohort_nodes
+        """Feature groups 1-25 of every monitored ego as one wide row."""
+        nodes, edges = self.full_cohort_graph.nodes, self.full_cohort_graph.edges
+        an = self.full_cohort_nodes
         groups = {
             1: feat.shareholder_mix(an, edges),
             2: feat.capital_risk(an, self.capital_series),
@@ -292,7 +331,7 @@ class Run:
         regions = snap.attach_region(self.cohort, self.registry, self.t.region_codes,
                                      self.blacklisted)
         summary = snap.evidence_summary(self.cohort, self.counters, self.change_histogram,
-                                        self.cohort_risky_counts)
+                                        prof.risky_counts(self.full_cohort_graph.nodes, self.high_tier, self.blacklisted))
         return tg.risk_snapshot(self.platform_rollup, self.cohort, regions, summary,
                                 self.common_tag_table, self.registry,
                                 self.as_of.strftime("%Y%m%d"))

@@ -24,7 +24,7 @@ def feature_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(run: Run) -> DataFrame:
-    return rec.network_summary(run.cohort_nodes, run.trade_names)
+    return rec.network_summary(run.full_cohort_nodes, run.trade_names)
 
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def network_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def banded_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older scorecard: static features in 10/30/60/100 risk bands."""
     run = shared_run(spark, data_dir)
-    an = run.cohort_nodes
+    an = run.full_cohort_nodes
     age = F.datediff(F.lit(run.as_of), F.col("esdate"))
     ages = (an.where(~F.col("is_person") & F.col("hop").between(0, 3))
             .groupBy("ego").agg(F.coalesce(F.avg(age), F.lit(0.0)).alias("mean_age")))

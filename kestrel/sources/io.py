@@ -165,7 +165,7 @@ def sorted_cells(df: DataFrame, key: str, family: str) -> DataFrame:
 
 
 def export_sorted_cells(df: DataFrame, path: str, key: str, family: str) -> None:
-    (sorted_cells(df, key, family).write.mode("overwrite")
+    (sorted_cells(df, key, family).sortWithinPartitions("split", "row_key", "column").write.mode("overwrite")
         .partitionBy("split").option("sep", "\t").option("quote", "").csv(path))
 
 

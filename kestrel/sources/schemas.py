@@ -31,6 +31,8 @@ FIRM_LINKS = _schema(
     ("destination_name", S), ("destination_degree", I), ("destination_isperson", I),
     ("relation_type", S), ("dt", S))
 
+FIRM_BRANCHES = _schema(("branch_id", L), ("company_id", S), ("branch_name", S), ("dt", S))
+
 FIRM_EVENTS = _schema(
     ("event_id", L), ("company_id", S), ("kind", S), ("event_date", D),
     ("action_cause", S), ("litigant_type", S), ("headcount", L),
@@ -98,4 +100,6 @@ TABLES: dict[str, StructType] = {
     "exchange_venues": EXCHANGE_VENUES,
     "region_codes": REGION_CODES,
     "risk_ratings": RISK_RATINGS,
+    "firm_links_prior": FIRM_LINKS,
+    "firm_branches_prior": FIRM_BRANCHES,
 }
