@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from kestrel.operators import record as rec
-from kestrel.plans import network_jobs
-from kestrel.plans.context import shared_run
+from kestrel.plans import network_jobs, profile_jobs
+from kestrel.plans.context import Run, shared_run
 from tests.compare import rows_of, spark_rows
 
 GROUP_JOBS = {8: "company_age", 15: "control_concentration", 16: "expansion_path",
@@ -50,3 +50,20 @@ def test_growth_against_itself_is_zero(spark, sf001):
     assert growth.count() == record.count()
     for row in growth.collect():
         assert all(row[c] == 0 for c in rec.GROWTH_INPUTS)
+
+
+def test_hubs_stay_in_the_record_and_leave_the_published_graph(spark, sf001):
+    run = Run(spark, sf001, hub_cap=50)
+    hubs = {row["ego"] for row in run.full_cohort_graph.hubs.collect()}
+    cohort = {row["company_id"] for row in run.cohort.select("company_id").collect()}
+    assert hubs
+    assert {row["ego"] for row in run.full_cohort_graph.nodes.select("ego").distinct().collect()} == cohort
+    assert {row["ego"] for row in run.cohort_graph.nodes.select("ego").distinct().collect()} == cohort - hubs
+    assert {row["ego"] for row in run.static_record.select("ego").collect()} == cohort
+
+
+def test_profiles_cover_every_registered_company(spark, sf001):
+    run = shared_run(spark, sf001)
+    registered = run.registry.count()
+    assert run.registered_profile_nodes.select("ego").distinct().count() == registered
+    assert profile_jobs.registry_graph_edges(spark, sf001).select("ego").distinct().count() == registered
