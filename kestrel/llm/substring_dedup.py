@@ -34,6 +34,8 @@ BUCKET_BYTES, GROUP_SEGMENTS = 16_000_000, 1000
 #: Strings of a segment that are compared together, and bytes of segments that are compared at once.
 STEP, ARRAY_BYTES = 9, 2_000_000
 MARK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2"), ("at", "<u2")])
+#: What travels of each mark; its bucket tells anchors of equal number apart.
+SENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1"), ("at", "u1")])
 PLACE_BITS = 24
 #: Odd multiplier of the rolling hashes, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -139,8 +141,8 @@ def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 start, count, at, anchor, content = segments(np.frombuffer(b"".join(texts), np.uint8), ends)
                 owner = np.searchsorted(ends, start, "right")
-                marks = np.empty(len(start), MARK)
-                marks["anchor"], marks["content"], marks["doc"], marks["n"], marks["at"] = anchor, content, ids[owner], count, at
+                marks = np.empty(len(start), SENT)
+                marks["anchor"], marks["content"], marks["doc"], marks["n"], marks["at"] = anchor >> np.uint64(32), content, ids[owner], count, at
                 marks["start"] = start - np.r_[0, ends][owner]
                 bucket = (anchor % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -164,7 +166,8 @@ def _shared(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _by_document(anchors: DataFrame) -> DataFrame:
     """For each bucket and document: settled repeats and segments to compare, as packed marks."""
     def run(table: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), MARK)
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), SENT).astype(MARK)
+        marks["anchor"] |= np.uint64(table.column("bucket")[0].as_py() << 32)
         ids, packed, kinds = [], [], []
         for settled, found in zip((True, False), _shared(marks)):
             found = found[np.argsort(found["doc"], kind="stable")]
