@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from kestrel.llm.byte_bpe import text_slices
 from kestrel.llm.common import read_table, write_stage
@@ -36,6 +36,9 @@ STEP, ARRAY_BYTES = 9, 2_000_000
 MARK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2"), ("at", "<u2")])
 #: What travels of each mark; its bucket tells anchors of equal number apart.
 SENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1"), ("at", "u1")])
+#: Consecutive repeated strings of a document: offset of the first, and their number.
+RUN = np.dtype([("start", "<u4"), ("n", "<u4")])
+SETTLED, COMPARED, CROWDED = range(3)
 PLACE_BITS = 24
 #: Odd multiplier of the rolling hashes, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -153,31 +156,46 @@ def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "bucket long, marks binary")
 
 
-def _shared(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks of one bucket that repeat an earlier document's segment, and first ones that may hold parts of others."""
+def _shared(marks: np.ndarray) -> dict[int, np.ndarray]:
+    """Marks of one bucket by what becomes of them.
+
+    Settled ones repeat an earlier document's segment. The first ones of each
+    content may hold parts of others, and are compared; those of an anchor with
+    very many of them are crowded.
+    """
     marks = marks[np.lexsort((marks["doc"], marks["content"], marks["anchor"]))]
-    new_anchor = np.diff(marks["anchor"].view(np.int64), prepend=~marks["anchor"][:1].view(np.int64)) != 0
-    new_content = new_anchor | (np.diff(marks["content"].view(np.int64), prepend=0) != 0)
+    new_anchor = np.r_[True, marks["anchor"][1:] != marks["anchor"][:-1]][:len(marks)]
+    new_content = new_anchor | np.r_[True, marks["content"][1:] != marks["content"][:-1]][:len(marks)]
     first = marks["doc"][np.flatnonzero(new_content)][np.cumsum(new_content) - 1]
-    contents = np.add.reduceat(new_content, np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
-    return marks[marks["doc"] > first], marks[(marks["doc"] == first) & (contents > 1)]
+    contents = np.add.reduceat(new_content, np.flatnonzero(new_anchor), dtype=np.int64)[np.cumsum(new_anchor) - 1]
+    compared = (marks["doc"] == first) & (contents > 1)
+    return {SETTLED: marks[marks["doc"] > first], COMPARED: marks[compared & (contents <= GROUP_SEGMENTS)],
+            CROWDED: marks[compared & (contents > GROUP_SEGMENTS)]}
 
 
 def _by_document(anchors: DataFrame) -> DataFrame:
-    """For each bucket and document: settled repeats and segments to compare, as packed marks."""
+    """For each bucket, document and kind: packed runs of settled marks, whole marks of others."""
     def run(table: pa.Table) -> pa.Table:
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), SENT).astype(MARK)
         marks["anchor"] |= np.uint64(table.column("bucket")[0].as_py() << 32)
         ids, packed, kinds = [], [], []
-        for settled, found in zip((True, False), _shared(marks)):
+        for kind, found in _shared(marks).items():
             found = found[np.argsort(found["doc"], kind="stable")]
-            cuts = np.flatnonzero(np.diff(found["doc"], prepend=found["doc"][:1] - 1)).tolist()
+            cuts = np.flatnonzero(np.r_[True, found["doc"][1:] != found["doc"][:-1]][:len(found)]).tolist()
             ids += found["doc"][cuts].tolist()
+            if kind == SETTLED:
+                found = _runs(found["start"], found["n"])
             packed += [found[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(found)])]
-            kinds += [settled] * len(cuts)
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "settled": pa.array(kinds, pa.bool_()), "marks": pa.array(packed, pa.binary())})
+            kinds += [kind] * len(cuts)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "kind": pa.array(kinds, pa.int32()), "marks": pa.array(packed, pa.binary())})
+
+    return anchors.groupBy("bucket").applyInArrow(run, "doc_id long, kind int, marks binary")
 
-    return anchors.groupBy("bucket").applyInArrow(run, "doc_id long, settled boolean, marks binary")
+
+def _runs(start: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+    runs = np.empty(len(start), RUN)
+    runs["start"], runs["n"] = start, n
+    return runs
 
 
 def _segment_texts(docs: DataFrame, compared: DataFrame) -> DataFrame:
@@ -186,15 +204,16 @@ def _segment_texts(docs: DataFrame, compared: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
-                data = text.encode()
-                for mark in np.frombuffer(b"".join(packed), MARK).tolist():
-                    rows.append((mark[0] - (mark[0] >> 63 << 64), doc, mark[3], mark[5], data[mark[3]:mark[3] + mark[4] + SPAN - 1]))
+                data = (text or "").encode()
+                for anchor, _, _, start, n, at in np.frombuffer(b"".join(packed), MARK).tolist():
+                    rows.append((anchor, doc, start, at, data[start:start + n + SPAN - 1]))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:4]] + [pa.array(columns[4], pa.binary())],
                                              ["anchor", "doc_id", "start", "at", "segment"])
 
     marks = compared.groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").mapInArrow(run, "anchor long, doc_id long, start long, at long, segment binary")
+    return docs.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(
+        run, "anchor long, doc_id long, start long, at long, segment binary")
 
 
 def least_owners(texts: list[bytes], owners: list[int]) -> list[list[int]]:
@@ -248,16 +267,16 @@ def repeated_strings(held: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
 
 
 def _compare(segs: DataFrame) -> DataFrame:
-    """Places (doc_id, start) of strings that another compared segment of a smaller doc_id holds."""
-    large = segs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP_SEGMENTS).select("anchor")
-
+    """Packed runs (doc_id, marks) of strings that another segment of the same anchor and a smaller doc_id holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def result() -> pa.RecordBatch:
-            found = list(repeated_strings([(row[1], row[3], row[4]) for row in held]))
-            return pa.RecordBatch.from_arrays([pa.array([held[k][1] for k, _ in found], pa.int64()),
-                                               pa.array([held[k][2] + i for k, i in found], pa.int64())], ["doc_id", "start"])
+            found: dict[int, list[int]] = {}
+            for k, offset in repeated_strings([(row[1], row[3], row[4]) for row in held]):
+                found.setdefault(held[k][1], []).append(held[k][2] + offset)
+            packed = [_runs(np.array(starts), 1).tobytes() for starts in found.values()]
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "marks"])
 
         size = 0
         for batch in batches:
@@ -269,14 +288,20 @@ def _compare(segs: DataFrame) -> DataFrame:
                 size += len(row[4])
         yield result()
 
-    sorted_ = segs.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    small = sorted_.select("anchor", "doc_id", "start", "at", "segment").mapInArrow(run, "doc_id long, start long")
-    # Anchors with very many segments: their strings are dealt out one by one, so no task holds them all.
-    strings = segs.join(large, "anchor", "left_semi").select(
-        "doc_id", "start", "segment", F.explode(F.sequence(F.lit(0), F.octet_length("segment") - SPAN)).alias("offset")).select(
+    return segs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, marks binary")
+
+
+def _compare_crowded(segs: DataFrame) -> DataFrame:
+    """The same for anchors with very many segments: their strings are dealt out one by one, so no task holds them all."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [run.tobytes() for run in _runs(batch.column("start").to_numpy(), 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "marks"])
+
+    strings = segs.select("doc_id", "start", "segment", F.explode(F.sequence(F.lit(0), F.octet_length("segment") - SPAN)).alias("offset")).select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), F.substring("segment", F.col("offset") + 1, F.lit(SPAN)).alias("string"))
     least = strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    return small.unionByName(strings.join(least, "string").where("doc_id > least").select("doc_id", "start"))
+    return strings.join(least, "string").where("doc_id > least").select("doc_id", "start").mapInArrow(run, "doc_id long, marks binary")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -289,25 +314,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     nothing. Strings are judged on the input, and never cross documents.
     """
     docs = docs.select("doc_id", "text")
-    usable = docs.where("doc_id is not null and octet_length(text) >= %d" % SPAN).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n_bytes = usable.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    marks = write_stage(_by_document(_anchors(usable, 1 + n_bytes // BUCKET_BYTES)), "segment-marks")
-    segs = write_stage(_segment_texts(usable, marks.where("not settled")), "segments")
-    places = _compare(segs).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    settled = marks.where("settled").groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
-    repeats = settled.join(places, "doc_id", "full").withColumnRenamed("doc_id", "found_id")
+    keyed = docs.where("doc_id is not null")  # one source for both joins, so its rows are shuffled once
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    marks = write_stage(_by_document(_anchors(keyed, 1 + n_bytes // BUCKET_BYTES)), "segment-marks")
+    repeats = (marks.where(F.col("kind") == SETTLED).select("doc_id", "marks")
+               .unionByName(_compare(_segment_texts(keyed, marks.where(F.col("kind") == COMPARED))))
+               .unionByName(_compare_crowded(_segment_texts(keyed, marks.where(F.col("kind") == CROWDED))))
+               .groupBy("doc_id").agg(F.collect_list("marks").alias("runs")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, packed, starts in zip(*(batch.column(c).to_pylist() for c in ("text", "marks", "starts"))):
+            for text, packed in zip(*(batch.column(c).to_pylist() for c in ("text", "runs"))):
                 data = np.frombuffer((text or "").encode(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                marks = np.frombuffer(b"".join(packed or []), MARK)
-                np.add.at(change, marks["start"].astype(np.int64), 1)
-                np.add.at(change, marks["start"].astype(np.int64) + marks["n"] + SPAN - 1, -1)
-                np.add.at(change, np.array(starts or [], np.int64), 1)
-                np.add.at(change, np.array(starts or [], np.int64) + SPAN, -1)
+                runs = np.frombuffer(b"".join(packed or []), RUN).astype([("start", "<i8"), ("n", "<i8")])
+                change = np.bincount(runs["start"], minlength=len(data) + 1) - np.bincount(
+                    runs["start"] + runs["n"] + SPAN - 1, minlength=len(data) + 1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = data[~gone].tobytes()
                 rows.append((len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
@@ -317,9 +339,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    joined = docs.join(repeats, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "marks", "starts")
+    joined = keyed.join(repeats, "doc_id", "left").select("doc_id", "text", "runs")
+    joined = joined.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     return joined.mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
-                                              StructField("kept_sha256", StringType())]).add("kept", "binary"))
+                                              StructField("kept_sha256", StringType()), StructField("kept", BinaryType())]))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
