@@ -29,10 +29,12 @@ from kestrel.llm.common import read_table, write_stage
 
 #: Bytes of a string that counts as repeated, and of the anchors in it.
 SPAN, ANCHOR = 50, 16
-#: Bytes of text per bucket of anchors, and most segments of one anchor that a suffix array holds.
-BUCKET_BYTES, GROUP_SEGMENTS = 16_000_000, 1000
+#: Bytes of text per bucket of anchors.
+BUCKET_BYTES = 16_000_000
 #: Strings of a segment that are compared together, and bytes of segments that are compared at once.
 STEP, ARRAY_BYTES = 9, 2_000_000
+#: Most segments of one anchor that are compared in one task: as many as fill ARRAY_BYTES.
+GROUP_SEGMENTS = ARRAY_BYTES // (2 * SPAN - ANCHOR)
 MARK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2"), ("at", "<u2")])
 #: What travels of each mark; its bucket tells anchors of equal number apart.
 SENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "u1"), ("at", "u1")])
@@ -261,7 +263,9 @@ def repeated_strings(held: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
         if len({held[k][0] for places in pieces.values() for k, _ in places}) < 2:
             continue
         owners = [min(held[k][0] for k, _ in places) for places in pieces.values()]
-        for places, least in zip(pieces.values(), least_owners(list(pieces), owners)):
+        alone = len(pieces) == 1  # equal as a whole
+        found = [owners * (len(text) - SPAN + 1) for text in pieces] if alone else least_owners(list(pieces), owners)
+        for places, least in zip(pieces.values(), found):
             for k, first in places:
                 yield from ((k, first + i) for i, owner in enumerate(least) if owner < held[k][0])
 
