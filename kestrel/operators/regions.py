@@ -316,12 +316,14 @@ def region_charts(rated: DataFrame, directory: DataFrame, venues: DataFrame,
     mix = region_fund_mix(rated, managers)
     mix_cols = []
     for dim in ["nature", "fund_type", "staff"]:
-        mix_cols.append(F.to_json(F.map_from_entries(F.collect_list(
-            F.when(F.col("dimension") == dim, F.struct("value", "n"))))).alias(f"fund_{dim}"))
+        mix_cols.append(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
+            F.when(F.col("dimension") == dim, F.struct("value", "n")))))).alias(f"fund_{dim}"))
     mixw = mix.groupBy(*keys).agg(*mix_cols)
     high = region_high_risk_trend(rated).groupBy(*keys, "sector").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("month", "high")))).alias("m")).groupBy(*keys).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("sector", "m")))).alias("high_risk"))
+        F.array_sort(F.collect_list(F.struct("month", "high"))).alias("months")).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("sector", "months"))).alias("sectors")).select(
+        *keys, F.to_json(F.map_from_entries(F.transform(
+            "sectors", lambda s: F.struct(s["sector"], F.map_from_entries(s["months"]))))).alias("high_risk"))
     win, _ = window_ratings(rated)
     spine = regions_seen(win)
     out = spine

@@ -6,13 +6,16 @@ returns its DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import distress as dist
 from kestrel.plans.context import shared_run
-from kestrel.session import checkpoint_root, scratch_path
+from kestrel.session import durable_root, scratch_path
+from kestrel.sources.tables import table_path
+from kestrel.streaming import evidence_stream as es
 
 log = logging.getLogger(__name__)
 
@@ -55,33 +58,29 @@ def risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_distress_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distress probability of every company of the newest rating version.
 
-    The fitted model is saved with its input list and held-out AUC under the
-    shared checkpoint folder when one is configured; the AUC is also logged.
+    The fitted model is saved with its input list and held-out AUC in a new
+    folder under the shared checkpoint folder; the log names it and the AUC.
     """
     run = shared_run(spark, data_dir)
     model = run.distress_model
-    log.info("distress model: %s", model.metadata())
-    if checkpoint_root(spark):
-        model.save(spark, scratch_path(spark, "distress-model"))
+    path = scratch_path(spark, "distress-model")
+    model.save(spark, path)
+    log.info("distress model saved to %s: %s", path, model.metadata())
     return dist.score_newest(model, run.rated)
 
 
 def evidence_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly evidence counts maintained by streaming the evidence feed.
 
-    Sinks and checkpoints go under the shared checkpoint folder. Without one
-    there is nowhere durable to keep stream state, so the counts are computed
-    in one batch over the whole feed, which is the stream's final result.
+    Sinks and checkpoints of a feed have a fixed place under the shared
+    checkpoint folder. A later call goes on where the last one stopped and
+    reads only files that have come since.
     """
-    from kestrel.streaming import evidence_stream as es
-    from kestrel.sources.tables import table_path
-
+    source = table_path(data_dir, "firm_events")
+    feed = hashlib.sha256(source.encode()).hexdigest()[:16]
+    root = f"{durable_root(spark)}/evidence-stream-{feed}"
     # A glob names the one file, since a file stream reads folders or patterns.
-    source = table_path(data_dir, "firm_events").replace(".parquet", ".parque[t]")
-    if not checkpoint_root(spark):
-        return es.batch_counts(shared_run(spark, data_dir).t.firm_events)
-    root = scratch_path(spark, "evidence-stream")
-    paths = es.StreamPaths(source=source, counted=f"{root}/counted", late=f"{root}/late",
-                           checkpoint=f"{root}/checkpoints")
+    paths = es.StreamPaths(source=source.replace(".parquet", ".parque[t]"), counted=f"{root}/counted",
+                           late=f"{root}/late", checkpoint=f"{root}/checkpoints")
     es.run_evidence_stream(spark, paths)
     return es.read_counts(spark, paths)

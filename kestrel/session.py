@@ -8,6 +8,7 @@ Pandas UDFs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -74,9 +75,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for a written stage."""
+def durable_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; where none is named, as in a local trial, one
+    temporary folder for the whole application."""
     root = checkpoint_root(spark)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit output path")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        context = spark.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for a written stage."""
+    return f"{durable_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.plans import scoring_jobs
 from kestrel.streaming import evidence_stream as es
 from kestrel.streaming.evidence_stream_sql import MONTHLY_EVIDENCE_COUNTS_SQL
 from tests.compare import assert_same, rows_of, spark_rows
@@ -71,6 +72,22 @@ def test_restart_does_not_double_count(spark, odd):
     assert late.where(~F.col("late")).count() == 0
 
 
+def test_job_resumes_when_new_files_arrive(spark, odd):
+    files = _split_feed(spark, odd, 4)
+    data_dir = tempfile.mkdtemp(prefix="tables-")
+    feed = os.path.join(data_dir, "firm_events.parquet")
+    os.mkdir(feed)
+    for arrived in (files[:2], files[2:], []):
+        for f in arrived:
+            shutil.copy(f, feed)
+        counts = scoring_jobs.evidence_counts_stream(spark, data_dir)
+    assert_same(counts, MONTHLY_EVIDENCE_COUNTS_SQL, odd)
+    # Three calls share one sink, and each event is in it once.
+    [sink] = {os.path.dirname(f) for f in counts.inputFiles()}
+    counted = spark.read.parquet(sink)
+    assert counted.count() == counted.select("event_id").distinct().count()
+
+
 def test_batch_fixed_point_matches_reference(spark, sf001):
     events = spark.read.parquet(os.path.join(sf001, "firm_events.parquet"))
     assert_same(es.batch_counts(events), MONTHLY_EVIDENCE_COUNTS_SQL, sf001)

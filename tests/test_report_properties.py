@@ -4,6 +4,7 @@ with the tier counts."""
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -74,3 +75,15 @@ def test_charts_cover_every_region_seen(spark, sf001):
     keys = ["region_type", "province", "city", "county"]
     assert charts.count() == trend.select(*keys).distinct().count()
     assert charts.select(*keys).distinct().count() == charts.count()
+
+
+def test_chart_series_are_in_order(spark, sf001):
+    seen = 0
+    for row in report_jobs.region_charts(spark, sf001).collect():
+        series = json.loads(row.high_risk)
+        assert list(series) == sorted(series)
+        for name in ("lending_return", "fund_products", "fund_nature", "fund_staff"):
+            series[name] = json.loads(row[name] or "{}")
+        assert all(list(months) == sorted(months) for months in series.values())
+        seen += any(len(months) > 1 for months in series.values())
+    assert seen
