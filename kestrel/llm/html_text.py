@@ -26,6 +26,8 @@ from kestrel.llm.common import read_table, write_stage
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 10
 #: Share of the contents in a branch's importance; its looks have the rest.
 CONTENT_SHARE = 0.9
+#: Parts that each host's pages are dealt into, so that no task holds a large host.
+HOST_SHARES = 32
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
                    r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -127,12 +129,15 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     over the host's pages, so 0 for what every page repeats and 1 for what
     stands on one page only. Copies of a text count as one content.
     """
-    pages = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
-    nodes = parsed.select("host", F.explode("blocks").alias("block")).select(
-        "host", "block.branch", "block.looks", F.xxhash64("block.text").alias("content"))
+    # Counts of equal nodes are small, so they are kept rather than the pages; first nodes count the pages.
+    nodes = write_stage(
+        parsed.select("host", F.posexplode_outer("blocks").alias("place", "block"))
+        .groupBy("host", "block.branch", "block.looks", F.xxhash64("block.text").alias("content"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("firsts")), "page-nodes")
+    pages = nodes.groupBy("host").agg(F.sum("firsts").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
 
     def spread(feature: str) -> DataFrame:
-        counts = nodes.groupBy("host", "branch", feature).agg(F.count(F.lit(1)).alias("n")).join(pages, "host")
+        counts = nodes.where("branch is not null").groupBy("host", "branch", feature).agg(F.sum("n").alias("n")).join(pages, "host")
         entropy = F.least(F.lit(1.0), F.log("n") / F.log("n_pages"))
         return counts.groupBy("host", "branch").agg(F.avg(1 - entropy).alias(feature), F.first("n_pages").alias("n_pages"))
 
@@ -148,18 +153,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     copies of a single page, loses nothing to its style tree. Null and empty
     pages give an empty text; pages without a url share one host. Repeated rows
     are kept, and other columns are ignored.
+
+    Pages are parsed twice, for the tree and for the text, which costs less
+    than storing them parsed.
     """
-    parsed = write_stage(parse_pages(pages), "parsed-pages")
-    tree = style_tree(parsed)
+    parsed = parse_pages(pages)
+    tree = write_stage(style_tree(parsed), "style-tree")
     telling = tree.groupBy("host").agg(F.max("importance").alias("best")).where(F.col("best") >= LEAST_IMPORTANCE)
     removed = (tree.where(F.col("importance") < LEAST_IMPORTANCE).join(telling, "host", "left_semi")
-               .groupBy("host").agg(F.collect_set("branch").alias("removed")))
+               .groupBy("host").agg(F.collect_set(F.xxhash64("branch")).alias("removed"))
+               .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1)))))
     good = F.filter("blocks", lambda b: ~b["noise"])
-    articles = F.filter("good", lambda b: b["inside"])
+    main = F.when(F.exists("good", lambda b: b["inside"]), F.filter("good", lambda b: b["inside"])).otherwise(F.col("good"))
+    texts = (parsed.select("page_id", "url", "host", good.alias("good")).select(
+        "page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int").alias("share"),
+        F.transform(main, lambda b: F.struct(F.xxhash64(b["branch"]).alias("branch"), b["text"].alias("text"))).alias("main")))
     kept = F.filter("main", lambda b: ~F.coalesce(F.array_contains(F.col("removed"), b["branch"]), F.lit(False)))
-    return (parsed.join(removed, "host", "left")
-            .select("page_id", "url", "removed", good.alias("good"))
-            .select("page_id", "url", "removed", F.when(F.exists("good", lambda b: b["inside"]), articles).otherwise(F.col("good")).alias("main"))
+    return (texts.join(removed, ["host", "share"], "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text")))
 
 
