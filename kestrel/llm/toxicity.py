@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over telling terms:
-words and word beginnings that toxic examples hold far more often than clean
-ones. Examples lie in an inverted index cut into blocks, which keeps the
-largest weight of each term in each block. A search visits blocks in the order
-of the similarity they could reach and stops when no further block can improve
-the result, so it finds the exact nearest examples. Their votes, weighted by
-similarity, give the score, and the examples themselves are the evidence.
+Texts are compared by the cosine of their TF-IDF vectors over all words.
+Telling terms, words and word beginnings that toxic examples hold far more
+often than clean ones, have extra weight. Examples lie in an inverted index cut
+into blocks, which keeps the largest weight of each term in each block. A search
+takes the blocks that could hold the most similar examples first, then only
+those that could still improve the result, so it finds the exact nearest
+examples. Their votes, weighted by similarity, give the score, and the examples
+themselves are the evidence.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from kestrel.llm.byte_bpe import text_slices
 from kestrel.llm.common import read_table, write_stage
@@ -32,7 +34,11 @@ MAX_EXAMPLES = 12_000
 MAX_TERMS, MIN_TOXIC, MIN_RATIO = 4_000, 4, 20.0
 #: Shortest and longest word beginnings that count as terms.
 PREFIXES = range(4, 9)
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS, BLOCK, FIRST_BLOCKS = 15, 64, 4
+#: Share of telling terms in the square length of a vector that has any.
+TELLING_SHARE = 0.8
+#: Power of the similarity that a vote counts with, so that a copy outweighs texts that share only common words.
+SHARPNESS = 3
 #: Weight of the overall rate of toxic examples in a vote.
 PRIOR_WEIGHT = 0.5
 #: Score from which a text is called toxic.
@@ -79,100 +85,129 @@ def count_terms(examples: DataFrame) -> DataFrame:
     return toxic.join(clean, "term", "left").fillna(0, ["clean"])
 
 
+def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from `starts` to `ends`, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Vocabulary:
+    """Inverse document frequencies of the examples' words and of the telling terms, which are numbered after the words."""
+
+    def __init__(self, words: dict[str, float], telling: dict[str, float], unknown: float) -> None:
+        self.words = {word: n for n, word in enumerate(words)}
+        self.telling = {term: n for n, term in enumerate(telling, len(words))}
+        self.idf = np.array([*words.values(), *telling.values(), unknown], np.float32)  # number -1 is any other word
+        self.beginnings = {term[:4] for term in telling}  # tells most words apart from telling ones
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weights of the unit TF-IDF vector of a text, given how often it holds each word.
+
+        Telling terms, if there are any, have a fixed share of its square length.
+        """
+        telling = Counter()
+        for word in [w for w in counts if (w + " ")[:4] in self.beginnings]:
+            for term in word_terms(word):
+                if term in self.telling:
+                    telling[self.telling[term]] += counts[word]
+        parts = []
+        for numbers, times, share in (([self.words.get(w, -1) for w in counts], counts.values(), 1 - TELLING_SHARE if telling else 1),
+                                      (list(telling), telling.values(), TELLING_SHARE)):
+            numbers = np.array(numbers, np.int64)
+            weights = (1 + np.log(np.fromiter(times, np.float32, len(numbers)))) * self.idf[numbers]
+            parts.append((numbers, weights * np.sqrt(share / max(float(weights @ weights), 1e-9), dtype=np.float32)))
+        numbers, weights = map(np.concatenate, zip(*parts))
+        return numbers[numbers >= 0], weights[numbers >= 0]
+
+
 class ExampleIndex:
-    """Inverted index of labelled examples over telling terms, with block maxima."""
+    """Inverted index of labelled examples over all their words, with block maxima."""
 
-    def __init__(self, idf: dict[str, float], vectors: list[dict[int, float]], toxic: np.ndarray, ids: list) -> None:
-        self.terms = {term: n for n, term in enumerate(idf)}
-        self.idf = np.array(list(idf.values()))
-        held = np.array([bool(v) for v in vectors], bool)
+    def __init__(self, vocabulary: Vocabulary, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: list) -> None:
+        self.vocabulary = vocabulary
+        held = np.array([len(numbers) > 0 for numbers, _ in vectors], bool)
         plain = toxic[~held]
         self.plain_score = float((plain.sum() + PRIOR_WEIGHT * 0.1) / (len(plain) + PRIOR_WEIGHT))
         self.prior = float(toxic.mean()) if len(toxic) else 0.0
-        # Like examples side by side make blocks that few searches need.
-        order = sorted(np.flatnonzero(held), key=lambda i: sorted(vectors[i], key=lambda t: -vectors[i][t]))
+        # Like examples side by side make blocks that few searches need: those of one telling term, then those of one common word.
+        first = len(vocabulary.words)
+        order = sorted(np.flatnonzero(held), key=lambda i: (
+            -max(vectors[i][0].max(), first - 1), *vectors[i][0][np.argsort(vocabulary.idf[vectors[i][0]], kind="stable")[:4]].tolist()))
         self.toxic, self.ids = toxic[order].astype(float), [ids[i] for i in order]
         self.blocks = -(-len(order) // BLOCK)
-        self.maxima = np.zeros((len(idf), self.blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for place, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                lists.setdefault((term, place // BLOCK), []).append((place % BLOCK, weight))
-                self.maxima[term, place // BLOCK] = max(self.maxima[term, place // BLOCK], weight)
-        for key, entries in lists.items():
-            self.postings[key] = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-        self.word_cache: dict[str, tuple[int, ...]] = {}
-        self.answers: dict[tuple, tuple[float, list]] = {}
-
-    def vector(self, text: str | None) -> dict[int, float]:
-        """Unit TF-IDF vector of a text over the telling terms."""
-        words = WORD.findall((text or "").lower())
-        if len(self.word_cache) > 300_000:
-            self.word_cache.clear()
-        for word in [w for w in set(words) if w not in self.word_cache]:
-            self.word_cache[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-        counts = Counter(term for terms in filter(None, map(self.word_cache.__getitem__, words)) for term in terms)
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
-
-    def nearest(self, vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.concatenate([np.zeros(0, np.int64), *(vectors[i][0] for i in order)])
+        places = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        weights = np.concatenate([np.zeros(0, np.float32), *(vectors[i][1] for i in order)])
+        by_term = np.argsort(terms, kind="stable")
+        terms, self.places, self.weights = terms[by_term], places[by_term], weights[by_term]
+        # A cell holds the postings of one term in one block.
+        cells = np.flatnonzero(np.diff(terms * (self.blocks + 1) + self.places // BLOCK, prepend=-1))
+        self.cells = np.r_[cells, len(terms)]
+        self.cell_blocks = self.places[cells] // BLOCK
+        self.maxima = np.maximum.reduceat(self.weights, cells) if len(cells) else self.weights
+        self.term_cells = np.searchsorted(terms[cells], np.arange(len(vocabulary.idf)))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the exact nearest examples."""
-        terms, weights = list(vector), np.array(list(vector.values()))
-        bounds = weights @ self.maxima[terms]
+        starts, ends = self.term_cells[terms], self.term_cells[terms + 1]
+        cells, weights = _spread(starts, ends), np.repeat(weights, ends - starts)
+        blocks = self.cell_blocks[cells]
+        bounds = np.bincount(blocks, weights * self.maxima[cells], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
         places, near = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(near) == NEIGHBOURS and near[-1] >= bounds[block] + 1e-6:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if entry := self.postings.get((term, int(block))):
-                    sums[entry[0]] += weight * entry[1]
-            hit = np.flatnonzero(sums)
-            places, near = np.r_[places, hit + block * BLOCK], np.r_[near, sums[hit]]
+        # The best blocks set a mark, and only blocks that could exceed it are searched after them.
+        for chosen in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            wanted = np.zeros(self.blocks, bool)
+            wanted[chosen] = bounds[chosen] > (near[-1] - 1e-6 if len(near) == NEIGHBOURS else 0)
+            taken = np.flatnonzero(wanted[blocks])
+            starts, ends = self.cells[cells[taken]], self.cells[cells[taken] + 1]
+            postings = _spread(starts, ends)
+            sums = np.bincount(self.places[postings], np.repeat(weights[taken], ends - starts) * self.weights[postings], len(self.ids))
+            hit = np.flatnonzero(sums > (near[-1] - 1e-6 if len(near) == NEIGHBOURS else 0))
+            if len(hit) > NEIGHBOURS:
+                hit = hit[sums[hit] >= np.partition(sums[hit], -NEIGHBOURS)[-NEIGHBOURS]]
+            places, near = np.r_[places, hit], np.r_[near, sums[hit]]
             best = np.lexsort((places, -near))[:NEIGHBOURS]
             places, near = places[best], near[best]
         return places, near
 
     def score(self, text: str | None) -> tuple[float, list]:
         """Share of toxic votes, and the ids of the examples that voted."""
-        vector = self.vector(text)
-        if not vector:
+        counts = Counter(WORD.findall((text or "").lower()))
+        if not counts:
             return self.plain_score, []
-        key = tuple(sorted((t, round(w, 3)) for t, w in vector.items()))
-        if key not in self.answers:
-            if len(self.answers) > 50_000:
-                self.answers.clear()
-            places, near = self.nearest(vector)
-            votes = near @ self.toxic[places] + PRIOR_WEIGHT * self.prior
-            self.answers[key] = float(min(1.0, votes / (near.sum() + PRIOR_WEIGHT))), [self.ids[p] for p in places[:3]]
-        return self.answers[key]
+        places, near = self.nearest(*self.vocabulary.vector(counts))
+        votes = near ** SHARPNESS
+        share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+        return float(min(1.0, share)), [self.ids[p] for p in places[:3]]
 
 
 def build_index(examples: DataFrame) -> ExampleIndex:
-    """Index of labelled examples (doc_id, text, toxic), a bounded sample that fits the driver as sparse vectors."""
+    """Index of labelled examples (doc_id, text, toxic), a bounded sample whose words fit the driver."""
     totals = {row["toxic"]: row["n"] for row in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("clean") + 0.5) / max(clean, 1))
     terms = (count_terms(examples).withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
              .orderBy(F.desc("toxic"), F.desc("ratio"), "term").limit(MAX_TERMS).collect())
-    idf = {row["term"]: math.log((toxic + clean + 1) / (row["toxic"] + row["clean"] + 1)) + 1 for row in terms}
-    empty = ExampleIndex(idf, [], np.zeros(0), [])
+
+    def idf(held: int) -> float:
+        return math.log((toxic + clean + 1) / (held + 1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [empty.vector(text) for text in batch.column("text").to_pylist()]
+            counts = [Counter(WORD.findall((text or "").lower())) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array(map(list, vectors), pa.list_(pa.int32())),
-                 pa.array([list(v.values()) for v in vectors], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(map(list, counts), pa.list_(pa.string())),
+                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
 
     rows = examples.select("doc_id", "text", "toxic").mapInArrow(
-        run, StructType([examples.schema["doc_id"], examples.schema["toxic"], StructField("terms", ArrayType(IntegerType())),
-                         StructField("weights", ArrayType(DoubleType()))]))
-    rows = rows.orderBy("doc_id").collect()
-    return ExampleIndex(idf, [dict(zip(row["terms"], row["weights"])) for row in rows],
-                        np.array([row["toxic"] for row in rows], int), [row["doc_id"] for row in rows])
+        run, StructType([examples.schema["doc_id"], examples.schema["toxic"], StructField("words", ArrayType(StringType())),
+                         StructField("counts", ArrayType(IntegerType()))])).toArrow().sort_by("doc_id")
+    held = pc.value_counts(pc.list_flatten(rows.column("words")))
+    vocabulary = Vocabulary({word: idf(n) for word, n in zip(held.field(0).to_pylist(), held.field(1).to_pylist())},
+                            {row["term"]: idf(row["toxic"] + row["clean"]) for row in terms}, idf(0))
+    vectors = [vocabulary.vector(dict(zip(words.as_py(), counts.as_py()))) for words, counts in zip(rows.column("words"), rows.column("counts"))]
+    return ExampleIndex(vocabulary, vectors, rows.column("toxic").to_numpy().astype(int), rows.column("doc_id").to_pylist())
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -188,8 +223,8 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
     `docs` has a text column and keeps all its columns except an earlier score
     or evidence; `examples` has doc_id, text and toxic (0 or 1). Null and empty
-    texts, and texts without telling terms, get the rate of toxic examples among
-    such texts. Without examples every score is near zero.
+    texts, and others without a word, get the rate of toxic examples among such
+    texts. Without examples every score is near zero.
     """
     docs = docs.drop("score", "evidence")
     index = docs.sparkSession.sparkContext.broadcast(build_index(examples))

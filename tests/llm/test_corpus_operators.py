@@ -129,6 +129,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 0.97 * len(scored)
 
 
+def test_copy_of_toxic_text_without_telling_terms(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(200)]
+    examples = spark.createDataFrame([(i, text, int(i == 7)) for i, text in enumerate(texts)], "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(examples.where("doc_id in (7, 8)").select("doc_id", "text"), examples).collect()
+    got = {row["doc_id"]: row for row in scored}
+    assert got[7]["score"] >= toxicity.THRESHOLD > got[8]["score"] and got[7]["evidence"][0] == 7
+
+
 def odd_strings() -> list[str]:
     rng = random.Random(4)
     signs = " \n\t'sdtrelvm aé1½!?\x1f\x85字\U0001F600"
