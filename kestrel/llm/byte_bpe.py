@@ -32,7 +32,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SLICE_CHARS, REMEMBERED, MATRIX_ROWS = 2_000_000, 400_000, 1 << 15
 #: Pieces longer than this merge all their pairs of the lowest rank in one round.
 LONG_PIECE = 512
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+#: Every white-space character, so that the string serves as a list and inside a regex class.
+WHITE_SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 NO_PAIR = np.iinfo(np.int32).max
 
 

@@ -141,8 +141,8 @@ def test_copy_of_toxic_text_without_telling_terms(spark):
 
 def odd_strings() -> list[str]:
     rng = random.Random(4)
-    signs = " \n\t'sdtrelvm aé1½!?\x1f\x85字\U0001F600"
-    return ["", "  a ", "don't 's ''s", "ab" * 700, " " * 300, "<|endoftext|>x", *("".join(rng.choices(signs, k=50)) for _ in range(300))]
+    signs = " \n\t'sdtrelvm aé1½!?-\u2003\x1f\x85字\U0001F600"
+    return ["", "  a ", "don't 's ''s", "ab" * 700, " " * 300, "<|endoftext|>x", "x -5", "wait--what", *("".join(rng.choices(signs, k=50)) for _ in range(300))]
 
 
 def test_byte_bpe_equals_library(docs, nothing):
