@@ -26,6 +26,8 @@ Q, WINDOW, EDIT_RATE = 12, 100, 0.05
 #: Characters of benchmark text that are indexed and sent to tasks at once.
 BLOCK_CHARS = 1_000_000
 FILTER_BITS = 22
+#: Windows of an item that are aligned side by side.
+WINDOWS_AT_ONCE = 4096
 
 
 def normalise(text: str | None) -> str:
@@ -59,28 +61,20 @@ def edit_budget(length):
     return np.minimum((np.asarray(length) * EDIT_RATE).astype(np.int64), np.maximum(length - Q, 0) // Q)
 
 
-def alignment_edits(pattern: np.ndarray, region: np.ndarray, budget: int) -> int:
-    """Fewest edits that turn `pattern` into part of `region`, within the band; budget + 1 if more.
+def window_edits(items: np.ndarray, firsts: np.ndarray, length: int, codes: np.ndarray, low: int, width: int) -> np.ndarray:
+    """Fewest edits that turn each window of `length` characters of `items` into a part of `codes`.
 
-    `region` holds `budget` characters more than the pattern on either side.
+    Windows start at `firsts`. An alignment keeps to `width` diagonals (place in
+    the text minus place in the item) from `low` on. All windows are aligned side by side.
     """
-    band = 2 * budget + 1
-    if (pattern == region[budget:budget + len(pattern)]).all():
-        return 0
-    row, text = [0] * band, region.tolist()
-    for i, wanted in enumerate(pattern.tolist()):
-        new = []
-        for d in range(band):
-            best = row[d] + (wanted != text[i + d])
-            if d + 1 < band:
-                best = min(best, row[d + 1] + 1)
-            if d:
-                best = min(best, new[-1] + 1)
-            new.append(best)
-        if min(new) > budget:
-            return budget + 1
-        row = new
-    return min(row)
+    steps = np.arange(width)[:, None]
+    row = np.zeros((width, len(firsts)), np.int32)
+    for i in range(length):
+        text = codes[np.clip(firsts + i + low + steps, 0, len(codes) - 1)]
+        new = row + (text != items[firsts + i])
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(new - steps, axis=0) + steps
+    return row.min(axis=0)
 
 
 @dataclass
@@ -117,18 +111,21 @@ class PassageIndex:
         rank = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.repeat(at, count), self.places[rank]
 
-    def _holds(self, codes: np.ndarray, item: int, text_at: np.ndarray, item_at: np.ndarray) -> bool:
-        """Whether shared q-grams of one band belong to a passage within the edit budget of an item's window."""
-        length, start, size = min(WINDOW, self.lengths[item]), self.starts[item], self.lengths[item]
-        budget = edit_budget(length)
-        for first in sorted({*range(start, start + size - length + 1, WINDOW // 2), start + size - length}):
-            inside = (item_at >= first) & (item_at <= first + length - Q)
-            if inside.sum() >= length - Q + 1 - budget * Q:
-                begin = first + int(np.median(text_at[inside] - item_at[inside])) - budget
-                region = codes[begin:begin + length + 2 * budget]
-                if alignment_edits(self.codes[first:first + length], region, budget) <= budget:
-                    return True
-        return False
+    def _holds(self, codes: np.ndarray, item: int, text_at: np.ndarray, item_at: np.ndarray, low: int, width: int) -> bool:
+        """Whether shared q-grams of one band, `width` diagonals from `low` on, belong to a passage within the edit budget of an item's window."""
+        length = min(WINDOW, self.lengths[item])
+        budget, grams = edit_budget(length), length - Q + 1
+        order = np.lexsort((item_at, text_at - item_at))
+        line, place = (text_at - item_at)[order], item_at[order]
+        ends = slice(grams - 1, None), slice(None, max(0, len(place) - grams + 1))
+        if ((line[ends[0]] == line[ends[1]]) & (place[ends[0]] - place[ends[1]] == grams - 1)).any():
+            return True  # word for word
+        place = np.sort(item_at)
+        firsts = np.arange(max(self.starts[item], place[0] - length + Q), min(self.starts[item] + self.lengths[item] - length, place[-1]) + 1)
+        inside = np.searchsorted(place, firsts + grams) - np.searchsorted(place, firsts)
+        firsts = firsts[inside >= grams - budget * Q]
+        return any((window_edits(self.codes, firsts[n:n + WINDOWS_AT_ONCE], length, codes, low, width) <= budget).any()
+                   for n in range(0, len(firsts), WINDOWS_AT_ONCE))
 
     def find(self, texts: list[str | None]) -> list[tuple[int, int]]:
         """(text number, item number) for each text that holds a passage of an item."""
@@ -149,7 +146,9 @@ class PassageIndex:
             enough = ends - cuts >= least[key[1, cuts]]
             for a, b in zip(cuts[enough].tolist(), ends[enough].tolist()):
                 pair = int(key[0, a]), int(key[1, a])
-                if pair not in found and self._holds(codes, pair[1], text_at[order[a:b]], item_at[order[a:b]]):
+                step = int(width[order[a]])
+                low = (2 * int(key[2, a]) - half) * step - len(self.codes)
+                if pair not in found and self._holds(codes, pair[1], text_at[order[a:b]], item_at[order[a:b]], low, 2 * step):
                     found.add(pair)
         return sorted(found)
 

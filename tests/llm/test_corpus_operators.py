@@ -112,6 +112,17 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.mark_contaminated(table, benchmark.where("false")).where("contaminated").count() == 0
 
 
+def test_benchmark_passage_at_every_offset():
+    rng = random.Random(6)
+    item = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(50))
+    passages = [item[at:at + 100] for at in range(len(item) - 99)]
+    edited = [p[:30] + "#" + p[31:60] + p[61:] for p in passages]
+    index = decontamination.PassageIndex.build(["Another item that no text holds a passage of", item])
+    for held in (passages, edited):
+        assert index.find([f"Before. {p} After." for p in held]) == [(n, 1) for n in range(len(held))]
+    assert index.find([f"Before. {p[:80]} After." for p in passages]) == []
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
