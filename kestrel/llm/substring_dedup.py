@@ -106,6 +106,24 @@ def suffix_array(symbols: list[int]) -> list[int]:
     return out
 
 
+def _least_places(hashes: np.ndarray) -> np.ndarray:
+    """Place of the least hashed anchor in each string of SPAN bytes.
+
+    Hash and place share one number, so that one minimum finds both. Long texts
+    are taken in pieces whose places fit PLACE_BITS.
+    """
+    wanted, found = SPAN - ANCHOR + 1, []
+    piece = (1 << PLACE_BITS) - wanted + 1
+    for first in range(0, len(hashes) - wanted + 1, piece):
+        part, width = hashes[first:first + piece + wanted - 1], 1
+        least = part >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(part), dtype=np.uint64)
+        while 2 * width <= wanted:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width  # least of so many anchors from each place on
+        least = np.minimum(least[:len(least) - (wanted - width)], least[wanted - width:])
+        found.append((least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64) + first)
+    return np.concatenate(found)
+
+
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Segments of joined texts that stop at `ends`: start, number of strings, place, anchor hash and content hash."""
     if len(data) < SPAN:
@@ -116,12 +134,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
         width, factor = 2 * width, factor * factor & (1 << 64) - 1
     hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(BASE)
-    least = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    width, wanted = 1, SPAN - ANCHOR + 1
-    while 2 * width <= wanted:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width  # least of so many anchors from each place on
-    least = np.minimum(least[:len(least) - (wanted - width)], least[wanted - width:])
-    anchor = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    anchor = _least_places(hashes)
     whole = np.ones(len(anchor) + 1, bool)
     for back in range(1, SPAN):  # strings that run over the end of a text
         at = ends - back

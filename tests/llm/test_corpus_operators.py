@@ -91,6 +91,13 @@ def test_repeated_passages_equal_brute_force(spark, docs, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_segments_beyond_16_mib():
+    data = np.random.default_rng(7).integers(0, 256, (1 << 24) + 5000, np.uint8)
+    for part in (data[-3000:], data[(1 << 24) - 1500:(1 << 24) + 1500]):
+        whole, alone = (set(zip(*(x.tolist() for x in substring_dedup.segments(text, np.array([len(text)]))[3:]))) for text in (data, part))
+        assert len(alone - whole) <= 2  # the first and the last segment are cut
+
+
 def test_personal_data(spark, nothing):
     rows = [(1, "mail é a.b@c.example, x@y"), (2, "card 4111 1111 1111 1111 and 4111 1111 1111 1112"), (3, "1.2.3.256 10.0.0.1"),
             (4, "call +1 (555) 123-4567."), (5, "GB82 WEST 1234 5698 7654 32"), (6, "ssn 123-45-6789"), (7, "123-45-6789"), (8, None)]
