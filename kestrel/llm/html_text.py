@@ -4,12 +4,14 @@ Pages of one site share templates. Their element trees are merged into one
 style tree per host: for each branch it holds how the element looks
 (attributes and children) and which texts stand in it. A branch whose looks
 and texts repeat from page to page has high entropy over the pages, so low
-importance, and is removed from each page. Elements that HTML itself or their
+importance, and is removed from each page, unless it stands in an article or main
+element. Elements that HTML itself or their
 class marks as navigation, adverts, forms, notices or comments go as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -125,9 +127,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def style_tree(parsed: DataFrame) -> DataFrame:
     """Importance of each branch of each host's merged pages: host, branch, n_pages, importance.
 
-    Importance is 1 less the mean entropy of the branch's contents and looks
-    over the host's pages, so 0 for what every page repeats and 1 for what
-    stands on one page only. Copies of a text count as one content.
+    Importance is 1 less the mean entropy of the branch's contents and looks over
+    LEAST_PAGES equal parts of the host's pages: 0 for what every page repeats, and
+    1 for what stands in one part or less. So an equal share of the pages gives an
+    equal importance on hosts of any size. Copies of a text count as one content.
     """
     # Counts of equal nodes are small, so they are kept rather than the pages; first nodes count the pages.
     nodes = write_stage(
@@ -138,7 +141,8 @@ def style_tree(parsed: DataFrame) -> DataFrame:
 
     def spread(feature: str) -> DataFrame:
         counts = nodes.where("branch is not null").groupBy("host", "branch", feature).agg(F.sum("n").alias("n")).join(pages, "host")
-        entropy = F.least(F.lit(1.0), F.log("n") / F.log("n_pages"))
+        parts = F.least(F.lit(1.0), F.col("n") / F.col("n_pages")) * LEAST_PAGES
+        entropy = F.log(F.greatest(F.lit(1.0), parts)) / math.log(LEAST_PAGES)
         return counts.groupBy("host", "branch").agg(F.avg(1 - entropy).alias(feature), F.first("n_pages").alias("n_pages"))
 
     return (spread("content").join(spread("looks").drop("n_pages"), ["host", "branch"])
@@ -149,7 +153,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of each page: page_id, url, text, one row per input row.
 
     Blocks are joined by one space. If a page has an article or main element,
-    only text in it counts. A host whose every branch repeats, such as one with
+    only text in it counts, and all of it stays however often it recurs. A host whose every branch repeats, such as one with
     copies of a single page, loses nothing to its style tree. Null and empty
     pages give an empty text; pages without a url share one host. Repeated rows
     are kept, and other columns are ignored.
@@ -167,7 +171,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     main = F.when(F.exists("good", lambda b: b["inside"]), F.filter("good", lambda b: b["inside"])).otherwise(F.col("good"))
     texts = (parsed.select("page_id", "url", "host", good.alias("good")).select(
         "page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int").alias("share"),
-        F.transform(main, lambda b: F.struct(F.xxhash64(b["branch"]).alias("branch"), b["text"].alias("text"))).alias("main")))
+        F.transform(main, lambda b: F.struct(F.when(~b["inside"], F.xxhash64(b["branch"])).alias("branch"), b["text"].alias("text"))).alias("main")))
     kept = F.filter("main", lambda b: ~F.coalesce(F.array_contains(F.col("removed"), b["branch"]), F.lit(False)))
     return (texts.join(removed, ["host", "share"], "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text")))

@@ -210,8 +210,15 @@ def test_main_text(spark):
     rows = [(1, "http://a.example/1", page), (2, None, None), (3, "http://a.example/2", ""), (4, "x", "plain &lt;text")]
     # A template line that repeats on every page of a host, in markup that says nothing about it.
     rows += [(10 + i, f"http://b.example/{i}", f"<div><span>Same on all</span></div><section>Text number {i}</section>") for i in range(12)]
+    # Subheadings that recur in every article stay, and so does a line that few authors share where there is no article.
+    rows += [(30 + i, f"http://c.example/{i}", f"<article><h2>Method</h2><p>Step {i}</p></article>") for i in range(12)]
+    rows += [(1000 + i, f"http://d.example/{i}", f"<h4>By author {i % 5}</h4><section>Story {i}</section>") for i in range(1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {row["page_id"]: row["text"] for row in html_text.extract_main_text(pages).collect()}
     assert [got[i] for i in (1, 2, 3, 4)] == ["Head & all Onetwo three Four", "", "", "plain <text"]
     assert [got[10 + i] for i in range(12)] == [f"Text number {i}" for i in range(12)]
+    assert [got[30 + i] for i in range(12)] == [f"Method Step {i}" for i in range(12)]
+    assert [got[1000 + i] for i in range(1000)] == [f"By author {i % 5} Story {i}" for i in range(1000)]
     assert html_text.extract_main_text(pages.where("false")).count() == 0
+
+
