@@ -10,6 +10,7 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import distress as dist
 from kestrel.plans.context import shared_run
@@ -69,16 +70,24 @@ def fit_distress_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.score_newest(model, run.rated)
 
 
+def _feed_version(spark: SparkSession, source: str) -> str:
+    """Length and modification time of a feed that is a single file; empty for a folder, which gains files."""
+    files = spark.read.format("binaryFile").load(source).select("path", "length", F.unix_millis("modificationTime").alias("changed")).head(2)
+    single = len(files) == 1 and files[0]["path"].endswith("/" + source.rpartition("/")[2])
+    return f"-{files[0]['length']}-{files[0]['changed']}" if single else ""
+
+
 def evidence_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly evidence counts maintained by streaming the evidence feed.
 
     Sinks and checkpoints of a feed have a fixed place under the shared
     checkpoint folder. A later call goes on where the last one stopped and
-    reads only files that have come since.
+    reads only files that have come since. A feed that is a single file is
+    counted afresh when the file has been replaced.
     """
     source = table_path(data_dir, "firm_events")
     feed = hashlib.sha256(source.encode()).hexdigest()[:16]
-    root = f"{durable_root(spark)}/evidence-stream-{feed}"
+    root = f"{durable_root(spark)}/evidence-stream-{feed}{_feed_version(spark, source)}"
     # A glob names the one file, since a file stream reads folders or patterns.
     paths = es.StreamPaths(source=source.replace(".parquet", ".parque[t]"), counted=f"{root}/counted",
                            late=f"{root}/late", checkpoint=f"{root}/checkpoints")

@@ -88,6 +88,15 @@ def test_job_resumes_when_new_files_arrive(spark, odd):
     assert counted.count() == counted.select("event_id").distinct().count()
 
 
+def test_job_counts_a_replaced_file_afresh(spark, odd):
+    whole = os.path.join(odd, "firm_events.parquet")
+    data_dir = tempfile.mkdtemp(prefix="tables-")
+    for file in (_split_feed(spark, odd, 2)[0], whole):
+        shutil.copy(file, os.path.join(data_dir, "firm_events.parquet"))
+        counts = scoring_jobs.evidence_counts_stream(spark, data_dir)
+    assert_same(counts, MONTHLY_EVIDENCE_COUNTS_SQL, odd)
+
+
 def test_batch_fixed_point_matches_reference(spark, sf001):
     events = spark.read.parquet(os.path.join(sf001, "firm_events.parquet"))
     assert_same(es.batch_counts(events), MONTHLY_EVIDENCE_COUNTS_SQL, sf001)
