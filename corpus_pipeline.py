@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import byte_bpe, decontamination, exact_dedup, simhash, toxicity
 from kestrel.llm.common import read_table, write_stage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among `ids`."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _row_key(text_sha256: Column) -> Column:
+    """Integer that tells rows apart by doc_id and text, since different texts may share a doc_id."""
+    return F.xxhash64("doc_id", text_sha256)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row_key", _row_key(F.sha2(F.coalesce("text", F.lit("")), 256)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,18 +32,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_dedup.find_exact_duplicates(docs).where("not kept"))
+    """Keep one document of each text, and one row of it."""
+    copies = (exact_dedup.find_exact_duplicates(docs).where("group_size > 1")
+              .groupBy(_row_key(F.col("text_sha256")).alias("row_key")).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    copies = write_stage(copies.where("not kept or n > 1"), "copies")
+    keyed = _keyed(docs)
+    repeated = keyed.join(copies.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(copies, "row_key", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.find_near_duplicates(docs).where("doc_id <> component_id"))
+    keyed = _keyed(docs)
+    found = simhash.find_near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = write_stage(keyed.select("row_key", "doc_id").join(found.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key"), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))["row_key"]
+    groups = members.groupBy("component_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = members.join(groups, "component_id").where("row_key <> first")
+    return keyed.join(gone, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without benchmark passages."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    found = decontamination.find_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

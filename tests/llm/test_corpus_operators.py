@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kestrel.llm import (
     byte_bpe, chat, decontamination, exact_dedup, html_text, personal_data, simhash, substring_dedup, token_counts, toxicity,
 )
@@ -222,3 +223,15 @@ def test_main_text(spark):
     assert html_text.extract_main_text(pages.where("false")).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark, tmp_path):
+    rng = random.Random(8)
+    a, b, c, item = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Repeated rows, a copy and a near copy under other ids, and different texts that share an id.
+    rows = [(1, a), (1, a), (2, b), (2, b), (3, b), (4, c), (4, a.upper()), (5, item), (5, c + " " + b), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, wanted in ((corpus_pipeline.drop_exact_copies, [(1, a), (3, b), (4, c), (4, a.upper()), (5, item), (5, c + " " + b)]),
+                          (corpus_pipeline.drop_near_copies, [(1, a), (3, b), (4, c), (5, item), (5, c + " " + b)]),
+                          (corpus_pipeline.drop_contaminated, [(1, a), (3, b), (4, c), (5, c + " " + b)])):
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(map(tuple, docs.collect())) == sorted(wanted)
