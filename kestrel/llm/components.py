@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import write_stage
 
 
+def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets that links (left, right) connect; labels point at each set's first member."""
+    while True:
+        a, b = labels[left], labels[right]
+        if (a == b).all():
+            return
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels != (deeper := labels[labels])).any():
+            labels[:] = deeper
+
+
 def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("least"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.llm.common import read_table, write_stage
-from kestrel.llm.components import connected_components
+from kestrel.llm.components import connected_components, join_labels
 
 #: Words in a shingle and bits in which linked fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -55,17 +55,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return source.mapInArrow(run, StructType([source.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
-def _join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets that links (left, right) connect; labels point at each set's first member."""
-    while True:
-        a, b = labels[left], labels[right]
-        if (a == b).all():
-            return
-        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-        while (labels != (deeper := labels[labels])).any():
-            labels[:] = deeper
-
-
 def link_group(values: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """For uint64 fingerprints sorted by population count: the first member each one is connected to."""
     labels, ones = np.arange(len(values)), np.bitwise_count(values)
@@ -77,7 +66,7 @@ def link_group(values: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
             close = np.bitwise_count(row[:, None] ^ values[None, j:j + TILE]) <= max_bits
             left, right = np.nonzero(close & (labels[i:i + len(row), None] != labels[None, j:j + TILE]))
             if len(left):
-                _join_labels(labels, left + i, right + j)
+                join_labels(labels, left + i, right + j)
     return labels
 
 
