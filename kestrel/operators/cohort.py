@@ -19,10 +19,12 @@ def _priority(tag, sectors: Sequence[str]):
 
 
 def cohort_candidates(lists: DataFrame, sectors: Sequence[str] = SECTORS_BY_PRIORITY,
-                      candidate_lists: Sequence[str] = ("watch_tag", "allow")) -> DataFrame:
+                      candidate_lists: Sequence[str] = ("watch_tag", "allow"),
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Tagged and allow-listed companies limited to monitored sectors.
 
-    Returns ``company_id, company_name, sector, priority`` (higher wins).
+    Returns ``company_id, company_name, sector, priority`` (higher wins) and
+    the list columns in ``keep``.
     """
     tag = F.trim("tag")
     return (lists
@@ -30,7 +32,7 @@ def cohort_candidates(lists: DataFrame, sectors: Sequence[str] = SECTORS_BY_PRIO
             .select(clean_id("company_id").alias("company_id"),
                     F.trim("company_name").alias("company_name"),
                     tag.alias("sector"),
-                    _priority(tag, sectors).alias("priority"))
+                    _priority(tag, sectors).alias("priority"), *keep)
             .where(F.col("company_id").isNotNull()))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import (
@@ -36,6 +36,24 @@ _KIND_COUNTERS = {
     "tender": "tenders", "award": "awards",
 }
 
+# Counters of kinds whose rows count without a date.
+UNDATED_COUNTERS = [_KIND_COUNTERS[kind] for kind in UNDATED_KINDS]
+
+
+def has_cause() -> Column:
+    """Whether a court row names a cause; without one it doesn't count."""
+    cause = F.col("action_cause")
+    return cause.isNotNull() & ~F.trim(cause).isin("", "NULL")
+
+
+def counter_conditions() -> dict[str, Column]:
+    """For each counter, which of the rows that count belong to it."""
+    kind, cause = F.col("kind"), F.col("action_cause")
+    conditions = {name: kind == k for k, name in _KIND_COUNTERS.items()}
+    conditions["fraud_judgments"] = (kind == "judgment") & contains_any(cause, FRAUD_CAUSES)
+    conditions["lending_cases"] = kind.isin("hearing", "judgment") & contains_any(cause, [LENDING_CAUSE])
+    return conditions
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event id, company id trimmed (empty as NULL)."""
@@ -70,12 +88,10 @@ def counted_events(events: DataFrame, as_of: _dt.date) -> DataFrame:
         F.col("company_id").isNotNull())
     d = F.col("event_date")
     kind = F.col("kind")
-    cause = F.col("action_cause")
     dated_ok = d <= F.lit(as_of)
-    has_cause = cause.isNotNull() & ~F.trim(cause).isin("", "NULL")
     recent = (d > F.lit(as_of - _dt.timedelta(days=365))) & dated_ok
     counts = (F.when(kind.isin(UNDATED_KINDS), F.lit(True))
-              .when(kind.isin("hearing", "judgment"), dated_ok & has_cause)
+              .when(kind.isin("hearing", "judgment"), dated_ok & has_cause())
               .when(kind.isin("tender", "award"), recent)
               .when(kind == "job_ad", F.lit(False))
               .otherwise(F.coalesce(dated_ok, F.lit(False))))
@@ -85,15 +101,9 @@ def counted_events(events: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def evidence_counters(events: DataFrame, as_of: _dt.date) -> DataFrame:
     """Per-company counts of each evidence kind up to ``as_of``."""
-    ev = counted_events(events, as_of)
-    kind = F.col("kind")
-    cause = F.col("action_cause")
-    aggs = [F.count_if(kind == k).alias(name) for k, name in _KIND_COUNTERS.items()]
-    aggs.append(F.count_if((kind == "judgment") & contains_any(cause, FRAUD_CAUSES))
-                .alias("fraud_judgments"))
-    aggs.append(F.count_if(kind.isin("hearing", "judgment") & contains_any(cause, [LENDING_CAUSE]))
-                .alias("lending_cases"))
-    return ev.groupBy("company_id").agg(*aggs).select("company_id", *COUNTER_COLUMNS)
+    aggs = [F.count_if(condition).alias(name) for name, condition in counter_conditions().items()]
+    return (counted_events(events, as_of).groupBy("company_id").agg(*aggs)
+            .select("company_id", *COUNTER_COLUMNS))
 
 
 def with_branch_list(counters: DataFrame, branches: DataFrame) -> DataFrame:

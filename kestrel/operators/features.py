@@ -225,13 +225,17 @@ def web_presence(nodes: DataFrame, websites: DataFrame) -> DataFrame:
                       (F.col("c_i") * F.col("p_i")).cast("int").alias("l"))
 
 
-def registry_churn(nodes: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Registry changes by class (first match wins) and a weighted churn ``z``."""
-    item = F.col("change_item")
+def change_class(item: Column) -> Column:
+    """Number of the first change class that a change item matches; 6 for none and for NULL."""
     cls = F.lit(6)
     for k in range(len(CHANGE_CLASSES), 0, -1):
         cls = F.when(F.coalesce(item.contains(CHANGE_CLASSES[k - 1]), F.lit(False)), F.lit(k)).otherwise(cls)
-    h = histogram.withColumnRenamed("company_id", "ego").withColumn("cls", cls)
+    return cls
+
+
+def registry_churn(nodes: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Registry changes by class (first match wins) and a weighted churn ``z``."""
+    h = histogram.withColumnRenamed("company_id", "ego").withColumn("cls", change_class(F.col("change_item")))
     agg = h.groupBy("ego").agg(*[F.sum(F.when(F.col("cls") == k, F.col("n")).otherwise(0))
                                  .alias(f"c_{k}") for k in range(1, 7)])
     out = _zero_fill(ego_list(nodes), agg, {f"c_{k}": 0 for k in range(1, 7)})

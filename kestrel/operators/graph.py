@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import clean_id
-from kestrel.session import cut_lineage
+from kestrel.session import write_stage
 
 DEFAULT_HUB_CAP = 20000
 MAX_HOP = 3
@@ -103,8 +103,8 @@ def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
                  .agg(F.min("degree").alias("degree"), F.bool_or("person").alias("person"),
                       F.min("name").alias("name")))
     if materialize:
-        pairs = cut_lineage(pairs)
-        node_info = cut_lineage(node_info)
+        pairs = write_stage(pairs)
+        node_info = write_stage(node_info)
 
     s = node_info.select("ego", F.col("node").alias("src"), F.col("degree").alias("src_hop"),
                          F.col("person").alias("src_is_person"))
@@ -134,9 +134,9 @@ def build_ego_graph(rows: DataFrame, egos: DataFrame | None = None,
         "name",
         F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"))
     if materialize:
-        edges = cut_lineage(edges)
-        nodes = cut_lineage(nodes)
-        hubs = cut_lineage(hubs)
+        edges = write_stage(edges)
+        nodes = write_stage(nodes)
+        hubs = write_stage(hubs)
     return EgoGraph(edges=edges, nodes=nodes, hubs=hubs)
 
 
@@ -202,8 +202,8 @@ def expand_egos(links: DataFrame, seeds: DataFrame, max_hop: int = MAX_HOP) -> D
     pairs = (links.select(F.trim("source_id").alias("a"), F.trim("destination_id").alias("b"))
              .where(F.col("a") != F.col("b")))
     adj = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    adj = cut_lineage(adj)
-    level = cut_lineage(seeds.select(F.col("company_id").alias("ego"),
+    adj = write_stage(adj)
+    level = write_stage(seeds.select(F.col("company_id").alias("ego"),
                                      F.col("company_id").alias("node")).distinct())
     levels = [level]
     for hop in range(1, max_hop + 1):
@@ -212,7 +212,7 @@ def expand_egos(links: DataFrame, seeds: DataFrame, max_hop: int = MAX_HOP) -> D
         for earlier in levels[-2:]:
             step = step.join(earlier, ["ego", "node"], "left_anti")
         # The last level feeds only the output, so it is not written separately.
-        levels.append(cut_lineage(step) if hop < max_hop else step)
+        levels.append(write_stage(step) if hop < max_hop else step)
     out = levels[0].withColumn("hop", F.lit(0))
     for hop, lv in enumerate(levels[1:], start=1):
         out = out.unionByName(lv.withColumn("hop", F.lit(hop)))

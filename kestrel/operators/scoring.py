@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import round_half_up
 from kestrel.operators.record import GROWTH_INPUTS, STATIC_INPUTS
-from kestrel.session import cut_lineage
+from kestrel.session import write_stage
 
 # Sector of each model (the general model covers three sectors).
 MODEL_SECTORS = {
@@ -345,7 +345,7 @@ def score_models(table: DataFrame, labels: DataFrame,
     """
     inputs = sorted({c for m in MODEL_SECTORS for c in model_inputs(m)})
     # Standardised inputs are read by every fit and by scoring: materialise once.
-    z = cut_lineage(standardize_by_model(table, inputs).join(labels, "company_id", "left"))
+    z = write_stage(standardize_by_model(table, inputs).join(labels, "company_id", "left"))
     coefficients = dict(coefficients or {})
     missing = [m for m in MODEL_SECTORS if m not in coefficients]
     if missing:

@@ -2,8 +2,8 @@
 
 Stages are built lazily and memoised, so a job that needs only the cohort
 never plans the graph, and jobs that share a stage within one run plan it
-once. The stages with several consumers (ego edges and nodes) are cut from
-their lineage into the shared checkpoint folder.
+once. The stages with several consumers (ego edges and nodes) are written to
+the shared checkpoint folder and read back.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from kestrel.operators import evidence as ev
 from kestrel.operators import features as feat
 from kestrel.operators import distress as dist
 from kestrel.operators import graph as g
+from kestrel.operators import history as hist
+from kestrel.operators import network as net
 from kestrel.operators import profiles as prof
 from kestrel.operators import record as rec
 from kestrel.operators import scoring as sc
@@ -27,7 +29,8 @@ from kestrel.operators import snapshot as snap
 from kestrel.operators import tags as tg
 from kestrel.operators import ratings as rt
 from kestrel.operators import registry as reg
-from kestrel.session import cut_lineage
+from kestrel.session import stage_path, write_stage
+from kestrel.sources import io
 from kestrel.sources.tables import Tables
 
 
@@ -70,9 +73,15 @@ class Run:
         return self._as_of or self.t.run_date()
 
     # Cohort and registry -------------------------------------------------
+    @cached_property
+    def lists(self) -> DataFrame:
+        """The company lists; for a past month only the rows listed by its end."""
+        lists = self.t.firm_lists
+        return lists.where(F.col("listed_on") <= F.lit(self.as_of)) if self.point_in_time else lists
+
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort_ops.monthly_cohort(self.t.firm_lists)
+        return cohort_ops.monthly_cohort(self.lists)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -80,11 +89,11 @@ class Run:
 
     @cached_property
     def blacklisted(self) -> DataFrame:
-        return reg.blacklisted_ids(self.registry, self.t.firm_lists)
+        return reg.blacklisted_ids(self.registry, self.lists)
 
     @cached_property
     def address_match(self) -> DataFrame:
-        return reg.blacklist_address_match(self.registry, self.t.firm_lists)
+        return reg.blacklist_address_match(self.registry, self.lists)
 
     @cached_property
     def place_terms(self) -> list[str]:
@@ -147,7 +156,7 @@ class Run:
         companies = (nodes.where(~F.col("is_person"))
                      .select(F.col("node").alias("company_id")).distinct())
         return g.company_attributes(companies, self.registry, self.counters, self.cohort,
-                                    self.t.firm_lists, self.t.firm_websites, self.blacklisted)
+                                    self.lists, self.t.firm_websites, self.blacklisted)
 
     @cached_property
     def cohort_attributes(self) -> DataFrame:
@@ -161,14 +170,14 @@ class Run:
                  .join(scope, "company_id", "left")
                  .join(self.address_match, "company_id", "left"))
         return (base.join(extra, "company_id", "left")
-                .join(feat.backer_classes(self.t.firm_lists), "company_id", "left")
+                .join(feat.backer_classes(self.lists), "company_id", "left")
                 .withColumn("address_match", F.coalesce("address_match", F.lit(False))))
 
     @cached_property
     def full_cohort_nodes(self) -> DataFrame:
         """Attributed nodes of every monitored company's graph, hubs included."""
         nodes = self.full_cohort_graph.nodes
-        return cut_lineage(g.attributed_nodes(nodes, self.rich_attributes(nodes)))
+        return write_stage(g.attributed_nodes(nodes, self.rich_attributes(nodes)))
 
     @cached_property
     def cohort_nodes(self) -> DataFrame:
@@ -179,7 +188,27 @@ class Run:
     @cached_property
     def rated(self) -> DataFrame:
         """Published ratings, one row per company and version; every report reads it."""
-        return cut_lineage(rt.latest_ratings(self.t.risk_ratings))
+        return write_stage(rt.latest_ratings(self.t.risk_ratings))
+
+    def by_version(self, df: DataFrame, name: str) -> DataFrame:
+        """A table over the published versions, written with a partition for each."""
+        return io.replace_versions(df, stage_path(self.spark, self.data_dir, name), list(hist.version_days(self.rated)))
+
+    def for_run_version(self, df: DataFrame, name: str) -> DataFrame:
+        """A table of this run, written as the partition of its version, which a rerun replaces."""
+        path, version = stage_path(self.spark, self.data_dir, name), self.as_of.strftime("%Y%m%d")
+        io.write_version(df, path, version)
+        return io.read_version(self.spark, path, version, schema=df.schema).drop("version")
+
+    @cached_property
+    def training_set(self) -> DataFrame:
+        """Observed distress outcomes with the evidence known on their rating dates."""
+        return self.by_version(hist.distress_training_set(
+            self.rated, self.t.firm_events, self.t.registry_changes, self.registry), "distress_training_set")
+
+    @cached_property
+    def past_cohorts(self) -> DataFrame:
+        return self.by_version(hist.past_cohorts(self.rated, self.t.firm_lists, self.t.firm_registry), "past_cohorts")
 
     @cached_property
     def high_tier(self) -> DataFrame:
@@ -193,7 +222,7 @@ class Run:
     @cached_property
     def full_profile_nodes(self) -> DataFrame:
         """Nodes of every registered company's graph with company facts and the ego's address."""
-        return cut_lineage(prof.profile_nodes(self.full_registry_graph.nodes, self.company_facts))
+        return write_stage(prof.profile_nodes(self.full_registry_graph.nodes, self.company_facts))
 
     @cached_property
     def registered_profile_nodes(self) -> DataFrame:
@@ -212,6 +241,25 @@ class Run:
     def cohort_risky_counts(self) -> DataFrame:
         return prof.risky_counts(self.cohort_graph.nodes, self.high_tier, self.blacklisted)
 
+    @cached_property
+    def registry_edges(self) -> DataFrame:
+        """Attributed edges of every registered company's neighbourhood."""
+        return self.for_run_version(prof.registry_graph_edges(
+            self.full_registry_graph.edges, self.registry, self.company_facts), "registry_graph_edges")
+
+    # Whole network ---------------------------------------------------------
+    @cached_property
+    def network(self) -> net.Network:
+        """The ownership network across all neighbourhoods."""
+        return net.whole_network(self.t.firm_links)
+
+    @cached_property
+    def network_risk(self) -> DataFrame:
+        """Published risk spread over the whole network."""
+        newest, _ = rt.newest_versions(self.rated)
+        own = self.rated.where(F.col("data_version") == newest).select("company_id", F.col("risk_index").alias("own_risk"))
+        return self.for_run_version(net.risk_propagation(self.network, own), "network_risk")
+
     # Static feature record -------------------------------------------------
     def baseline(self, months: int = 6) -> "Run":
         """The same tables read as of the month end ``months`` earlier.
@@ -259,7 +307,7 @@ class Run:
             25: feat.branch_burst(an, edges, feat.branch_names(self.t.firm_events)),
         }
         one_pass = feat.node_feature_groups(an, self.as_of)
-        return cut_lineage(rec.assemble_record(feat.ego_list(nodes), groups, [one_pass]))
+        return write_stage(rec.assemble_record(feat.ego_list(nodes), groups, [one_pass]))
 
     @cached_property
     def feature_growth(self) -> DataFrame:
@@ -287,7 +335,7 @@ class Run:
                                        sect.platform_safeguards(t.platform_directory),
                                        t.platform_directory)
         funds = self.fund_inputs.drop("integrity_text", "special_text")
-        return cut_lineage(sc.sector_feature_tables(self.cohort, self.static_record,
+        return write_stage(sc.sector_feature_tables(self.cohort, self.static_record,
                                                     self.feature_growth, exchange, platforms, funds))
 
     @cached_property
@@ -296,13 +344,12 @@ class Run:
 
     @cached_property
     def tree_scores(self) -> DataFrame:
-        return cut_lineage(sc.tree_risk_score(self.sector_tables, self.labels))
+        return write_stage(sc.tree_risk_score(self.sector_tables, self.labels))
 
     @cached_property
     def sector_scores(self) -> DataFrame:
         """Sector scores; weights come from the table named by the session
         setting ``kestrel.scoring.coefficients`` when set, else are fitted."""
-        from kestrel.sources import io
         coefficients = None
         path = self.spark.conf.get(COEFFICIENTS_KEY, None)
         if path:
@@ -310,7 +357,7 @@ class Run:
                 io.read_coefficients(self.spark, path),
                 {m: sc.model_inputs(m) for m in sc.MODEL_SECTORS}, sc.ENSEMBLE_MEMBERS)
         linear = sc.score_models(self.sector_tables, self.labels, coefficients)
-        return cut_lineage(sc.blend_scores(linear, self.tree_scores))
+        return write_stage(sc.blend_scores(linear, self.tree_scores))
 
     @cached_property
     def sector_tag_table(self) -> DataFrame:

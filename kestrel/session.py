@@ -1,4 +1,4 @@
-"""Spark session settings and lineage cuts.
+"""Spark session settings and the folders of written stages.
 
 The jobs are plain DataFrame plans; the settings here are the ones that
 matter for them at any scale: adaptive execution (partition coalescing,
@@ -8,10 +8,10 @@ Pandas UDFs.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
@@ -57,30 +57,28 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a stage with several consumers into the shared checkpoint folder.
+def write_stage(df: DataFrame) -> DataFrame:
+    """Write a stage with several consumers to the shared folder and read it back.
 
-    Uses a reliable checkpoint (never a local one), so a lost executor does not
-    lose the stage. Without a configured checkpoint folder the stage is
-    persisted in memory and on disk instead: consumers share it, and a lost
-    block is recomputed from its lineage.
+    Consumers share one computation and read only the columns and rows that
+    they ask for. A lost executor costs none of the stage.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def durable_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; where none is named, as in a local trial, one
-    temporary folder for the whole application."""
+    """The folder that driver and executors share, named by `spark.checkpoint.dir`.
+
+    In local mode it may be unset; one temporary folder then serves the whole
+    application. On a cluster that folder would be out of the executors' reach.
+    """
     root = checkpoint_root(spark)
     if not root:
         context = spark.sparkContext
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
         root = context.getCheckpointDir()
@@ -90,3 +88,13 @@ def durable_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for a written stage."""
     return f"{durable_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The fixed folder of a table that one data folder's runs publish by version.
+
+    It lies in the folder named by `kestrel.stages.dir`, or under the shared
+    checkpoint folder where that is unset.
+    """
+    root = spark.conf.get("kestrel.stages.dir", None) or f"{durable_root(spark)}/stages"
+    return f"{root.rstrip('/')}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"

@@ -26,7 +26,7 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, _dt.datetime)):
         t = pd.Timestamp(v)

@@ -28,6 +28,18 @@ def test_stage_versions_round_trip_and_replace(spark, sf001):
     assert counts == {version: run.cohort.count(), "20990101": 3}
 
 
+def test_registry_edges_are_written_for_the_run_version_and_replaced(spark, sf001):
+    from kestrel.plans import profile_jobs
+    from kestrel.plans.context import Run
+    from kestrel.session import stage_path
+    edges = profile_jobs.registry_graph_edges(spark, sf001)
+    path, count = stage_path(spark, sf001, "registry_graph_edges"), edges.count()
+    io.write_version(edges.limit(5), path, "20990101")
+    assert Run(spark, sf001).registry_edges.count() == count
+    counts = {r.version: r["count"] for r in spark.read.parquet(path).groupBy("version").count().collect()}
+    assert counts == {publish.run_version(shared_run(spark, sf001)): count, "20990101": 5}
+
+
 def test_company_report_export_round_trip(spark, sf001):
     out = tempfile.mkdtemp(prefix="report-") + "/company_report"
     publish.export_company_report(spark, sf001, out)
