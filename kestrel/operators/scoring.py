@@ -1,45 +1,37 @@
-"""Sector model inputs, risk scores, sub-scores and the distress models.
+"""Sector model inputs, risk scores, sub-scores and the boosted trees.
 
 Four models score the cohort: trading venues (EX), online lending (P2P, one
 row per platform), private funds (PE), and the general model (NF) for
-emerging finance, guarantee and micro-loan companies. Each model reads its
-sector block, the 24 static record values and the 9 growth values.
+emerging finance, guarantee and micro-loan companies. The weight table names
+each model's inputs by the job that computes them, with their dimension.
 
 Scoring follows the published method:
 
 1. z-score every input within the model (sample deviation; a constant input
    becomes 0). The statistics are one row per model and are broadcast.
-2. p = logistic(w·z + b), with weights fitted by logistic regression on the
-   observed six-month distress labels of the ratings (caller-supplied
-   weights work the same way). A model whose labelled rows hold a single
-   class gets zero weights and scores everyone alike.
+2. p = logistic(w·z + b).
 3. Exact k-th largest cut-offs of p (top fraction and median) from a
    histogram of rounded probabilities, then the piecewise calibration to
    0-100.
-4. Sub-scores per dimension, 100·logistic(w_g·z_g), over named input groups.
+4. Sub-scores per dimension, 100·logistic(w_g·z_g), over the inputs of each.
 
-The general model (NF) is an ensemble of logistic models fitted on
-bootstrap weightings of its rows: its linear score is the mean of 100·p^0.2 over the
-members, its sub-scores use the members' mean weights, and it is blended
-with a boosted-tree score.
-
-Every step is a column expression or a grouped aggregate; fitting uses
-MLlib's distributed optimiser, and only the fitted coefficients (a few
-dozen numbers) come back to the driver.
+The general model (NF) is an ensemble: its linear score is the mean of
+100·p^0.2 over the members, its sub-scores use the members' mean weights, and
+it is blended with a boosted-tree score. The trees learn from past outcomes
+and from features as they stood on the date of those ratings.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import round_half_up
-from kestrel.operators.record import GROWTH_INPUTS, STATIC_INPUTS
-from kestrel.session import write_stage
+from kestrel.operators.record import GROWTH_INPUTS
 
 # Sector of each model (the general model covers three sectors).
 MODEL_SECTORS = {
@@ -50,24 +42,22 @@ MODEL_SECTORS = {
 }
 
 # Sector blocks of the model inputs.
-SECTOR_INPUTS = {
-    "EX": ["ex_1", "ex_2", "ex_3", "ex_4"],
-    "P2P": [f"p2p_{i}" for i in range(1, 17)],
-    "PE": [f"pe_{i}" for i in range(1, 14)],
-    "NF": [],
+SECTOR_INPUTS = [f"ex_{i}" for i in range(1, 5)] + [f"p2p_{i}" for i in range(1, 21)] + [f"pe_{i}" for i in range(1, 15)]
+
+# Feature group of the record that holds each job's fields.
+INPUT_GROUPS = {
+    "shareholder_mix": 1, "capital_risk": 2, "backer_discount": 3, "web_presence": 5, "registry_churn": 6,
+    "hiring_mix": 7, "company_age": 8, "control_concentration": 15, "expansion_path": 16,
+    "investment_balance": 17, "structure_depth": 19, "risky_scope_exposure": 20, "address_concentration": 21,
+    "affiliated_names": 22, "blacklist_exposure": 23, "incorporation_burst": 24, "branch_burst": 25,
 }
+EXPOSURE_GROUPS = {"litigation": 10, "penalty": 11, "enforcement": 12, "abnormal": 13, "regulator": 14}
+ACTIVITY_GROUPS = {"k": 4, "n": 9, "d": 18}
 
 # Calibration of the sector models: fraction of companies above the top
 # cut-off, and the steepness K of the lower branch.
 CALIBRATION = {"EX": (0.20, 100.0), "P2P": (0.12, 500.0), "PE": (0.05, 3000.0)}
 
-# Sub-score groups over the common inputs, by name. The general model keeps
-# credit (hop-decayed court, penalty, enforcement, abnormal and regulator
-# exposure) as its own dimension; the sector models fold it into behaviour.
-STRENGTH = ["f1_r", "f2_c", "f3_z", "f4_k", "f5_l", "f8_y"]
-BEHAVIOUR = ["f6_z", "f7_z", "f9_n", "f18_z"]
-CREDIT = ["f10_z", "f11_z", "f12_z", "f13_z", "f14_z"]
-STATIC_NETWORK = ["f15_r", "f16_r", "f17_r", "f19_z", "f20_g", "f21_y", "f22_z", "f23_y", "f24_z"]
 DIMENSIONS = ["sector", "strength", "behaviour", "credit", "static_network", "dynamic_network"]
 
 # The general model is an ensemble of logistic models: its score is the mean
@@ -96,22 +86,51 @@ TREE_INPUTS = (
     + GROWTH_INPUTS
 )
 
-# Sector values used by the sector tags but not by the models.
-SECTOR_EXTRA = ["p2p_17", "p2p_18", "p2p_19", "p2p_20", "pe_14"]
-
 LABEL = "label"
 
 
-def model_inputs(model: str) -> list[str]:
-    return SECTOR_INPUTS[model] + STATIC_INPUTS + GROWTH_INPUTS
+def input_column(term: str) -> str:
+    """Column of the model-input table for an input named as `job_field`, e.g. `hiring_mix_z`."""
+    if term in SECTOR_INPUTS:
+        return term
+    if term.startswith("growth_"):
+        return f"g_{term.removeprefix('growth_')}"
+    if term.startswith("hop_evidence_"):
+        counter, field, hop = term.removeprefix("hop_evidence_").rsplit("_", 2)
+        return f"{counter}_{hop}" + ("_c" if field == "companies" else "")
+    if term.startswith("exposure_scores_"):
+        return f"f{EXPOSURE_GROUPS[term.removeprefix('exposure_scores_')]}_z"
+    if term.startswith("own_activity_counts_"):
+        field = term.removeprefix("own_activity_counts_")
+        return f"f{ACTIVITY_GROUPS[field[0]]}_{field}"
+    job = next(job for job in INPUT_GROUPS if term.startswith(f"{job}_"))
+    return f"f{INPUT_GROUPS[job]}_{term.removeprefix(job + '_')}"
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Inputs of a model with their dimensions, and per member the weights in that order and the intercept."""
+
+    dimensions: dict[str, str]
+    members: list[tuple[list[float], float]]
+
+
+def read_weights(table: DataFrame) -> dict[str, LinearModel]:
+    """The scoring models of a weight table, which has a fixed few hundred rows."""
+    weights: dict[str, dict[int, dict[str, float]]] = {}
+    dimensions: dict[str, dict[str, str]] = {}
+    for row in sorted(table.collect(), key=lambda row: row["weight_key"]):
+        weights.setdefault(row["model"], {}).setdefault(row["member"], {})[row["term"]] = row["weight"]
+        if row["term"] != "intercept":
+            dimensions.setdefault(row["model"], {})[row["term"]] = row["dimension"]
+    return {model: LinearModel(dimensions[model], [([member.get(term, 0.0) for term in dimensions[model]], member.get("intercept", 0.0))
+                                                   for _, member in sorted(members.items())])
+            for model, members in weights.items()}
 
 
-def dimension_groups(model: str) -> dict[str, list[str]]:
-    if model in ENSEMBLE_MEMBERS:
-        return {"sector": [], "strength": STRENGTH, "behaviour": BEHAVIOUR, "credit": CREDIT,
-                "static_network": STATIC_NETWORK, "dynamic_network": GROWTH_INPUTS}
-    return {"sector": SECTOR_INPUTS[model], "strength": STRENGTH, "behaviour": BEHAVIOUR + CREDIT,
-            "credit": [], "static_network": STATIC_NETWORK, "dynamic_network": GROWTH_INPUTS}
+def with_members(models: dict[str, LinearModel], members: dict[str, list[tuple[list[float], float]]]) -> dict[str, LinearModel]:
+    """The models with other weights for the same inputs."""
+    return {name: replace(model, members=members.get(name, model.members)) for name, model in models.items()}
 
 
 # Model-input tables ----------------------------------------------------------------
@@ -147,19 +166,19 @@ def platform_inputs(metric_feats: DataFrame, metrics: DataFrame, safeguards: Dat
     return per_platform.join(guards, ["company_id", "platform_name"], "full")
 
 
-def sector_feature_tables(cohort: DataFrame, record: DataFrame, growth: DataFrame,
+def sector_feature_tables(cohort: DataFrame, record: DataFrame, growth: DataFrame, hops: DataFrame,
                           exchange: DataFrame, platforms: DataFrame, funds: DataFrame) -> DataFrame:
     """One model-input row per company (per platform for P2P), all models stacked.
 
     Columns: ``model, company_id, company_name, sector, platform_name`` and
     every input of every model, 0 where a block is missing or belongs to
-    another model. EX, P2P and PE keep every cohort company of their sector;
+    another model. ``hops`` holds the evidence per hop as columns. EX, P2P and PE keep every cohort company of their sector;
     NF keeps those that have a static record.
     """
     rec = record.withColumnRenamed("ego", "company_id")
     grw = growth.withColumnRenamed("ego", "company_id")
-    all_inputs = sorted({c for m in MODEL_SECTORS for c in model_inputs(m)})
-    wanted = list(dict.fromkeys(all_inputs + SECTOR_EXTRA + TREE_INPUTS))
+    hop = hops.withColumnRenamed("ego", "company_id")
+    wanted = SECTOR_INPUTS + [c for c in [*rec.columns, *grw.columns, *hop.columns] if c != "company_id"]
     parts = []
     for model, sectors in MODEL_SECTORS.items():
         base = cohort.where(F.col("sector").isin(sectors)).select("company_id", "company_name", "sector")
@@ -170,7 +189,7 @@ def sector_feature_tables(cohort: DataFrame, record: DataFrame, growth: DataFram
         elif model == "PE":
             base = base.join(funds.withColumn("in_feed", F.lit(True)), "company_id", "left")
         how = "inner" if model == "NF" else "left"
-        t = base.join(rec, "company_id", how).join(grw, "company_id", "left")
+        t = base.join(rec, "company_id", how).join(grw, "company_id", "left").join(hop, "company_id", "left")
         cols = [F.lit(model).alias("model"), "company_id", "company_name", "sector",
                 (F.coalesce(F.col("platform_name"), F.lit("--")) if model == "P2P" else F.lit("--"))
                 .alias("platform_name"),
@@ -205,63 +224,6 @@ def standardize_by_model(table: DataFrame, cols: list[str]) -> DataFrame:
     return j.select(*table.columns, *z)
 
 
-def distress_labels(rated: DataFrame) -> DataFrame:
-    """``company_id, label``: each company's latest observed six-month distress outcome."""
-    return (rated.where(F.col("distress_within_6m").isNotNull())
-            .groupBy("company_id")
-            .agg(F.max_by("distress_within_6m", "data_version").cast("double").alias(LABEL)))
-
-
-def bootstrap_weight(member: int, seed: int) -> Column:
-    """A Poisson(1) bootstrap multiplicity for each row, from a hash of its key.
-
-    Weighting every row by a Poisson(1) draw is the usual distributed form of
-    resampling with replacement. The draw depends only on the row's key, the
-    member and the seed, so it does not change with partitioning or cluster
-    size. The inverse CDF is cut at 7, where the remaining mass is below 1e-4.
-    """
-    u = (F.pmod(F.xxhash64("company_id", "platform_name", F.lit(member), F.lit(seed)),
-                F.lit(1 << 30)) / float(1 << 30))
-    cdf, p, term = [], 0.0, math.exp(-1.0)
-    for k in range(8):
-        p += term
-        cdf.append(p)
-        term /= k + 1
-    w = F.lit(8.0)
-    for k in range(7, -1, -1):
-        w = F.when(u < cdf[k], F.lit(float(k))).otherwise(w)
-    return w
-
-
-def fit_logistic(rows: DataFrame, features: list[str], seed: int = 7,
-                 weight: Column | None = None) -> tuple[list[float], float]:
-    """Weights and intercept of an L2-regularised logistic regression on ``label``.
-
-    ``weight`` is an optional per-row weight (e.g. a bootstrap multiplicity).
-    Returns zero weights when the labelled rows hold fewer than two classes.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    labelled = rows.where(F.col(LABEL).isNotNull())
-    classes = labelled.select(F.countDistinct(LABEL)).first()[0]
-    if not features or classes < 2:
-        return [0.0] * len(features), 0.0
-    # The optimiser passes over the training rows once per iteration; keep them
-    # for the fit instead of recomputing the standardised inputs each time.
-    w = weight if weight is not None else F.lit(1.0)
-    vec = (VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-           .select("features", LABEL, w.alias("w")).where(F.col("w") > 0)
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="w", maxIter=100,
-                                regParam=0.1, elasticNetParam=0.0, standardization=False)
-        model = lr.fit(vec)
-    finally:
-        vec.unpersist()
-    return [float(w) for w in model.coefficients], float(model.intercept)
-
-
 def _dot(weights: list[float], cols: list[str]) -> Column:
     total = F.lit(0.0)
     for w, c in zip(weights, cols):
@@ -314,66 +276,30 @@ def calibrate(p: Column, q1: Column, q2: Column, k: Column) -> Column:
             .otherwise(s))
 
 
-def _fit_all(z: DataFrame, models: list[str], seed: int) -> dict[str, list[tuple[list[float], float]]]:
-    """Fit every model (each ensemble member on its own bootstrap weighting of
-    the labelled rows) as concurrent Spark jobs; members per model, in order."""
-    jobs = []
-    for m in models:
-        rows = z.where(F.col("model") == m)
-        cols = [f"z_{c}" for c in model_inputs(m)]
-        members = ENSEMBLE_MEMBERS.get(m, 0)
-        if not members:
-            jobs.append((m, rows, cols, None))
-        for i in range(members):
-            jobs.append((m, rows, cols, bootstrap_weight(i, seed)))
-    with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
-        fits = list(pool.map(lambda j: fit_logistic(j[1], j[2], weight=j[3]), jobs))
-    out: dict[str, list[tuple[list[float], float]]] = {m: [] for m in models}
-    for (m, _, _, _), fit in zip(jobs, fits):
-        out[m].append(fit)
-    return out
-
-
-def score_models(table: DataFrame, labels: DataFrame,
-                 coefficients: dict[str, list[tuple[list[float], float]]] | None = None,
-                 seed: int = 23) -> DataFrame:
-    """Risk score (0-100, 1 decimal) and the dimension sub-scores for every row of ``table``.
-
-    ``coefficients`` maps a model to its fitted members, each (weights over
-    the model's inputs, intercept): one member for the sector models, several
-    for an ensemble. Models missing from it are fitted on ``labels``.
-    """
-    inputs = sorted({c for m in MODEL_SECTORS for c in model_inputs(m)})
-    # Standardised inputs are read by every fit and by scoring: materialise once.
-    z = write_stage(standardize_by_model(table, inputs).join(labels, "company_id", "left"))
-    coefficients = dict(coefficients or {})
-    missing = [m for m in MODEL_SECTORS if m not in coefficients]
-    if missing:
-        coefficients.update(_fit_all(z, missing, seed))
+def score_models(table: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
+    """Risk score (0-100, 1 decimal) and the dimension sub-scores for every row of ``table``."""
+    columns = {term: input_column(term) for model in models.values() for term in model.dimensions}
+    z = standardize_by_model(table, sorted(set(columns.values())))
     prob = F.lit(None).cast("double")
     ensemble = F.lit(None).cast("double")
     subs = {d: F.lit(None).cast("double") for d in DIMENSIONS}
-    for model in MODEL_SECTORS:
-        names = model_inputs(model)
-        cols = [f"z_{c}" for c in names]
-        members = coefficients[model]
-        is_model = F.col("model") == model
-        n_members = len(members)
-        mean_w = [sum(w[i] for w, _ in members) / n_members for i in range(len(names))]
-        mean_b = sum(b for _, b in members) / n_members
-        by_name = dict(zip(names, mean_w))
-        member_p = [sigmoid(_dot(w, cols) + b) for w, b in members]
+    for model, linear in models.items():
+        cols = {term: f"z_{columns[term]}" for term in linear.dimensions}
+        is_model, n_members = F.col("model") == model, len(linear.members)
+        mean_w = {term: sum(w[i] for w, _ in linear.members) / n_members for i, term in enumerate(cols)}
+        mean_b = sum(b for _, b in linear.members) / n_members
+        member_p = [sigmoid(_dot(w, list(cols.values())) + b) for w, b in linear.members]
         prob = F.when(is_model, sum(member_p, F.lit(0.0)) / n_members).otherwise(prob)
         if model in ENSEMBLE_MEMBERS:
             score = sum((100 * F.pow(p, ENSEMBLE_EXPONENT) for p in member_p), F.lit(0.0)) / n_members
             ensemble = F.when(is_model, score).otherwise(ensemble)
-        for dim, group in dimension_groups(model).items():
+        for dim in DIMENSIONS:
+            group = [term for term, dimension in linear.dimensions.items() if dimension == dim]
             if not group:
                 continue
-            lin = _dot([by_name[c] for c in group], [f"z_{c}" for c in group])
+            lin = _dot([mean_w[term] for term in group], [cols[term] for term in group])
             if model in ENSEMBLE_MEMBERS:
-                g = F.pow(sigmoid(lin + mean_b * len(group) / len(names)),
-                          ENSEMBLE_SUBSCORE_EXPONENTS[dim])
+                g = F.pow(sigmoid(lin + mean_b * len(group) / len(cols)), ENSEMBLE_SUBSCORE_EXPONENTS[dim])
             else:
                 g = sigmoid(lin)
             subs[dim] = F.when(is_model, round_half_up(100 * g, 1)).otherwise(subs[dim])
@@ -399,30 +325,39 @@ def score_models(table: DataFrame, labels: DataFrame,
                       *[f"{d}_score" for d in DIMENSIONS])
 
 
-# Boosted trees and the distress classifier --------------------------------------------
+# Boosted trees ---------------------------------------------------------------------
+
+def tree_training_rows(record: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Tree inputs of a past feature record with what followed (company_id, distress).
+
+    The record must be of the date of the outcomes' ratings. Inputs that it
+    lacks count as 0, such as growth where no older archive exists.
+    """
+    values = [(F.coalesce(F.col(c), F.lit(0)) if c in record.columns else F.lit(0)).cast("double").alias(c) for c in TREE_INPUTS]
+    labels = outcomes.select(F.col("company_id").alias("ego"), F.col("distress").cast("double").alias(LABEL))
+    return record.join(labels, "ego").select(*values, LABEL)
+
 
-def tree_risk_score(table: DataFrame, labels: DataFrame, seed: int = 11,
-                    max_iter: int = 30) -> DataFrame:
+def tree_risk_score(table: DataFrame, training: DataFrame, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """General-model rows scored ``100·P(distress)^0.2`` by gradient-boosted trees
     on the 78 unscaled inputs; a single-class training set gives NULL scores."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    nf = table.where(F.col("model") == "NF").join(labels, "company_id", "left")
-    vec = VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(nf)
-    train = vec.where(F.col(LABEL).isNotNull())
-    if train.select(F.countDistinct(LABEL)).first()[0] < 2:
-        return nf.select("company_id", F.lit(None).cast("double").alias("probability"),
-                         F.lit(None).cast("double").alias("tree_score"))
-    train = train.select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    nf = table.where(F.col("model") == "NF")
+    assembler = VectorAssembler(inputCols=TREE_INPUTS, outputCol="features")
+    train = assembler.transform(training).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if train.select(F.count_distinct(LABEL)).first()[0] < 2:
+            return nf.select("company_id", F.lit(None).cast("double").alias("probability"),
+                             F.lit(None).cast("double").alias("tree_score"))
         model = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=max_iter, maxDepth=3,
                               seed=seed).fit(train)
     finally:
         train.unpersist()
     p = vector_to_array(F.col("probability")).getItem(1)
-    return model.transform(vec).select(
+    return model.transform(assembler.transform(nf)).select(
         "company_id", p.alias("probability"),
         round_half_up(100 * F.pow(p, 0.2), 1).alias("tree_score"))
 

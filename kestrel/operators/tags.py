@@ -7,12 +7,14 @@ tag name and its condition) so the list order is the rule order.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import round_half_up, safe_ratio
+from kestrel.functions.columns import round_half_up
 from kestrel.functions.vocab import TIER_FOCUS, TIER_HIGH, TIER_MONITOR
-from kestrel.operators.scoring import DIMENSIONS
+from kestrel.operators.scoring import DIMENSIONS, MODEL_SECTORS, input_column
 
 TAG_DIMENSIONS = ["strength", "behaviour", "credit", "static_network", "dynamic_network"]
 
@@ -42,79 +44,52 @@ def hop_evidence_wide(hop_ev: DataFrame) -> DataFrame:
     return hop_ev.groupBy("ego").agg(*aggs)
 
 
-def common_tags(record: DataFrame, hop_wide: DataFrame, growth: DataFrame,
-                cohort: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TagRule:
+    """A tag that applies where the sum of some inputs, less others, lies within bounds, or outside them."""
+
+    tag: str
+    terms: list[str]
+    minus: list[str]
+    low: float | None
+    high: float | None
+    outside: bool
+
+    def holds(self) -> Column:
+        value = sum((_v(input_column(term)) for term in self.terms), F.lit(0.0)) - sum(
+            (_v(input_column(term)) for term in self.minus), F.lit(0.0))
+        within = F.lit(True)
+        if self.low is not None:
+            within = within & (value >= self.low)
+        if self.high is not None:
+            within = within & (value <= self.high)
+        return ~within if self.outside else within
+
+
+def read_tag_rules(table: DataFrame) -> dict[str, dict[str, list[TagRule]]]:
+    """Rules by scoring model and dimension, in the order of display. The table has a fixed few dozen rows."""
+    rules: dict[str, dict[str, list[TagRule]]] = {}
+    for row in sorted(table.collect(), key=lambda row: (row["position"], row["rule_key"])):
+        rules.setdefault(row["model"], {}).setdefault(row["dimension"], []).append(
+            TagRule(row["tag"], row["terms"], row["minus"], row["low"], row["high"], row["outside"]))
+    return rules
+
+
+def common_tags(record: DataFrame, hop_wide: DataFrame, growth: DataFrame, cohort: DataFrame,
+                rules: dict[str, dict[str, list[TagRule]]]) -> DataFrame:
     """Ordered tags per risk dimension for every monitored company with a record.
 
-    The general-model sectors keep credit tags apart and use their own
-    thresholds for young age and court records; the other sectors fold
-    credit tags into behaviour. Companies without growth values get no
-    dynamic tags.
+    The rules are those of the model that scores the company's sector. Unknown
+    inputs count as 0. Models without credit rules give no credit tags.
     """
-    from kestrel.operators.scoring import MODEL_SECTORS
     j = (cohort.select(F.col("company_id").alias("ego"), "sector")
          .join(record, "ego").join(hop_wide, "ego", "left").join(growth, "ego", "left"))
-    general = F.col("sector").isin(MODEL_SECTORS["NF"])
-
-    def hops(counter: str, upto: int, companies: bool = True) -> Column:
-        suffix = "_c" if companies else ""
-        return sum((_v(f"{counter}_{h}{suffix}") for h in range(1, upto + 1)), F.lit(0.0))
-
-    age = _v("f8_t_1")
-    young = F.when(general, (age > 0) & (age <= 700)).otherwise((age > 0) & (age < 700))
-    court_0 = _v("hearings_0") + _v("court_notices_0") + _v("judgments_0")
-    strength = [
-        ("young_company", young),
-        ("low_education_hiring", safe_ratio(_v("f7_e_1"), _v("f7_e")) >= 0.3),
-        ("many_investees", _v("f17_x") >= 2),
-    ]
-    behaviour = [(f"frequent_{name}_changes", _v(f"f6_c_{i}") >= 2) for i, name in enumerate(
-        ["legal_rep", "shareholder", "capital", "executive", "scope"], start=1)]
-    behaviour += [("similar_named_affiliates", _v("f22_d") >= 2), ("many_branches", _v("f18_d") >= 2)]
-    credit = [
-        ("private_lending_cases", _v("lending_cases_0") > 0),
-        ("defaults", _v("defaults_0") > 0),
-        ("enforcements", _v("enforcements_0") > 0),
-        ("penalties", _v("penalties_0") > 0),
-        ("abnormal_operation", _v("abnormal_0") > 0),
-        ("court_records", F.when(general, court_0 >= 10).otherwise(court_0 > 0)),
-    ]
-    path = (_v("f16_y_1") + _v("f16_y_2")) / (_v("f16_x_1") + _v("f16_x_2") + 0.01)
-    static_network = [
-        ("neighbours_private_lending", hops("lending_cases", 3) > 0),
-        ("neighbours_default", hops("defaults", 3) > 0),
-        ("neighbours_enforced", hops("enforcements", 3) > 0),
-        ("neighbours_revoked", hops("revoked", 3) > 0),
-        ("neighbours_penalised", hops("penalties", 2) > 0),
-        ("neighbours_abnormal", hops("abnormal", 2) > 0),
-        ("neighbours_court_records",
-         hops("hearings", 2) + hops("court_notices", 2) + hops("judgments", 2) >= 10),
-        ("young_neighbours", (_v("f8_t_2") > 0) & (_v("f8_t_2") <= 800)),
-        ("person_control_concentrated", _v("f15_x_1") >= 20),
-        ("company_control_concentrated", _v("f15_x_2") >= 40),
-        ("person_heavy_expansion", path >= 1),
-        ("shared_long_address", _v("f21_n") > 0),
-        ("blacklisted_neighbours", _v("f23_b_1") + _v("f23_b_2") + _v("f23_b_3") > 0),
-    ]
-    g = F.col
-    dynamic = [
-        ("person_count_swing", (g("g_a_1") > 2) | (g("g_a_1") < -0.7)),
-        ("investee_change", F.abs(g("g_a_4")) > 0.1),
-        ("branch_growth", g("g_a_5") > 0.5),
-        ("similar_name_growth", g("g_a_6") > 0.5),
-        ("hiring_swing", (g("g_c_1") > 1) | (g("g_c_1") < -0.5)),
-        ("control_swing", (g("g_d_2") > 2) | (g("g_d_2") < -0.7)),
-    ]
-    credit_list = tag_list(credit)
-    behaviour_list = tag_list(behaviour)
-    return j.select(
-        F.col("ego").alias("company_id"),
-        tag_list(strength).alias("strength"),
-        F.when(general, behaviour_list).otherwise(F.concat(behaviour_list, credit_list))
-        .alias("behaviour"),
-        F.when(general, credit_list).otherwise(F.array().cast("array<string>")).alias("credit"),
-        tag_list(static_network).alias("static_network"),
-        tag_list(dynamic).alias("dynamic_network"))
+    tags = {dimension: F.array().cast("array<string>") for dimension in TAG_DIMENSIONS}
+    for model, sectors in MODEL_SECTORS.items():
+        for dimension in TAG_DIMENSIONS:
+            listed = tag_list([(rule.tag, rule.holds()) for rule in rules.get(model, {}).get(dimension, [])])
+            tags[dimension] = F.when(F.col("sector").isin(sectors), listed).otherwise(tags[dimension])
+    return j.select(F.col("ego").alias("company_id"), *[c.alias(dimension) for dimension, c in tags.items()])
 
 
 def sector_tags(table: DataFrame, fund_texts: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from kestrel.sources.tables import Tables
 
 _SHARED: dict[tuple[str, str], "Run"] = {}
 
-# Session setting naming a weight table for the sector models (optional).
+# Session setting naming a file of weights that replace the published ones (optional).
 COEFFICIENTS_KEY = "kestrel.scoring.coefficients"
 
 
@@ -191,14 +191,20 @@ class Run:
         return write_stage(rt.latest_ratings(self.t.risk_ratings))
 
     def by_version(self, df: DataFrame, name: str) -> DataFrame:
-        """A table over the published versions, written with a partition for each."""
-        return io.replace_versions(df, stage_path(self.spark, self.data_dir, name), list(hist.version_days(self.rated)))
+        """A table over the published versions, also written with a partition for each.
+
+        The rows returned come from a stage of this run, so they stay readable
+        when a later run replaces the partitions.
+        """
+        stage = write_stage(df)
+        io.write_versions(stage, stage_path(self.spark, self.data_dir, name), "data_version")
+        return stage
 
     def for_run_version(self, df: DataFrame, name: str) -> DataFrame:
-        """A table of this run, written as the partition of its version, which a rerun replaces."""
-        path, version = stage_path(self.spark, self.data_dir, name), self.as_of.strftime("%Y%m%d")
-        io.write_version(df, path, version)
-        return io.read_version(self.spark, path, version, schema=df.schema).drop("version")
+        """A table of this run, also written as the partition of its version, which a rerun replaces."""
+        stage = write_stage(df)
+        io.write_version(stage, stage_path(self.spark, self.data_dir, name), self.as_of.strftime("%Y%m%d"))
+        return stage
 
     @cached_property
     def training_set(self) -> DataFrame:
@@ -277,7 +283,8 @@ class Run:
         base = Run(self.spark, self.data_dir, as_of=first_next - _dt.timedelta(days=1),
                    hub_cap=self.hub_cap, point_in_time=True)
         base.t = self.t
-        archived = g.link_rows(self.t.firm_links_prior, self.cohort)
+        watched = self.cohort.select("company_id").unionByName(base.cohort.select("company_id")).distinct()
+        archived = g.link_rows(self.t.firm_links_prior, watched)
         base.full_cohort_graph = g.build_ego_graph(archived, None, cap=self.hub_cap, keep_hubs=True)
         older = base.registry
         base.registry = older.unionByName(self.registry.join(older, "company_id", "left_anti"))
@@ -335,29 +342,32 @@ class Run:
                                        sect.platform_safeguards(t.platform_directory),
                                        t.platform_directory)
         funds = self.fund_inputs.drop("integrity_text", "special_text")
-        return write_stage(sc.sector_feature_tables(self.cohort, self.static_record,
-                                                    self.feature_growth, exchange, platforms, funds))
+        return write_stage(sc.sector_feature_tables(self.cohort, self.static_record, self.feature_growth,
+                                                    self.hop_columns, exchange, platforms, funds))
 
     @cached_property
-    def labels(self) -> DataFrame:
-        return sc.distress_labels(self.rated)
+    def hop_columns(self) -> DataFrame:
+        """Evidence per hop of every monitored ego, one column a value."""
+        return write_stage(tg.hop_evidence_wide(self.hop_evidence))
 
     @cached_property
     def tree_scores(self) -> DataFrame:
-        return write_stage(sc.tree_risk_score(self.sector_tables, self.labels))
+        """Scores of trees that learnt from the record six months ago and what has followed since."""
+        past = self.baseline()
+        outcomes = self.training_set.where(F.col("data_version") == past.as_of.strftime("%Y%m%d"))
+        return write_stage(sc.tree_risk_score(self.sector_tables, sc.tree_training_rows(past.static_record, outcomes)))
 
     @cached_property
     def sector_scores(self) -> DataFrame:
-        """Sector scores; weights come from the table named by the session
-        setting ``kestrel.scoring.coefficients`` when set, else are fitted."""
-        coefficients = None
+        """Sector scores by the published weights, or by those in the file that the
+        session setting ``kestrel.scoring.coefficients`` names."""
+        models = sc.read_weights(self.t.risk_model_weights)
         path = self.spark.conf.get(COEFFICIENTS_KEY, None)
         if path:
-            coefficients = io.coefficient_members(
+            models = sc.with_members(models, io.coefficient_members(
                 io.read_coefficients(self.spark, path),
-                {m: sc.model_inputs(m) for m in sc.MODEL_SECTORS}, sc.ENSEMBLE_MEMBERS)
-        linear = sc.score_models(self.sector_tables, self.labels, coefficients)
-        return write_stage(sc.blend_scores(linear, self.tree_scores))
+                {name: list(model.dimensions) for name, model in models.items()}, sc.ENSEMBLE_MEMBERS))
+        return write_stage(sc.blend_scores(sc.score_models(self.sector_tables, models), self.tree_scores))
 
     @cached_property
     def sector_tag_table(self) -> DataFrame:
@@ -366,8 +376,8 @@ class Run:
 
     @cached_property
     def common_tag_table(self) -> DataFrame:
-        return tg.common_tags(self.static_record, tg.hop_evidence_wide(self.hop_evidence),
-                              self.feature_growth, self.cohort)
+        return tg.common_tags(self.static_record, self.hop_columns, self.feature_growth, self.cohort,
+                              tg.read_tag_rules(self.t.risk_tag_rules))
 
     @cached_property
     def platform_rollup(self) -> DataFrame:

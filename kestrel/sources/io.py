@@ -36,16 +36,6 @@ def write_versions(df: DataFrame, path: str, version_col: str) -> None:
        .parquet(path))
 
 
-def replace_versions(df: DataFrame, path: str, versions: Sequence[str], version_col: str = "data_version") -> DataFrame:
-    """Write `df`, which holds the rows of `versions`, and read those versions back.
-
-    Only their partitions are replaced; versions without rows leave no partition.
-    """
-    write_versions(df, path, version_col)
-    written = df.sparkSession.read.schema(df.schema).parquet(path)
-    return written.where(F.col(version_col).isin(list(versions))).select(*df.columns)
-
-
 def read_version(spark: SparkSession, path: str, version: str,
                  version_col: str = "version", schema: StructType | None = None) -> DataFrame:
     """Read one version of a stage; the filter prunes the other partitions.

@@ -7,7 +7,7 @@ or types differ is rejected instead of being coerced silently.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
+    ArrayType, BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -87,6 +87,13 @@ RISK_RATINGS = _schema(
     ("enforcement_count", L), ("abnormal_count", L), ("branch_count", L),
     ("high_risk_neighbours", L), ("distress_within_6m", B))
 
+RISK_MODEL_WEIGHTS = _schema(
+    ("weight_key", S), ("model", S), ("member", I), ("term", S), ("dimension", S), ("weight", F))
+
+RISK_TAG_RULES = _schema(
+    ("rule_key", S), ("model", S), ("dimension", S), ("position", I), ("tag", S),
+    ("terms", ArrayType(S)), ("minus", ArrayType(S)), ("low", F), ("high", F), ("outside", B))
+
 TABLES: dict[str, StructType] = {
     "firm_registry": FIRM_REGISTRY,
     "firm_links": FIRM_LINKS,
@@ -102,4 +109,6 @@ TABLES: dict[str, StructType] = {
     "risk_ratings": RISK_RATINGS,
     "firm_links_prior": FIRM_LINKS,
     "firm_branches_prior": FIRM_BRANCHES,
+    "risk_model_weights": RISK_MODEL_WEIGHTS,
+    "risk_tag_rules": RISK_TAG_RULES,
 }

@@ -35,7 +35,7 @@ def test_registry_edges_are_written_for_the_run_version_and_replaced(spark, sf00
     edges = profile_jobs.registry_graph_edges(spark, sf001)
     path, count = stage_path(spark, sf001, "registry_graph_edges"), edges.count()
     io.write_version(edges.limit(5), path, "20990101")
-    assert Run(spark, sf001).registry_edges.count() == count
+    assert Run(spark, sf001).registry_edges.count() == count == edges.count()
     counts = {r.version: r["count"] for r in spark.read.parquet(path).groupBy("version").count().collect()}
     assert counts == {publish.run_version(shared_run(spark, sf001)): count, "20990101": 5}
 

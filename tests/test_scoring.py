@@ -87,16 +87,3 @@ def test_profile_cells_are_sorted_and_complete(spark, sf001):
         lambda it: [[(r.row_key, r.column) for r in it]]).collect()
     for part in per_part:
         assert part == sorted(part)
-
-
-def test_bootstrap_weights_and_partitioning(spark, sf001):
-    run = shared_run(spark, sf001)
-    rows = run.sector_tables.select("company_id", "platform_name")
-    w = rows.select(sc.bootstrap_weight(0, 23).alias("w")).agg(F.avg("w"), F.min("w")).first()
-    assert 0.7 < w[0] < 1.3 and w[1] == 0.0
-    a = {(r.company_id, r.platform_name): r.probability for r in
-         sc.score_models(run.sector_tables.repartition(3), run.labels).collect()}
-    b = {(r.company_id, r.platform_name): r.probability for r in
-         sc.score_models(run.sector_tables.repartition(7), run.labels).collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) < 1e-4 for k in a)

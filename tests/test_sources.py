@@ -38,7 +38,9 @@ def test_region_map_round_trip(spark):
 def test_weight_table_members_drive_scoring(spark, sf001):
     # A made-up weight table: every input weighted 0.01, intercept -1.
     run = shared_run(spark, sf001)
-    terms = sorted({t for m in sc.MODEL_SECTORS for t in sc.model_inputs(m)})
+    published = sc.read_weights(run.t.risk_model_weights)
+    inputs = {name: list(model.dimensions) for name, model in published.items()}
+    terms = sorted({t for names in inputs.values() for t in names})
     models = ["EX", "P2P", "PE"] + [f"NF_{i}" for i in range(1, sc.ENSEMBLE_MEMBERS["NF"] + 1)]
     path = os.path.join(tempfile.mkdtemp(prefix="weights-"), "weights.tsv")
     with open(path, "w", encoding="utf-8") as f:
@@ -47,14 +49,13 @@ def test_weight_table_members_drive_scoring(spark, sf001):
         for t in reversed(terms):   # row order must not matter
             f.write(t + "\t" + "\t".join("0.01" for _ in models) + "\n")
     members = io.coefficient_members(io.read_coefficients(spark, path),
-                                     {m: sc.model_inputs(m) for m in sc.MODEL_SECTORS},
-                                     sc.ENSEMBLE_MEMBERS)
+                                     inputs, sc.ENSEMBLE_MEMBERS)
     assert set(members) == set(sc.MODEL_SECTORS)
     assert len(members["NF"]) == sc.ENSEMBLE_MEMBERS["NF"]
     assert all(b == -1.0 and all(w == 0.01 for w in ws) for ws, b in members["EX"])
-    scores = sc.score_models(run.sector_tables, run.labels, members).collect()
+    scores = sc.score_models(run.sector_tables, sc.with_members(published, members)).collect()
     assert scores and all(0.0 <= r.risk_score <= 100.0 for r in scores)
-    again = sc.score_models(run.sector_tables, run.labels, members).collect()
+    again = sc.score_models(run.sector_tables, sc.with_members(published, members)).collect()
     assert sorted((r.company_id, r.platform_name, r.risk_score) for r in scores) == \
         sorted((r.company_id, r.platform_name, r.risk_score) for r in again)
 
