@@ -189,34 +189,54 @@ def attributed_nodes(nodes: DataFrame, attrs: DataFrame) -> DataFrame:
     return nodes.join(a, "node", "left")
 
 
+#: Seeds that share a row while their neighbourhoods grow, 64 to a word.
+SEED_WORDS = 8
+
+
 def expand_egos(links: DataFrame, seeds: DataFrame, max_hop: int = MAX_HOP) -> DataFrame:
     """Three-hop neighbourhoods by frontier expansion over the undirected edge set.
 
-    Breadth-first by joins: each round joins the newest level to the
-    adjacency list. A neighbour of a node at distance h is at distance h-1,
-    h or h+1, so the new level only has to exclude the two levels before it
-    (an anti-join on ``(ego, node)``), not everything reached so far. Each
-    level but the last is materialised once and the levels are stacked at the
-    end, so no round recomputes or rewrites an earlier one.
+    Seeds travel along the links in blocks of 512, one bit each. A round sends
+    each node's bits to its neighbours and merges them by bitwise or, before and
+    after the shuffle, so it handles one row per node and block instead of one
+    per node and seed. What a neighbour of a node at distance h hasn't had in the
+    last two rounds is new to it: it lies at distance h - 1, h or h + 1. Bits
+    become rows at the end.
     """
+    words = [f"w{i}" for i in range(SEED_WORDS)]
     pairs = (links.select(F.trim("source_id").alias("a"), F.trim("destination_id").alias("b"))
              .where(F.col("a") != F.col("b")))
-    adj = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    adj = write_stage(adj)
-    level = write_stage(seeds.select(F.col("company_id").alias("ego"),
-                                     F.col("company_id").alias("node")).distinct())
-    levels = [level]
+    adj = write_stage(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    numbered = write_stage(seeds.select(F.col("company_id").alias("ego")).distinct()
+                           .withColumn("number", F.monotonically_increasing_id()))
+    size = 64 * SEED_WORDS
+    block, bit = F.floor(F.col("number") / size), F.col("number") % size
+
+    def new_bits(step: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+        for level in earlier:
+            known = level.select("node", "block", *[F.col(w).alias(f"known_{w}") for w in words])
+            step = step.join(known, ["node", "block"], "left").select(
+                "node", "block", *[F.col(w).bitwiseAND(F.bitwise_not(F.coalesce(f"known_{w}", F.lit(0).cast("long")))).alias(w) for w in words])
+        return step.where(F.greatest(*[(F.col(w) != 0).cast("int") for w in words]) == 1)
+
+    own = [F.when(F.floor(bit / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")))
+           .otherwise(F.lit(0).cast("long")).alias(w) for i, w in enumerate(words)]
+    levels = [write_stage(numbered.select(F.col("ego").alias("node"), block.alias("block"), *own))]
     for hop in range(1, max_hop + 1):
-        step = (levels[-1].join(adj, levels[-1]["node"] == adj["a"])
-                .select("ego", F.col("b").alias("node")).distinct())
-        for earlier in levels[-2:]:
-            step = step.join(earlier, ["ego", "node"], "left_anti")
+        step = (levels[-1].join(adj, levels[-1]["node"] == adj["a"]).groupBy(F.col("b").alias("node"), "block")
+                .agg(*[F.bit_or(w).alias(w) for w in words]))
+        step = new_bits(step, levels[-2:])
         # The last level feeds only the output, so it is not written separately.
         levels.append(write_stage(step) if hop < max_hop else step)
-    out = levels[0].withColumn("hop", F.lit(0))
-    for hop, lv in enumerate(levels[1:], start=1):
-        out = out.unionByName(lv.withColumn("hop", F.lit(hop)))
-    return out.select("ego", "node", F.col("hop").cast("int").alias("hop"))
+
+    reached = levels[0].withColumn("hop", F.lit(0))
+    for hop, level in enumerate(levels[1:], start=1):
+        reached = reached.unionByName(level.withColumn("hop", F.lit(hop)))
+    word = F.explode(F.array(*[F.struct((F.col("block") * size + 64 * i).alias("first"), F.col(w).alias("bits")) for i, w in enumerate(words)]))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("word.bits", i) == 1)
+    bits = reached.select("node", "hop", word.alias("word")).where("word.bits <> 0").select("node", "hop", "word.first", F.explode(places).alias("place"))
+    return (bits.select("node", "hop", (F.col("first") + F.col("place")).alias("number")).join(numbered, "number")
+            .select("ego", "node", "hop"))
 
 
 def approx_neighbourhood_size(links: DataFrame, relative_error: float = 0.01) -> DataFrame:
