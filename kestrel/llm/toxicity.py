@@ -3,42 +3,47 @@
 Texts are compared by the cosine of their TF-IDF vectors over all words.
 Telling terms, words and word beginnings that toxic examples hold far more
 often than clean ones, have extra weight. Examples lie in an inverted index cut
-into blocks, which keeps the largest weight of each term in each block. A search
-takes the blocks that could hold the most similar examples first, then only
-those that could still improve the result, so it finds the exact nearest
-examples. Their votes, weighted by similarity, give the score, and the examples
-themselves are the evidence.
+into blocks. Rare terms have lists of their examples. Frequent terms have a
+small table of weights for each block, and the largest weight in each block is
+known. A search adds up the lists, then takes the blocks that could hold the
+most similar examples first, and only those others that could still improve the
+result, so it finds the exact nearest examples. Their votes, weighted by
+similarity, give the score, and the examples themselves are the evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
 from kestrel.llm.byte_bpe import text_slices
 from kestrel.llm.common import read_table, write_stage
 
 #: Most labelled rows that the index is built from, chosen by a hash of their id.
 MAX_EXAMPLES = 12_000
-#: Most telling terms; how many toxic examples hold a term at least, and how much more often than clean ones.
-MAX_TERMS, MIN_TOXIC, MIN_RATIO = 4_000, 4, 20.0
+#: How many toxic examples hold a telling term at least, and how much more often than clean ones.
+MIN_TOXIC, MIN_RATIO = 4, 20.0
 #: Shortest and longest word beginnings that count as terms.
 PREFIXES = range(4, 9)
 NEIGHBOURS, BLOCK, FIRST_BLOCKS = 15, 64, 4
+#: Terms in more than this share of the examples are frequent.
+FREQUENT = 1 / 16
+#: Texts that are searched for together.
+QUERIES = 64
 #: Share of telling terms in the square length of a vector that has any.
 TELLING_SHARE = 0.8
 #: Power of the similarity that a vote counts with, so that a copy outweighs texts that share only common words.
-SHARPNESS = 3
+SHARPNESS = 2
 #: Weight of the overall rate of toxic examples in a vote.
 PRIOR_WEIGHT = 0.5
 #: Score from which a text is called toxic.
@@ -92,14 +97,23 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Inverse document frequencies of the examples' words and of the telling terms, which are numbered after the words."""
+    """Inverse document frequencies of the examples' words and of the telling terms, which are numbered after the words.
 
-    def __init__(self, words: dict[str, float], telling: dict[str, float], unknown: float) -> None:
-        self.words = {word: n for n, word in enumerate(words)}
-        self.telling = {term: n for n, term in enumerate(telling, len(words))}
-        self.idf = np.array([*words.values(), *telling.values(), unknown], np.float32)  # number -1 is any other word
+    Words travel as one Arrow array; each worker makes its own dictionary of them.
+    """
+
+    def __init__(self, words: pa.Array, idf: np.ndarray, telling: dict[str, float], unknown: float) -> None:
+        self.listed, self.telling = words, {term: n for n, term in enumerate(telling, len(words))}
+        self.idf = np.r_[idf, list(telling.values()), unknown].astype(np.float32)  # number -1 is any other word
         self.beginnings = {term[:4] for term in telling}  # tells most words apart from telling ones
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "words"}
+
+    @cached_property
+    def words(self) -> dict[str, int]:
+        return dict(zip(self.listed.to_pylist(), range(len(self.listed))))
+
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of the unit TF-IDF vector of a text, given how often it holds each word.
 
@@ -119,95 +133,142 @@ class Vocabulary:
         numbers, weights = map(np.concatenate, zip(*parts))
         return numbers[numbers >= 0], weights[numbers >= 0]
 
+    def place(self, numbers: np.ndarray) -> list[int]:
+        """Sorts like examples side by side: those of one telling term, then those of the same most common words."""
+        words = numbers[numbers < len(self.listed)]
+        return [-int(numbers.max(initial=len(self.listed) - 1)), *words[np.argsort(self.idf[words], kind="stable")[:4]].tolist()]
+
 
 class ExampleIndex:
-    """Inverted index of labelled examples over all their words, with block maxima."""
+    """Inverted index of labelled examples over all their words, in blocks with the largest weights of frequent terms."""
 
-    def __init__(self, vocabulary: Vocabulary, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, ids: list) -> None:
-        self.vocabulary = vocabulary
-        held = np.array([len(numbers) > 0 for numbers, _ in vectors], bool)
+    def __init__(self, vocabulary: Vocabulary, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray,
+                 toxic: np.ndarray, ids: list) -> None:
+        """`terms` and `weights` hold the examples' vectors one after the other, `sizes` their lengths."""
+        self.vocabulary, held = vocabulary, sizes > 0
         plain = toxic[~held]
         self.plain_score = float((plain.sum() + PRIOR_WEIGHT * 0.1) / (len(plain) + PRIOR_WEIGHT))
         self.prior = float(toxic.mean()) if len(toxic) else 0.0
-        # Like examples side by side make blocks that few searches need: those of one telling term, then those of one common word.
-        first = len(vocabulary.words)
-        order = sorted(np.flatnonzero(held), key=lambda i: (
-            -max(vectors[i][0].max(), first - 1), *vectors[i][0][np.argsort(vocabulary.idf[vectors[i][0]], kind="stable")[:4]].tolist()))
-        self.toxic, self.ids = toxic[order].astype(float), [ids[i] for i in order]
-        self.blocks = -(-len(order) // BLOCK)
-        terms = np.concatenate([np.zeros(0, np.int64), *(vectors[i][0] for i in order)])
-        places = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        weights = np.concatenate([np.zeros(0, np.float32), *(vectors[i][1] for i in order)])
-        by_term = np.argsort(terms, kind="stable")
-        terms, self.places, self.weights = terms[by_term], places[by_term], weights[by_term]
-        # A cell holds the postings of one term in one block.
-        cells = np.flatnonzero(np.diff(terms * (self.blocks + 1) + self.places // BLOCK, prepend=-1))
-        self.cells = np.r_[cells, len(terms)]
-        self.cell_blocks = self.places[cells] // BLOCK
-        self.maxima = np.maximum.reduceat(self.weights, cells) if len(cells) else self.weights
-        self.term_cells = np.searchsorted(terms[cells], np.arange(len(vocabulary.idf)))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and similarities of the exact nearest examples."""
-        starts, ends = self.term_cells[terms], self.term_cells[terms + 1]
-        cells, weights = _spread(starts, ends), np.repeat(weights, ends - starts)
-        blocks = self.cell_blocks[cells]
-        bounds = np.bincount(blocks, weights * self.maxima[cells], self.blocks)
-        order = np.argsort(-bounds, kind="stable")
-        places, near = np.zeros(0, int), np.zeros(0)
+        self.toxic, self.ids = toxic[held].astype(float), [ids[i] for i in np.flatnonzero(held)]
+        self.blocks = -(-len(self.ids) // BLOCK)
+        places = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes[held])
+        often = np.flatnonzero(np.bincount(terms, minlength=len(vocabulary.idf)) > FREQUENT * len(self.ids))
+        self.frequent = np.full(len(vocabulary.idf), -1, np.int32)
+        self.frequent[often] = np.arange(len(often))
+        common = self.frequent[terms] >= 0
+        self.tables = np.zeros((self.blocks, len(often), BLOCK), np.float32)
+        self.tables[places[common] // BLOCK, self.frequent[terms[common]], places[common] % BLOCK] = weights[common]
+        self.maxima = self.tables.max(axis=2, initial=0).T
+        by_term = np.flatnonzero(~common)
+        by_term = by_term[np.argsort(terms[by_term], kind="stable")]
+        self.starts = np.searchsorted(terms[by_term], np.arange(len(vocabulary.idf) + 1))
+        self.places, self.weights = places[by_term], weights[by_term]
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and similarities of the exact nearest examples of each vector."""
+        if not self.blocks:
+            return [(np.zeros(0, int), np.zeros(0))] * len(vectors)
+        row = np.repeat(np.arange(len(vectors)), [len(numbers) for numbers, _ in vectors])
+        terms, weights = (np.concatenate(part) for part in zip(*vectors))
+        often = self.frequent[terms]
+        queries = np.zeros((len(vectors), self.maxima.shape[0]), np.float32)
+        queries[row[often >= 0], often[often >= 0]] = weights[often >= 0]
+        rare, width = often < 0, self.blocks * BLOCK
+        starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
+        postings = _spread(starts, ends)
+        sums = np.bincount(np.repeat(row[rare] * width, ends - starts) + self.places[postings],
+                           np.repeat(weights[rare], ends - starts) * self.weights[postings], len(vectors) * width)
+        sums = sums.reshape(len(vectors), self.blocks, BLOCK)
+        bounds = sums.max(axis=2) + queries @ self.maxima
+
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
+        near, mark = np.zeros(sums.shape), np.zeros((len(vectors), 1))
         # The best blocks set a mark, and only blocks that could exceed it are searched after them.
-        for chosen in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            wanted = np.zeros(self.blocks, bool)
-            wanted[chosen] = bounds[chosen] > (near[-1] - 1e-6 if len(near) == NEIGHBOURS else 0)
-            taken = np.flatnonzero(wanted[blocks])
-            starts, ends = self.cells[cells[taken]], self.cells[cells[taken] + 1]
-            postings = _spread(starts, ends)
-            sums = np.bincount(self.places[postings], np.repeat(weights[taken], ends - starts) * self.weights[postings], len(self.ids))
-            hit = np.flatnonzero(sums > (near[-1] - 1e-6 if len(near) == NEIGHBOURS else 0))
-            if len(hit) > NEIGHBOURS:
-                hit = hit[sums[hit] >= np.partition(sums[hit], -NEIGHBOURS)[-NEIGHBOURS]]
-            places, near = np.r_[places, hit], np.r_[near, sums[hit]]
-            best = np.lexsort((places, -near))[:NEIGHBOURS]
-            places, near = places[best], near[best]
-        return places, near
-
-    def score(self, text: str | None) -> tuple[float, list]:
-        """Share of toxic votes, and the ids of the examples that voted."""
-        counts = Counter(WORD.findall((text or "").lower()))
-        if not counts:
-            return self.plain_score, []
-        places, near = self.nearest(*self.vocabulary.vector(counts))
-        votes = near ** SHARPNESS
-        share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-        return float(min(1.0, share)), [self.ids[p] for p in places[:3]]
+        for wanted in (first, None):
+            wanted = first if wanted is first else (bounds > mark - 1e-5) & ~first
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, block])
+                near[rows, block] = sums[rows, block] + queries[rows] @ self.tables[block]
+            if wanted is first and self.blocks > FIRST_BLOCKS:
+                seen = near[first].reshape(len(vectors), -1)
+                mark = np.partition(seen, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+        return [_best(values, least) for values, least in zip(near.reshape(len(vectors), width), mark[:, 0])]
+
+    def score(self, texts: list[str | None]) -> list[tuple[float, list]]:
+        """For each text the share of toxic votes, and the ids of the nearest examples."""
+        counts = [Counter(WORD.findall((text or "").lower())) for text in texts]
+        asked, found = [c for c in counts if c], []
+        for first in range(0, len(asked), QUERIES):
+            found += self.nearest([self.vocabulary.vector(c) for c in asked[first:first + QUERIES]])
+        scored, nearest = [], iter(found)
+        for c in counts:
+            if not c:
+                scored.append((self.plain_score, []))
+                continue
+            places, near = next(nearest)
+            votes = near ** SHARPNESS
+            share = (votes @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+            scored.append((float(min(1.0, share)), [self.ids[p] for p in places[:3]]))
+        return scored
+
+
+def _best(near: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the largest similarities, none of them below `least` or zero; of equal ones, the first."""
+    places = np.flatnonzero(near > max(least - 1e-5, 0))
+    values = np.round(near[places], 5)
+    best = np.argsort(-values, kind="stable")[:NEIGHBOURS]
+    return places[best], values[best]
+
+
+def telling_terms(examples: DataFrame, toxic: int, clean: int) -> list[Row]:
+    """Terms that toxic examples hold far more often than clean ones do."""
+    ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("clean") + 0.5) / max(clean, 1))
+    return count_terms(examples).where(ratio >= MIN_RATIO).orderBy("term").collect()
 
 
 def build_index(examples: DataFrame) -> ExampleIndex:
-    """Index of labelled examples (doc_id, text, toxic), a bounded sample whose words fit the driver."""
+    """Index of labelled examples (doc_id, text, toxic), a bounded sample.
+
+    Words are counted and vectors made in tasks. The driver only joins packed
+    numbers, some 400 for each example.
+    """
     totals = {row["toxic"]: row["n"] for row in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("clean") + 0.5) / max(clean, 1))
-    terms = (count_terms(examples).withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
-             .orderBy(F.desc("toxic"), F.desc("ratio"), "term").limit(MAX_TERMS).collect())
 
-    def idf(held: int) -> float:
-        return math.log((toxic + clean + 1) / (held + 1)) + 1
+    def idf(held: np.ndarray | int) -> np.ndarray | float:
+        return np.log((toxic + clean + 1) / (held + 1)) + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [Counter(WORD.findall((text or "").lower())) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"), pa.array(map(list, counts), pa.list_(pa.string())),
                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
 
-    rows = examples.select("doc_id", "text", "toxic").mapInArrow(
-        run, StructType([examples.schema["doc_id"], examples.schema["toxic"], StructField("words", ArrayType(StringType())),
-                         StructField("counts", ArrayType(IntegerType()))])).toArrow().sort_by("doc_id")
-    held = pc.value_counts(pc.list_flatten(rows.column("words")))
-    vocabulary = Vocabulary({word: idf(n) for word, n in zip(held.field(0).to_pylist(), held.field(1).to_pylist())},
-                            {row["term"]: idf(row["toxic"] + row["clean"]) for row in terms}, idf(0))
-    vectors = [vocabulary.vector(dict(zip(words.as_py(), counts.as_py()))) for words, counts in zip(rows.column("words"), rows.column("counts"))]
-    return ExampleIndex(vocabulary, vectors, rows.column("toxic").to_numpy().astype(int), rows.column("doc_id").to_pylist())
+    fields = [examples.schema["doc_id"], examples.schema["toxic"]]
+    counted = write_stage(examples.select("doc_id", "text", "toxic").mapInArrow(count, StructType(
+        [*fields, StructField("words", ArrayType(StringType())), StructField("counts", ArrayType(IntegerType()))])), "example-words")
+    words = (counted.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy("word").toArrow().combine_chunks())
+    listed = pa.concat_arrays(words["word"].chunks) if len(words) else pa.array([], pa.string())
+    telling = {row["term"]: float(idf(row["toxic"] + row["clean"])) for row in telling_terms(examples, toxic, clean)}
+    vocabulary = examples.sparkSession.sparkContext.broadcast(Vocabulary(listed, idf(words["n"].to_numpy()), telling, idf(0)))
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [vocabulary.value.vector(dict(zip(*row))) for row in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([vocabulary.value.place(numbers) for numbers, _ in found], pa.list_(pa.int32())),
+                 pa.array([numbers for numbers, _ in found], pa.list_(pa.int32())), pa.array([weights for _, weights in found], pa.list_(pa.float32()))],
+                ["doc_id", "toxic", "place", "terms", "weights"])
+
+    rows = (counted.mapInArrow(vectors, StructType([*fields, StructField("place", ArrayType(IntegerType())), StructField("terms", ArrayType(IntegerType())),
+                                                    StructField("weights", ArrayType(FloatType()))]))
+            .orderBy("place", "doc_id").drop("place").toArrow())
+    terms, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
+    return ExampleIndex(vocabulary.value, pc.list_value_length(rows["terms"]).to_numpy(), terms, weights,
+                        rows["toxic"].to_numpy().astype(int), rows["doc_id"].to_pylist())
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -234,7 +295,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                scored = [index.value.score(text) for text in part.column("text").to_pylist()]
+                scored = index.value.score(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], id_type)],
                     [*part.schema.names, "score", "evidence"])

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kestrel.llm import (
@@ -235,3 +236,30 @@ def test_pipeline_keeps_one_row_of_each_text(spark, tmp_path):
                           (corpus_pipeline.drop_contaminated, [(1, a), (3, b), (4, c), (5, c + " " + b)])):
         docs = stage(spark, docs, str(tmp_path))
         assert sorted(map(tuple, docs.collect())) == sorted(wanted)
+
+
+def test_nearest_examples_equal_exhaustive_search(spark, monkeypatch):
+    """Made-up texts of few words, so that many have copies and ties."""
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    rng = random.Random(11)
+    words = ["damn", *("".join(rng.choices("abc", k=3)) for _ in range(60))]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(400)]
+    table = spark.createDataFrame([(i, text, int("damn" in text)) for i, text in enumerate(texts)], "doc_id long, text string, toxic int")
+    index = toxicity.build_index(table.where("doc_id < 300"))
+    vectors = {}
+    for i, text in enumerate(texts):
+        numbers, weights = index.vocabulary.vector(toxicity.Counter(toxicity.WORD.findall(text)))
+        vectors[i] = dict(zip(numbers.tolist(), weights.tolist()))
+    asked = [i for i in range(400) if vectors[i]]
+    found = index.nearest([tuple(map(np.array, zip(*vectors[i].items()))) for i in asked])
+    for i, (places, near) in zip(asked, found):
+        every = sorted((sum(w * vectors[k].get(n, 0) for n, w in vectors[i].items()) for k in range(300)), reverse=True)
+        assert np.allclose(near, [x for x in every[:toxicity.NEIGHBOURS] if x > 5e-6], atol=2e-5)
+        assert np.allclose(near, [sum(w * vectors[index.ids[p]].get(n, 0) for n, w in vectors[i].items()) for p in places], atol=2e-5)
+
+
+def test_toxicity_of_odd_tables(spark, docs, nothing):
+    labelled = docs.select(*[c for c in docs.columns if c != "toxic"]).withColumn("toxic", F.lit(0))
+    assert toxicity.score_toxicity(nothing, labelled).count() == 0
+    without = toxicity.score_toxicity(docs, labelled.where("false")).collect()
+    assert len(without) == docs.count() and all(0 <= row["score"] < 0.3 and row["evidence"] == [] for row in without)
