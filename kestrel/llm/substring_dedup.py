@@ -41,6 +41,8 @@ SENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("start"
 #: Consecutive repeated strings of a document: offset of the first, and their number.
 RUN = np.dtype([("start", "<u4"), ("n", "<u4")])
 SETTLED, COMPARED, CROWDED = range(3)
+#: Stands for the anchor's place in marks that are settled before they travel.
+DONE = 255
 PLACE_BITS = 24
 #: Odd multiplier of the rolling hashes, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -149,8 +151,23 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, count, anchor[start] - start, hashes[anchor[start]], content
 
 
+def _repeated_here(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which segments equal one of a smaller document among the same texts."""
+    key = anchor ^ content * np.uint64(BASE)
+    order = np.lexsort((doc, key))
+    new = np.r_[True, key[order][1:] != key[order][:-1]][:len(order)]
+    repeated = np.empty(len(order), bool)
+    repeated[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return repeated
+
+
 def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """Packed segment marks by bucket of their anchors."""
+    """Packed segment marks by bucket of their anchors.
+
+    Segments that repeat within the texts of one call are settled there. They
+    travel to any bucket, so a line that all documents share sends only one mark
+    for each call to its own.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -162,7 +179,9 @@ def _anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 marks = np.empty(len(start), SENT)
                 marks["anchor"], marks["content"], marks["doc"], marks["n"], marks["at"] = anchor >> np.uint64(32), content, ids[owner], count, at
                 marks["start"] = start - np.r_[0, ends][owner]
-                bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+                done = _repeated_here(anchor, content, marks["doc"])
+                marks["at"][done] = DONE
+                bucket = np.where(done, marks["doc"] % buckets, (anchor % np.uint64(buckets)).astype(np.int64))
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
                 rows = [marks[order[a:b]].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])]
@@ -178,35 +197,37 @@ def _shared(marks: np.ndarray) -> dict[int, np.ndarray]:
     content may hold parts of others, and are compared; those of an anchor with
     very many of them are crowded.
     """
+    done, marks = marks[marks["at"] == DONE], marks[marks["at"] != DONE]
     marks = marks[np.lexsort((marks["doc"], marks["content"], marks["anchor"]))]
     new_anchor = np.r_[True, marks["anchor"][1:] != marks["anchor"][:-1]][:len(marks)]
     new_content = new_anchor | np.r_[True, marks["content"][1:] != marks["content"][:-1]][:len(marks)]
     first = marks["doc"][np.flatnonzero(new_content)][np.cumsum(new_content) - 1]
     contents = np.add.reduceat(new_content, np.flatnonzero(new_anchor), dtype=np.int64)[np.cumsum(new_anchor) - 1]
     compared = (marks["doc"] == first) & (contents > 1)
-    return {SETTLED: marks[marks["doc"] > first], COMPARED: marks[compared & (contents <= GROUP_SEGMENTS)],
+    return {SETTLED: np.concatenate([done, marks[marks["doc"] > first]]), COMPARED: marks[compared & (contents <= GROUP_SEGMENTS)],
             CROWDED: marks[compared & (contents > GROUP_SEGMENTS)]}
 
 
-def _by_document(anchors: DataFrame) -> DataFrame:
-    """For each bucket, document and kind: packed runs of settled marks, whole marks of others."""
+def _compared_marks(anchors: DataFrame) -> DataFrame:
+    """A row for each mark that matters, with its kind: the run of a settled one, the whole mark of others."""
     def run(table: pa.Table) -> pa.Table:
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), SENT).astype(MARK)
         marks["anchor"] |= np.uint64(table.column("bucket")[0].as_py() << 32)
-        ids, packed, kinds = [], [], []
+        parts = []
         for kind, found in _shared(marks).items():
-            found = found[np.argsort(found["doc"], kind="stable")]
-            cuts = np.flatnonzero(np.r_[True, found["doc"][1:] != found["doc"][:-1]][:len(found)]).tolist()
-            ids += found["doc"][cuts].tolist()
-            if kind == SETTLED:
-                found = _runs(found["start"], found["n"])
-            packed += [found[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(found)])]
-            kinds += [kind] * len(cuts)
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "kind": pa.array(kinds, pa.int32()), "marks": pa.array(packed, pa.binary())})
+            packed = _runs(found["start"], found["n"]) if kind == SETTLED else found
+            parts.append(pa.table({"doc_id": found["doc"], "kind": np.full(len(found), kind, np.int32), "marks": _one_each(packed)}))
+        return pa.concat_tables(parts)
 
     return anchors.groupBy("bucket").applyInArrow(run, "doc_id long, kind int, marks binary")
 
 
+def _one_each(packed: np.ndarray) -> pa.Array:
+    """The bytes of each element of an array."""
+    ends = np.arange(len(packed) + 1, dtype=np.int64) * packed.itemsize
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(packed), [None, pa.py_buffer(ends), pa.py_buffer(packed.tobytes())]).cast(pa.binary())
+
+
 def _runs(start: np.ndarray, n: np.ndarray | int) -> np.ndarray:
     runs = np.empty(len(start), RUN)
     runs["start"], runs["n"] = start, n
@@ -333,7 +354,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     keyed = docs.where("doc_id is not null")  # one source for both joins, so its rows are shuffled once
     n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    marks = write_stage(_by_document(_anchors(keyed, 1 + n_bytes // BUCKET_BYTES)), "segment-marks")
+    marks = write_stage(_compared_marks(_anchors(keyed, 1 + n_bytes // BUCKET_BYTES)), "segment-marks")
     repeats = (marks.where(F.col("kind") == SETTLED).select("doc_id", "marks")
                .unionByName(_compare(_segment_texts(keyed, marks.where(F.col("kind") == COMPARED))))
                .unionByName(_compare_crowded(_segment_texts(keyed, marks.where(F.col("kind") == CROWDED))))

@@ -93,6 +93,22 @@ def test_repeated_passages_equal_brute_force(spark, docs, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_crowded_anchors_give_the_same_strings(spark):
+    """Made-up segments around one anchor, compared by suffix array and string by string."""
+    rng = random.Random(8)
+    anchor = "sixteen bytes..."
+    rows = []
+    for doc in range(60):
+        before, after = ("".join(rng.choices("ab", k=34)) if rng.random() < 0.3 else half * 17 for half in ("ab", "ba"))
+        rows.append((1, doc, 100 * doc, 34, (before + anchor + after).encode()))
+    segs = spark.createDataFrame(rows, "anchor long, doc_id long, start long, at long, segment binary")
+    found = []
+    for compare in (substring_dedup._compare, substring_dedup._compare_crowded):
+        runs = [(row["doc_id"], *run) for row in compare(segs).collect() for run in np.frombuffer(row["marks"], substring_dedup.RUN).tolist()]
+        found.append({(doc, start + i) for doc, start, n in runs for i in range(n)})
+    assert found[0] == found[1] and len(found[0]) > 500
+
+
 def test_segments_beyond_16_mib():
     data = np.random.default_rng(7).integers(0, 256, (1 << 24) + 5000, np.uint8)
     for part in (data[-3000:], data[(1 << 24) - 1500:(1 << 24) + 1500]):
