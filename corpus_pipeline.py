@@ -17,8 +17,8 @@ from kestrel.llm.common import read_table, write_stage
 
 
 def _row_key(text_sha256: Column) -> Column:
-    """Integer that tells rows apart by doc_id and text, since different texts may share a doc_id."""
-    return F.xxhash64("doc_id", text_sha256)
+    """Tells rows apart by doc_id and text, since different texts may share a doc_id."""
+    return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), text_sha256)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    keyed = _keyed(docs)
+    keyed = write_stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
     found = simhash.find_near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     members = write_stage(keyed.select("row_key", "doc_id").join(found.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key"), "near-copies")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))["row_key"]
