@@ -254,6 +254,25 @@ def test_pipeline_keeps_one_row_of_each_text(spark, tmp_path):
         assert sorted(map(tuple, docs.collect())) == sorted(wanted)
 
 
+def test_whole_pipeline(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    texts = [" ".join(rng.choices(words, k=50)) for _ in range(80)]
+    toxic, item = texts[3], texts[4]
+    rows = [*enumerate(texts), (100, toxic), (101, texts[10]), (102, "Intro. " + item), (103, None)]
+    tables = {"documents": (rows, "doc_id long, text string"), "benchmark": ([(1, item)], "item_id long, text string"),
+              "labels": ([(i, 1, int(i == 3)) for i in range(80)], "doc_id long, quality int, toxic int")}
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/nothing/{name}.parquet")
+    kept = {row["doc_id"]: row["text"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    wanted = dict(rows) | {103: ""}
+    for gone in (3, 4, 10, 100, 102):  # toxic ones, benchmark passages, and the copy with the smaller id
+        del wanted[gone]
+    assert kept == wanted
+    assert corpus_pipeline.run(spark, f"{tmp_path}/nothing").count() == 0
+
+
 def test_nearest_examples_equal_exhaustive_search(spark, monkeypatch):
     """Made-up texts of few words, so that many have copies and ties."""
     monkeypatch.setattr(toxicity, "BLOCK", 8)
