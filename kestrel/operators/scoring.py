@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import round_half_up
 from kestrel.operators.record import GROWTH_INPUTS
+from kestrel.session import write_stage
 
 # Sector of each model (the general model covers three sectors).
 MODEL_SECTORS = {
@@ -213,23 +214,22 @@ def standardize_by_model(table: DataFrame, cols: list[str]) -> DataFrame:
 
     The statistics are one row per model (a handful), broadcast to the rows.
     """
-    stats = table.groupBy("model").agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                                       *[F.stddev_samp(c).alias(f"s_{c}") for c in cols])
+    values = table.select("model", F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("place", "value"))
+    stats = (values.groupBy("model", "place").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("spread"))
+             .groupBy("model").agg(F.sort_array(F.collect_list(F.struct("place", "mean", "spread"))).alias("stats")))
     j = table.join(F.broadcast(stats), "model")
     z = []
-    for c in cols:
-        sd = F.coalesce(F.col(f"s_{c}"), F.lit(0.0))
-        z.append(F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"m_{c}")) / sd)
+    for place, c in enumerate(cols):
+        own = F.col("stats")[place]
+        z.append(F.when(F.coalesce(own["spread"], F.lit(0.0)) == 0, F.lit(0.0)).otherwise((F.col(c) - own["mean"]) / own["spread"])
                  .alias(f"z_{c}"))
     return j.select(*table.columns, *z)
 
 
-def _dot(weights: list[float], cols: list[str]) -> Column:
-    total = F.lit(0.0)
-    for w, c in zip(weights, cols):
-        if w != 0.0:
-            total = total + F.lit(w) * F.col(c)
-    return total
+def _dot(weights: list[float], inputs: Column) -> Column:
+    """Weighted sum of an array of inputs."""
+    products = F.zip_with(inputs, F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
 def sigmoid(x: Column) -> Column:
@@ -279,27 +279,31 @@ def calibrate(p: Column, q1: Column, q2: Column, k: Column) -> Column:
 def score_models(table: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
     """Risk score (0-100, 1 decimal) and the dimension sub-scores for every row of ``table``."""
     columns = {term: input_column(term) for model in models.values() for term in model.dimensions}
-    z = standardize_by_model(table, sorted(set(columns.values())))
+    inputs = F.lit(None).cast("array<double>")
+    for model, linear in models.items():
+        inputs = F.when(F.col("model") == model, F.array(*[F.col(f"z_{columns[term]}") for term in linear.dimensions])).otherwise(inputs)
+    # Written once and as arrays: inlined into every member's sum, the inputs would make expressions too large to compile.
+    z = write_stage(standardize_by_model(table, sorted(set(columns.values()))).select(
+        "model", "company_id", "company_name", "sector", "platform_name", "platform_state", inputs.alias("inputs")))
     prob = F.lit(None).cast("double")
     ensemble = F.lit(None).cast("double")
     subs = {d: F.lit(None).cast("double") for d in DIMENSIONS}
     for model, linear in models.items():
-        cols = {term: f"z_{columns[term]}" for term in linear.dimensions}
         is_model, n_members = F.col("model") == model, len(linear.members)
-        mean_w = {term: sum(w[i] for w, _ in linear.members) / n_members for i, term in enumerate(cols)}
+        mean_w = [sum(w[i] for w, _ in linear.members) / n_members for i in range(len(linear.dimensions))]
         mean_b = sum(b for _, b in linear.members) / n_members
-        member_p = [sigmoid(_dot(w, list(cols.values())) + b) for w, b in linear.members]
+        member_p = [sigmoid(_dot(w, F.col("inputs")) + b) for w, b in linear.members]
         prob = F.when(is_model, sum(member_p, F.lit(0.0)) / n_members).otherwise(prob)
         if model in ENSEMBLE_MEMBERS:
             score = sum((100 * F.pow(p, ENSEMBLE_EXPONENT) for p in member_p), F.lit(0.0)) / n_members
             ensemble = F.when(is_model, score).otherwise(ensemble)
         for dim in DIMENSIONS:
-            group = [term for term, dimension in linear.dimensions.items() if dimension == dim]
-            if not group:
+            size = list(linear.dimensions.values()).count(dim)
+            if not size:
                 continue
-            lin = _dot([mean_w[term] for term in group], [cols[term] for term in group])
+            lin = _dot([w if dimension == dim else 0.0 for w, dimension in zip(mean_w, linear.dimensions.values())], F.col("inputs"))
             if model in ENSEMBLE_MEMBERS:
-                g = F.pow(sigmoid(lin + mean_b * len(group) / len(cols)), ENSEMBLE_SUBSCORE_EXPONENTS[dim])
+                g = F.pow(sigmoid(lin + mean_b * size / len(mean_w)), ENSEMBLE_SUBSCORE_EXPONENTS[dim])
             else:
                 g = sigmoid(lin)
             subs[dim] = F.when(is_model, round_half_up(100 * g, 1)).otherwise(subs[dim])
