@@ -58,7 +58,6 @@ def test_auc_counts_pairs_and_ignores_the_scale(spark):
         assert [row["auc"] for row in hist.warning_backtest(scores).collect()] == pytest.approx([wanted, wanted])
 
 
-def test_first_version():
-    from pyspark.sql import SparkSession
-    rows = SparkSession.getActiveSession().range(0, 45).select("id", hist.first_version(F.col("id"), [10, 20, 40]).alias("place")).collect()
+def test_first_version(spark):
+    rows = spark.range(0, 45).select("id", hist.first_version(F.col("id"), [10, 20, 40]).alias("place")).collect()
     assert all(row["place"] == sum(day < row["id"] for day in (10, 20, 40)) for row in rows)
