@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +137,7 @@ LEGAL_FORMS = [
     "集团", "公司",
 ]
 
-# Industry words stripped from the end of a trade name, longest first.
+# Industry words known from the start, so that a small registry has some too.
 INDUSTRY_TERMS = [
     "金融信息服务", "供应链管理", "融资租赁", "融资担保", "小额贷款", "电子商务", "餐饮管理",
     "网络科技", "信息技术", "信息科技", "生物科技", "环保科技", "文化传媒", "商务咨询",
@@ -142,41 +145,115 @@ INDUSTRY_TERMS = [
     "实业", "科技", "咨询", "投资", "担保", "控股", "传媒", "租赁", "保理", "商贸",
 ]
 
-# Administrative suffixes of a leading place name (province, city, county, district).
-_PLACE_PREFIX = r"^[\p{IsHan}]{2,3}?(?:自治区|省|市|县|区)"
+# Administrative suffixes of a place name (autonomous region, province, city, county, district).
+_PLACE_SUFFIX = "(?:自治区|省|市|县|区)"
+_PLACE_PREFIX = r"^[\p{IsHan}]{2,3}?" + _PLACE_SUFFIX
+
+# When a run of characters at an end of company names counts as a generic term.
+TERM_LENGTH = 8          # longest term
+TERM_SHARE = 0.002       # share of the distinct names that have it at that end
+TERM_NAMES = 5           # and at least this many of them
+TERM_COHESION = 0.08     # share with which each further character follows the ones before it
+
+
+@dataclass(frozen=True)
+class GenericTerms:
+    """Runs that open names (places) and runs that close them (industries)."""
+
+    openings: tuple[str, ...] = ()
+    endings: tuple[str, ...] = ()
 
 
 def _alternation(words: Sequence[str]) -> str:
-    return "|".join(sorted((w.replace("(", r"\(").replace(")", r"\)") for w in words),
-                           key=len, reverse=True))
+    return "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+
 
+def without_legal_form(name) -> "F.Column":
+    """The trimmed name without its legal-form ending, which is a closed list."""
+    return F.regexp_replace(F.trim(name), f"(?:{_alternation(LEGAL_FORMS)})$", "")
 
-def trade_name(name, place_terms: Sequence[str] = ()) -> "F.Column":
+
+def _generic_runs(counts: dict[str, int]) -> list[str]:
+    """Runs that hold together inside and are followed by anything, from counts by run.
+
+    ``counts`` has every run that half of the least number of names share, and the
+    empty run with the number of all names. One character more than such a run is
+    where the distinctive part begins, however common it is, and no longer term.
+    """
+    least = max(TERM_NAMES, TERM_SHARE * counts.get("", 0))
+    strongest: dict[str, int] = defaultdict(int)
+    for run, n in counts.items():
+        if run:
+            strongest[run[:-1]] = max(strongest[run[:-1]], n)
+    terms = {
+        run for run, n in counts.items()
+        if 2 <= len(run) <= TERM_LENGTH and n >= least and strongest[run] <= n / 2
+        and all(counts[run[:i + 1]] >= TERM_COHESION * counts[run[:i]] for i in range(1, len(run)))}
+    return sorted(run for run in terms if run[:-1] not in terms)
+
+
+def _first_runs(side: str, text) -> "F.Column":
+    """``side, run`` for each run that starts the text, the empty one included."""
+    lengths = F.sequence(F.lit(0), F.least(F.length(text), F.lit(TERM_LENGTH + 1)))
+    return F.transform(lengths, lambda i: F.struct(F.lit(side).alias("side"),
+                                                   F.substring(text, F.lit(1), i).alias("run")))
+
+
+def learn_generic_terms(companies: DataFrame) -> GenericTerms:
+    """Place and industry terms, learned from how freely names go on beside them.
+
+    Inside a term the next character is nearly settled by the ones before it;
+    where the term stops and the distinctive part begins, many characters can
+    follow. Names are read from the left for places and from the right for
+    industries. Repeated names count once.
+
+    Counting is one aggregation with a partial step before the shuffle. At most
+    ``1 / share`` runs of one length can each have that share of the names, so the
+    rows read below hold every run that can matter, whatever the registry's size.
+    An empty registry has no terms.
+    """
+    base = (companies.select(without_legal_form(F.col("company_name")).alias("base"))
+            .where(F.length("base") > 0).distinct())
+    runs = [_first_runs("openings", F.col("base")), _first_runs("endings", F.reverse("base"))]
+    most = int(2 * (TERM_LENGTH + 2) * 2 / TERM_SHARE)
+    rows = (base.select(F.explode(F.concat(*runs)).alias("r")).groupBy("r.side", "r.run").count()
+            .where((F.col("count") >= TERM_NAMES / 2) | (F.col("run") == ""))
+            .orderBy(F.desc("count"), "side", "run").limit(most).collect())
+    counts: dict[str, dict[str, int]] = {"openings": {}, "endings": {}}
+    for r in rows:
+        counts[r["side"]][r["run"]] = r["count"]
+    return GenericTerms(tuple(_generic_runs(counts["openings"])),
+                        tuple(run[::-1] for run in _generic_runs(counts["endings"])))
+
+
+def trade_name(name, place_terms: Sequence[str] = (),
+               terms: GenericTerms = GenericTerms()) -> "F.Column":
     """The distinctive part of a company name.
 
-    Strips a legal-form ending, a leading place (a known region name or two
-    to three characters ending in an administrative suffix) and a trailing
-    industry word. Falls back to the name without its legal form when
-    nothing distinctive is left.
+    Strips a legal-form ending, a leading place (a known region name, a learned
+    opening, or two to three characters ending in an administrative suffix) and
+    trailing industry words, known or learned. Falls back to the name without
+    its legal form when nothing distinctive is left.
     """
-    base = F.regexp_replace(F.trim(name), f"(?:{_alternation(LEGAL_FORMS)})$", "")
-    stripped = base
-    if place_terms:
-        stripped = F.regexp_replace(stripped, f"^(?:{_alternation(place_terms)})", "")
+    base = without_legal_form(name)
+    places = _alternation([*place_terms, *terms.openings])
+    stripped = F.regexp_replace(base, f"^(?:{places}){_PLACE_SUFFIX}?", "") if places else base
     stripped = F.regexp_replace(stripped, _PLACE_PREFIX, "")
-    stripped = F.regexp_replace(stripped, f"(?:{_alternation(INDUSTRY_TERMS)})+$", "")
+    stripped = F.regexp_replace(stripped, f"(?:{_alternation([*INDUSTRY_TERMS, *terms.endings])})+$", "")
     return F.when(F.length(stripped) >= 2, stripped).otherwise(base)
 
 
-def extract_trade_names(companies: DataFrame, regions: DataFrame | None = None,
-                        place_terms: Sequence[str] = ()) -> DataFrame:
+def extract_trade_names(companies: DataFrame, place_terms: Sequence[str] = (),
+                        terms: GenericTerms | None = None) -> DataFrame:
     """``company_id, company_name, trade_name`` for each company.
 
     ``place_terms`` are region names (e.g. from the region-code table), a
-    bounded dimension passed as literals.
+    bounded dimension passed as literals. Generic terms are learned from the
+    companies themselves unless given.
     """
+    terms = learn_generic_terms(companies) if terms is None else terms
     return companies.select("company_id", "company_name",
-                            trade_name(F.col("company_name"), place_terms).alias("trade_name"))
+                            trade_name(F.col("company_name"), place_terms, terms).alias("trade_name"))
 
 
 def blacklist_name_match(trade_names: DataFrame, lists: DataFrame) -> DataFrame:
