@@ -38,6 +38,9 @@ _COUNTER_MARKS = MARKS[:8]
 DETAIL_COUNTERS = ["hearings", "judgments", "court_notices", "penalties", "enforcements",
                    "defaults", "abnormal"]
 
+# Most nodes in one row of the detail view; larger groups span several rows.
+DETAIL_NODES_PER_ROW = 10_000
+
 # Neighbour groups of the detail view; "all" covers hop 1 only.
 DETAIL_GROUPS = ["all", "blacklisted", "high_tier", "in_cohort", "similar_name",
                  "same_address", "revoked"]
@@ -197,15 +200,14 @@ def risky_counts(nodes: DataFrame, high_tier: DataFrame, blacklisted: DataFrame)
                                 _count(F.col("black")).alias("black_nodes"))
 
 
-def neighbour_details(pn: DataFrame, trade_names: DataFrame, counters: DataFrame,
-                      risky: DataFrame) -> DataFrame:
-    """Per ego and group, a map from neighbour node to its ten measures.
+def neighbour_measures(pn: DataFrame, trade_names: DataFrame, counters: DataFrame,
+                       risky: DataFrame) -> DataFrame:
+    """``ego, group, node, measures`` for each neighbour and each group it is in.
 
     Groups: all (hop 1 only), blacklisted, high_tier, in_cohort,
     similar_name, same_address and revoked (within 3 hops). Measures: seven
     evidence counters, out-degree, and the node's own high-tier and
-    blacklisted neighbour counts. Maps are built per (ego, group); an ego's
-    graph is bounded by the hub cap.
+    blacklisted neighbour counts.
     """
     flagged = with_similar_names(pn, trade_names)
     member = {
@@ -225,10 +227,39 @@ def neighbour_details(pn: DataFrame, trade_names: DataFrame, counters: DataFrame
     measured = rows.join(c, "node", "left").join(r, "node", "left")
     measures = F.struct(*[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x)
                           for x in DETAIL_COUNTERS + ["out_degree", "high_nodes", "black_nodes"]])
-    return (measured.groupBy("ego", "group")
-            .agg(F.count(F.lit(1)).alias("nodes"),
-                 F.map_from_entries(F.array_sort(F.collect_list(F.struct("node", measures))))
-                 .alias("details")))
+    return measured.select("ego", "group", "node", measures.alias("measures"))
+
+
+def nest_in_parts(measured: DataFrame, per_row: int = DETAIL_NODES_PER_ROW) -> DataFrame:
+    """``ego, group, part, nodes, details``: maps from node to measures of at most ``per_row`` nodes.
+
+    A group within the bound is one row, part 0. A larger one is dealt by a hash
+    of the node into a power of two of buckets, about half full, so no task holds
+    a hub's whole group, and a node keeps its bucket until the group doubles. A
+    bucket that is over the bound by chance is cut in node order. ``nodes``
+    counts the entries of the row; the parts of a group share no node.
+    """
+    large = (measured.groupBy("ego", "group").agg(F.count(F.lit(1)).alias("size"))
+             .where(F.col("size") > per_row)
+             .select("ego", "group",
+                     F.pow(F.lit(2), F.ceil(F.log2(2 * F.col("size") / per_row))).cast("long").alias("buckets")))
+    dealt = (measured.join(large, ["ego", "group"], "left")
+             .withColumn("buckets", F.coalesce("buckets", F.lit(1)))
+             .withColumn("bucket", F.pmod(F.xxhash64("node"), F.col("buckets"))))
+    place = F.row_number().over(Window.partitionBy("ego", "group", "bucket").orderBy("node"))
+    cut = dealt.withColumn("cut", F.floor((place - 1) / per_row))
+    return (cut.groupBy("ego", "group", "bucket", "cut")
+            .agg(F.first("buckets").alias("buckets"), F.count(F.lit(1)).alias("nodes"),
+                 F.map_from_entries(F.array_sort(F.collect_list(F.struct("node", "measures"))))
+                 .alias("details"))
+            .select("ego", "group", (F.col("bucket") + F.col("cut") * F.col("buckets")).alias("part"),
+                    "nodes", "details"))
+
+
+def neighbour_details(pn: DataFrame, trade_names: DataFrame, counters: DataFrame,
+                      risky: DataFrame, per_row: int = DETAIL_NODES_PER_ROW) -> DataFrame:
+    """Per ego and group, maps from neighbour node to its ten measures, in parts of bounded size."""
+    return nest_in_parts(neighbour_measures(pn, trade_names, counters, risky), per_row)
 
 
 def own_profile(pn: DataFrame, counters: DataFrame, change_histogram: DataFrame) -> DataFrame:
