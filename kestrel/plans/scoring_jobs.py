@@ -87,9 +87,9 @@ def evidence_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = table_path(data_dir, "firm_events")
     feed = hashlib.sha256(source.encode()).hexdigest()[:16]
-    root = f"{durable_root(spark)}/evidence-stream-{feed}{_feed_version(spark, source)}"
+    root = f"{durable_root(spark)}/evidence-counts-{feed}{_feed_version(spark, source)}"
     # A glob names the one file, since a file stream reads folders or patterns.
     paths = es.StreamPaths(source=source.replace(".parquet", ".parque[t]"), counted=f"{root}/counted",
-                           late=f"{root}/late", checkpoint=f"{root}/checkpoints")
+                           counts=f"{root}/counts", late=f"{root}/late", checkpoint=f"{root}/checkpoints")
     es.run_evidence_stream(spark, paths)
     return es.read_counts(spark, paths)

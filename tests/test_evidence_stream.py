@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import scoring_jobs
+from kestrel.sources.schemas import TABLES
 from kestrel.streaming import evidence_stream as es
 from kestrel.streaming.evidence_stream_sql import MONTHLY_EVIDENCE_COUNTS_SQL
 from tests.compare import assert_same, rows_of, spark_rows
@@ -28,8 +30,8 @@ def _split_feed(spark, data_dir: str, parts: int) -> list[str]:
 
 def _paths(source: str) -> es.StreamPaths:
     root = tempfile.mkdtemp(prefix="stream-")
-    return es.StreamPaths(source=source, counted=f"{root}/counted", late=f"{root}/late",
-                          checkpoint=f"{root}/ck")
+    return es.StreamPaths(source=source, counted=f"{root}/counted", counts=f"{root}/counts",
+                          late=f"{root}/late", checkpoint=f"{root}/ck")
 
 
 def _stage(files: list[str]) -> str:
@@ -72,6 +74,38 @@ def test_restart_does_not_double_count(spark, odd):
     assert late.where(~F.col("late")).count() == 0
 
 
+def test_a_repeated_batch_changes_nothing(spark, odd):
+    """A batch is run again when the stream stopped after writing and before its commit."""
+    paths = _paths("")
+    rows = es.evidence_rows(spark.read.parquet(os.path.join(odd, "firm_events.parquet"))).where(~F.col("late"))
+    for path, schema in ((paths.counted, es.EVENT_SCHEMA), (paths.counts, es.COUNT_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(path)
+    for batch in (rows, rows.where(F.col("kind") == "hearing"), rows):
+        es.add_batch(batch, paths)
+    counted = spark.read.parquet(paths.counted)
+    assert counted.count() == counted.select("event_id").distinct().count()
+    assert_same(es.read_counts(spark, paths), MONTHLY_EVIDENCE_COUNTS_SQL, odd)
+
+
+def test_a_batch_renews_only_the_keys_it_touches(spark):
+    day = dt.date(2024, 3, 5)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    paths = _paths(feed)
+
+    def arrive(*events: tuple[int, str]) -> None:
+        rows = [{"event_id": e, "company_id": c, "kind": "tender", "event_date": day,
+                 "ingested_at": dt.datetime(2024, 3, 6)} for e, c in events]
+        spark.createDataFrame(rows, TABLES["firm_events"]).coalesce(1).write.mode("append").parquet(feed)
+        es.run_evidence_stream(spark, paths)
+
+    arrive((1, "a"), (2, "b"), (2, "b"))
+    arrive((1, "a"), (3, "a"))
+    stored = spark.read.parquet(paths.counts).select("company_id", "n").collect()
+    assert sorted(map(tuple, stored)) == [("a", 1), ("a", 2), ("b", 1)]
+    got = {r.company_id: r.n for r in es.read_counts(spark, paths).collect()}
+    assert got == {"a": 2, "b": 1}
+
+
 def test_job_resumes_when_new_files_arrive(spark, odd):
     files = _split_feed(spark, odd, 4)
     data_dir = tempfile.mkdtemp(prefix="tables-")
@@ -82,9 +116,9 @@ def test_job_resumes_when_new_files_arrive(spark, odd):
             shutil.copy(f, feed)
         counts = scoring_jobs.evidence_counts_stream(spark, data_dir)
     assert_same(counts, MONTHLY_EVIDENCE_COUNTS_SQL, odd)
-    # Three calls share one sink, and each event is in it once.
-    [sink] = {os.path.dirname(f) for f in counts.inputFiles()}
-    counted = spark.read.parquet(sink)
+    # Three calls share one folder, and each event is in its table once.
+    [root] = {os.path.dirname(os.path.dirname(f)) for f in counts.inputFiles()}
+    counted = spark.read.parquet(f"{root.removeprefix('file://')}/counted")
     assert counted.count() == counted.select("event_id").distinct().count()
 
 
