@@ -556,10 +556,13 @@ def _burst_counts(an: DataFrame, edges: DataFrame, branch_names: DataFrame | Non
         pairs = pairs.join(branch_names.withColumnRenamed("branch_name", "t_name"),
                            "t_name", "left_semi")
     day = F.datediff(F.col("esdate"), F.lit("1970-01-01").cast("date"))
+    # One row per founding day first, so that the window of an investor with any number
+    # of investees has no more rows than there are days.
+    days = (pairs.select("ego", "src", F.col("s_hop").alias("hop"), day.alias("day"))
+            .groupBy("ego", "src", "hop", "day").agg(F.count(F.lit(1)).alias("n")))
     w = (Window.partitionBy("ego", "src").orderBy("day")
          .rangeBetween(0, BURST_WINDOW_DAYS - 1))
-    counted = pairs.select("ego", "src", F.col("s_hop").alias("hop"), day.alias("day")).withColumn(
-        "k", F.count(F.lit(1)).over(w))
+    counted = days.withColumn("k", F.sum("n").over(w))
     best = counted.groupBy("ego").agg(*[
         F.max(F.when((F.col("hop") == d) & (F.col("k") >= 2), F.col("k"))).alias(f"x_{d}")
         for d in range(4)])
