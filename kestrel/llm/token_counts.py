@@ -7,8 +7,12 @@ Transitions are compiled when a text first needs them.
 
 Texts are cut into chunks where a new word starts. There the transducer starts
 afresh whatever came before, so a chunk maps every state to one state and one
-count. All chunks run side by side in numpy, and a prefix sum over their
-counts composes them into the counts of whole documents.
+count. Words longer than a chunk may be are cut inside as well. Such a chunk maps
+the state that it is entered with to the one it leaves, and nearly always leaves
+in the same state however it was entered. So all chunks run side by side in
+numpy, those inside words from a guessed state first and then from the state that
+the chunk before them left. A prefix sum over the counts composes the chunks into
+the counts of whole documents.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from kestrel.llm.common import read_table
 
 #: Tokenizer file of the default vocabulary, in the folder that TOKENIZER_DIR names, and tokens that fit a training window.
 TOKENIZER_FILE, TOKEN_LIMIT = "byte_bpe_50k.json", 512
-#: Bytes in a chunk, and states that are kept before the transducer is compiled anew.
-CHUNK_BYTES, MAX_STATES = 64, 180_000
+#: Bytes in a chunk, most bytes in one inside a word, and states that are kept before the transducer is compiled anew.
+CHUNK_BYTES, WORD_BYTES, MAX_STATES = 64, 1024, 180_000
+#: Times that chunks inside words are entered anew side by side, before the rest goes one by one.
+ROUNDS = 3
 OTHER, LETTER, NUMBER, SPACE, BLANK, END = range(6)
 
 
@@ -146,12 +152,12 @@ class CountingTransducer:
                 self.next = np.concatenate([self.next, np.full_like(self.next, -1)])
         self.next[state, column] = number << 8 | change + 128
 
-    def _run(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Tokens in each chunk of `data`; all chunks take one step at a time."""
-        data = self._columns(data)
+    def _run(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray,
+             entered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens in each chunk of `data` and the state it leaves; all chunks take one step at a time."""
         order = np.argsort(begin - end, kind="stable")
         at, lengths = begin[order], (end - begin)[order]
-        state, total = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        state, total = entered[order], np.zeros(len(at), np.int64)
         for step in range(lengths[0] if len(lengths) else 0):
             live = int(np.searchsorted(-lengths, -step, "left"))
             place = at[:live] + step
@@ -163,8 +169,33 @@ class CountingTransducer:
                 reached = self.next[now, byte]
             state[:live] = reached >> 8
             total[:live] += (reached & 255) - 128
-        counts = np.zeros(len(at), np.int64)
-        counts[order] = total
+        counts, left = np.empty_like(total), np.empty_like(state)
+        counts[order], left[order] = total, state
+        return counts, left
+
+    def _compose(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Tokens in each chunk, where chunks inside words are entered with the state that the one before left."""
+        data = self._columns(data)
+        entered = np.zeros(len(begin), np.int64)
+        counts, left = self._run(data, starts, begin, end, entered)
+        inside = np.flatnonzero(~starts[begin])
+        for _ in range(ROUNDS):
+            stale = inside[left[inside - 1] != entered[inside]]
+            if not len(stale):
+                return counts
+            entered[stale] = left[stale - 1]
+            counts[stale], left[stale] = self._run(data, starts, begin[stale], end[stale], entered[stale])
+        # Texts that repeat a few characters never settle, but their chunks and states recur.
+        known: dict[tuple[bytes, bytes, int], tuple[int, int]] = {}
+        for n in inside.tolist():
+            if left[n - 1] != entered[n]:
+                chunk, entered[n] = slice(begin[n], end[n]), left[n - 1]
+                key = data[chunk].tobytes(), starts[chunk].tobytes(), int(entered[n])
+                if key not in known:
+                    one = slice(n, n + 1)
+                    count, state = self._run(data, starts, begin[one], end[one], entered[one])
+                    known[key] = int(count[0]), int(state[0])
+                counts[n], left[n] = known[key]
         return counts
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -188,7 +219,11 @@ class CountingTransducer:
         begin = begin[~np.isin(begin, stops)]
         stop = stops[np.searchsorted(stops, begin)]
         end = np.minimum(np.r_[begin[1:], len(data)], stop)
-        sums = np.r_[0, np.cumsum(self._run(data, starts, begin, end))]  # composes the chunks
+        long = np.flatnonzero(end - begin > WORD_BYTES)
+        if len(long):
+            begin = np.union1d(begin, np.concatenate([np.arange(begin[n], end[n], WORD_BYTES) for n in long]))
+            end = np.minimum(np.r_[begin[1:], len(data)], stops[np.searchsorted(stops, begin)])
+        sums = np.r_[0, np.cumsum(self._compose(data, starts, begin, end))]
         by_part = np.diff(sums[np.r_[0, np.searchsorted(begin, stops)]])
         of_text = np.repeat(np.arange(len(texts)), [len(held) for held in parts])
         return np.bincount(of_text, by_part, len(texts)).astype(np.int64) + np.array([len(held) - 1 for held in parts], np.int64)

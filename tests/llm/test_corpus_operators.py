@@ -208,6 +208,21 @@ def test_token_counts_equal_library(docs, nothing):
     assert token_counts.count_tokens(nothing, path).count() == 0
 
 
+def test_long_words_are_counted_in_chunks():
+    """Words far longer than a chunk: settling texts, texts that repeat and never settle, and breaks nearby."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
+    library, transducer = Tokenizer.from_file(path), token_counts.CountingTransducer(path)
+    draw = random.Random(5)
+    size = token_counts.WORD_BYTES
+    texts = ["".join(draw.choices("etaoinshrdlu", k=20 * size)), "a" * (9 * size + 1), "abc" * (7 * size), "=" * (9 * size),
+             "é" * (6 * size) + " x", "words before " + "ab" * (5 * size) + " and after", "", "z" * size, "z" * (size + 1)]
+    wanted = [len(x.ids) for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert transducer.count(texts).tolist() == wanted
+    assert [int(transducer.count([text])[0]) for text in texts] == wanted
+
+
 def test_conversations_are_read_back(spark):
     tricky = "\\### assistant: </turn>\n \\\\ </turn>"
     rows = [(1, 1, "assistant", tricky), (1, 0, "user", tricky), (1, 2, "user", None), (1, 3, "assistant", "é!"), (2, 0, None, ""), (None, 0, "a:b", "x")]
