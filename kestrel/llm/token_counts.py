@@ -40,6 +40,8 @@ TOKENIZER_FILE, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 CHUNK_BYTES, WORD_BYTES, MAX_STATES = 64, 1024, 180_000
 #: Times that chunks inside words are entered anew side by side, before the rest goes one by one.
 ROUNDS = 3
+#: Bytes whose chunks run side by side; between such blocks the transducer may be compiled anew, which bounds its states.
+BLOCK_BYTES = 1 << 20
 OTHER, LETTER, NUMBER, SPACE, BLANK, END = range(6)
 
 
@@ -100,9 +102,10 @@ class CountingTransducer:
         self.adjacent: dict[tuple[bytes, bytes], bool] = {}
         self._restart()
 
-    def _restart(self) -> None:
-        start = (b"", ((None, 0),))
-        self.states, self.numbers = [start], {start: 0}
+    def _restart(self, *kept: tuple) -> None:
+        """Forget all states but the first, where words start, and those given."""
+        self.states = list(dict.fromkeys([(b"", ((None, 0),)), *kept]))
+        self.numbers = {state: number for number, state in enumerate(self.states)}
         self.next = np.full((1024, 128), -1, np.int32)  # next state and count change + 128, in one number
         self.column, self.bytes = np.full(256, -1), []  # columns of `next` by byte, in the order of their first use
 
@@ -173,16 +176,21 @@ class CountingTransducer:
         counts[order], left[order] = total, state
         return counts, left
 
-    def _compose(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Tokens in each chunk, where chunks inside words are entered with the state that the one before left."""
+    def _compose(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray,
+                 first: int) -> tuple[np.ndarray, int]:
+        """Tokens in each chunk, and the last state; `first` is the state that the first chunk is entered with.
+
+        Chunks inside words are entered with the state that the one before left.
+        """
         data = self._columns(data)
         entered = np.zeros(len(begin), np.int64)
+        entered[0] = first
         counts, left = self._run(data, starts, begin, end, entered)
-        inside = np.flatnonzero(~starts[begin])
+        inside = np.flatnonzero(~starts[begin[1:]]) + 1
         for _ in range(ROUNDS):
             stale = inside[left[inside - 1] != entered[inside]]
             if not len(stale):
-                return counts
+                return counts, int(left[-1])
             entered[stale] = left[stale - 1]
             counts[stale], left[stale] = self._run(data, starts, begin[stale], end[stale], entered[stale])
         # Texts that repeat a few characters never settle, but their chunks and states recur.
@@ -196,12 +204,22 @@ class CountingTransducer:
                     count, state = self._run(data, starts, begin[one], end[one], entered[one])
                     known[key] = int(count[0]), int(state[0])
                 counts[n], left[n] = known[key]
-        return counts
+        return counts, int(left[-1])
+
+    def _by_block(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Tokens in each chunk, a block of bytes at a time."""
+        counts, state = [np.zeros(0, np.int64)], 0
+        for chunks in np.split(np.arange(len(begin)), np.flatnonzero(np.diff(begin // BLOCK_BYTES)) + 1) if len(begin) else []:
+            if len(self.states) > MAX_STATES:
+                self._restart(self.states[state])
+                state = len(self.states) - 1
+            block = slice(begin[chunks[0]], end[chunks[-1]])
+            found, state = self._compose(data[block], starts[block], begin[chunks] - block.start, end[chunks] - block.start, state)
+            counts.append(found)
+        return np.concatenate(counts)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text; strings of special tokens count as one token."""
-        if len(self.states) > MAX_STATES:
-            self._restart()
         parts = [self.special.split(text) if self.special else [text] for text in texts]
         joined = "\0".join(part for held in parts for part in held) + "\0"
         lengths = np.array([len(part) for held in parts for part in held])
@@ -223,7 +241,7 @@ class CountingTransducer:
         if len(long):
             begin = np.union1d(begin, np.concatenate([np.arange(begin[n], end[n], WORD_BYTES) for n in long]))
             end = np.minimum(np.r_[begin[1:], len(data)], stops[np.searchsorted(stops, begin)])
-        sums = np.r_[0, np.cumsum(self._compose(data, starts, begin, end))]
+        sums = np.r_[0, np.cumsum(self._by_block(data, starts, begin, end))]
         by_part = np.diff(sums[np.r_[0, np.searchsorted(begin, stops)]])
         of_text = np.repeat(np.arange(len(texts)), [len(held) for held in parts])
         return np.bincount(of_text, by_part, len(texts)).astype(np.int64) + np.array([len(held) - 1 for held in parts], np.int64)

@@ -208,12 +208,15 @@ def test_token_counts_equal_library(docs, nothing):
     assert token_counts.count_tokens(nothing, path).count() == 0
 
 
-def test_long_words_are_counted_in_chunks():
+@pytest.mark.parametrize("block", [token_counts.BLOCK_BYTES, 5000])
+def test_long_words_are_counted_in_chunks(monkeypatch, block):
     """Words far longer than a chunk: settling texts, texts that repeat and never settle, and breaks nearby."""
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     library, transducer = Tokenizer.from_file(path), token_counts.CountingTransducer(path)
+    monkeypatch.setattr(token_counts, "BLOCK_BYTES", block)
+    monkeypatch.setattr(token_counts, "MAX_STATES", block)
     draw = random.Random(5)
     size = token_counts.WORD_BYTES
     texts = ["".join(draw.choices("etaoinshrdlu", k=20 * size)), "a" * (9 * size + 1), "abc" * (7 * size), "=" * (9 * size),
