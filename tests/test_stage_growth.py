@@ -19,6 +19,13 @@ def run(spark, sf001):
     return Run(spark, sf001)
 
 
+def test_written_stages_are_not_broadcast(spark):
+    stage = write_stage(spark.range(10).withColumn("value", F.col("id") * 2))
+    joined = spark.range(100).join(stage.groupBy("id").agg(F.sum("value").alias("value")), "id")
+    assert joined.count() == 10
+    assert "BroadcastHashJoin" not in _plan(joined)
+
+
 def test_seeds_fill_their_blocks(spark):
     seeds = spark.range(1000).select(F.col("id").cast("string").alias("company_id")).repartition(20)
     numbers = [r.number for r in g.numbered_seeds(seeds.union(seeds)).collect()]
