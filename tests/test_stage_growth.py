@@ -26,6 +26,26 @@ def test_written_stages_are_not_broadcast(spark):
     assert "BroadcastHashJoin" not in _plan(joined)
 
 
+def test_profiles_choose_egos_without_a_join(run):
+    for nodes in (run.registry_profile_nodes, run.registered_profile_nodes):
+        assert "Join" not in _plan(nodes) and "Exchange" not in _plan(nodes)
+
+
+def test_node_table_is_not_joined_together(spark):
+    rows = spark.createDataFrame(
+        [("A", "P", "A", 1, 0, True, False, "p", "a", True), ("A", "P", "B", 1, 1, True, False, "p", None, False),
+         ("A", "P", "B", 1, 2, True, False, "q", None, True)],
+        "ego string, src string, dst string, src_degree int, dst_degree int, src_person boolean, dst_person boolean, "
+        "source_name string, destination_name string, invest boolean")
+    egos = spark.createDataFrame([("A",), ("Z",)], "company_id string")
+    graph = g.build_ego_graph(rows, egos, materialize=False, keep_hubs=True)
+    assert "Join" not in _plan(graph.nodes)
+    assert sorted(map(tuple, graph.nodes.collect())) == [
+        ("A", "A", 0, False, "a", 0), ("A", "B", 1, False, None, 0), ("A", "P", 1, True, "p", 2), ("Z", "Z", 0, False, None, 0)]
+    assert sorted(map(tuple, graph.edges.collect())) == [
+        ("A", "P", "A", 1, 0, True, False, True), ("A", "P", "B", 1, 1, True, False, True)]
+
+
 def test_seeds_fill_their_blocks(spark):
     seeds = spark.range(1000).select(F.col("id").cast("string").alias("company_id")).repartition(20)
     numbers = [r.number for r in g.numbered_seeds(seeds.union(seeds)).collect()]
