@@ -46,6 +46,11 @@ def test_node_table_is_not_joined_together(spark):
         ("A", "P", "A", 1, 0, True, False, True), ("A", "P", "B", 1, 1, True, False, True)]
 
 
+def test_base_stages_are_computed_once(run):
+    for stage in (run.cohort, run.registry, run.counters, run.blacklisted, run.company_facts):
+        assert "Exchange" not in _plan(stage)
+
+
 def test_seeds_fill_their_blocks(spark):
     seeds = spark.range(1000).select(F.col("id").cast("string").alias("company_id")).repartition(20)
     numbers = [r.number for r in g.numbered_seeds(seeds.union(seeds)).collect()]
