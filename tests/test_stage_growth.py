@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
+from kestrel.operators import scoring as sc
 from kestrel.plans.context import Run
 from kestrel.session import write_stage
 
@@ -64,3 +65,21 @@ def test_expansion_names_the_right_seed(spark):
     links = spark.range(n).select(F.col("id").cast("string").alias("source_id"), F.concat(F.lit("x"), "id").alias("destination_id"))
     got = {tuple(r) for r in g.expand_egos(links, ids).collect()}
     assert got == {(str(i), str(i), 0) for i in range(n)} | {(str(i), f"x{i}", 1) for i in range(n)}
+
+
+def test_trees_train_on_few_partitions(spark, monkeypatch):
+    from pyspark.ml.classification import GBTClassifier
+
+    seen = []
+
+    def fit(self, rows):
+        seen.append((rows.count(), rows.rdd.getNumPartitions()))
+        raise InterruptedError
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    inputs = [F.lit(1.0).alias(c) for c in sc.TREE_INPUTS]
+    training = spark.range(80).repartition(40).select(*inputs, (F.col("id") % 2).cast("double").alias(sc.LABEL))
+    with pytest.raises(InterruptedError):
+        sc.tree_risk_score(spark.range(1).select(F.lit("NF").alias("model"), F.lit("a").alias("company_id"), *inputs), training)
+    (rows, partitions), = seen
+    assert rows == 80 and partitions <= 10
