@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
+from kestrel.operators import registry as reg
 from kestrel.operators import scoring as sc
 from kestrel.plans.context import Run
 from kestrel.session import write_stage
@@ -83,3 +84,12 @@ def test_trees_train_on_few_partitions(spark, monkeypatch):
         sc.tree_risk_score(spark.range(1).select(F.lit("NF").alias("model"), F.lit("a").alias("company_id"), *inputs), training)
     (rows, partitions), = seen
     assert rows == 80 and partitions <= 10
+
+
+def test_only_runs_that_can_be_terms_are_read(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(reg, "_generic_runs", lambda found: counts.append(found) or [])
+    # Names made up for the test: 5,000 numbers behind one opening.
+    reg.learn_generic_terms(spark.range(5000).select(F.concat(F.lit("临溪"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("company_name")))
+    assert counts[0][""] == 5000 and counts[0]["临溪"] == 5000
+    assert min(n for found in counts for n in found.values()) >= reg.TERM_SHARE * 5000 / 2
