@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
+from kestrel.operators import record as rec
 from kestrel.operators import registry as reg
 from kestrel.operators import scoring as sc
 from kestrel.plans.context import Run
@@ -93,3 +94,14 @@ def test_only_runs_that_can_be_terms_are_read(spark, monkeypatch):
     reg.learn_generic_terms(spark.range(5000).select(F.concat(F.lit("临溪"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("company_name")))
     assert counts[0][""] == 5000 and counts[0]["临溪"] == 5000
     assert min(n for found in counts for n in found.values()) >= reg.TERM_SHARE * 5000 / 2
+
+
+def test_record_is_put_together_without_joins(spark):
+    egos = spark.createDataFrame([("a",), ("b",), ("a",)], "ego string")
+    groups = {2: spark.createDataFrame([("a", 1, None), ("z", 9, 9.0)], "ego string, x int, y double"),
+              1: spark.createDataFrame([("b", "t")], "ego string, v string")}
+    frame = spark.createDataFrame([("a", 5)], "ego string, f3_k long")
+    record = rec.assemble_record(egos, groups, [frame])
+    assert "Join" not in _plan(record)
+    assert record.columns == ["ego", "f1_v", "f2_x", "f2_y", "f3_k"]
+    assert sorted(map(tuple, record.collect()), key=str) == [("a", None, 1, None, 5), ("b", "t", None, None, None)]
