@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as g
+from kestrel.operators import profiles as prof
 from kestrel.operators import record as rec
 from kestrel.operators import registry as reg
 from kestrel.operators import scoring as sc
@@ -105,3 +106,13 @@ def test_record_is_put_together_without_joins(spark):
     assert "Join" not in _plan(record)
     assert record.columns == ["ego", "f1_v", "f2_x", "f2_y", "f3_k"]
     assert sorted(map(tuple, record.collect()), key=str) == [("a", None, 1, None, 5), ("b", "t", None, None, None)]
+
+
+def test_runs_of_node_names_are_not_shuffled(spark):
+    nodes = spark.createDataFrame([("e", "a", 1, " 新宏达 "), ("e", "b", 1, "达宏"), ("e", "c", 1, None), ("e", "e", 0, "宏达"), ("f", "a", 1, "宏达")],
+                                  "ego string, node string, hop int, name string")
+    names = spark.createDataFrame([("e", "宏达"), ("e", "宏达"), ("f", None)], "company_id string, trade_name string")
+    flagged = prof.with_similar_names(nodes, names)
+    assert "Generate" not in _plan(flagged)
+    assert sorted((r.ego, r.node, r.similar_name) for r in flagged.collect()) == [
+        ("e", "a", True), ("e", "b", False), ("e", "c", False), ("e", "e", False), ("f", "a", False)]
