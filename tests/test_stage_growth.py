@@ -10,6 +10,7 @@ from kestrel.operators import profiles as prof
 from kestrel.operators import record as rec
 from kestrel.operators import registry as reg
 from kestrel.operators import scoring as sc
+from kestrel.plans import profile_jobs
 from kestrel.plans.context import Run
 from kestrel.session import write_stage
 
@@ -116,3 +117,8 @@ def test_runs_of_node_names_are_not_shuffled(spark):
     assert "Generate" not in _plan(flagged)
     assert sorted((r.ego, r.node, r.similar_name) for r in flagged.collect()) == [
         ("e", "a", True), ("e", "b", False), ("e", "c", False), ("e", "e", False), ("f", "a", False)]
+
+
+def test_profiles_are_computed_once_for_their_cells(spark, sf001):
+    plan = _plan(profile_jobs.profile_cell_export(spark, sf001))
+    assert "Join" not in plan and "Aggregate" not in plan
