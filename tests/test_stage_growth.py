@@ -119,6 +119,31 @@ def test_runs_of_node_names_are_not_shuffled(spark):
         ("e", "a", True), ("e", "b", False), ("e", "c", False), ("e", "e", False), ("f", "a", False)]
 
 
+def test_profiles_find_similar_names_marked(run):
+    marked = prof.with_similar_names(run.registered_profile_nodes, run.trade_names)
+    assert "Join" not in _plan(marked) and "Exchange" not in _plan(marked)
+
+
+def test_nodes_are_marked_as_by_a_later_join(spark):
+    nodes = spark.createDataFrame(
+        [("e", "e", 0, False, "宏达", 1), ("e", "a", 1, False, " 新宏达 ", 0), ("e", "p", 3, True, "宏达", 0), ("e", "b", 2, False, None, 0),
+         ("f", "a", 1, False, "宏达", 0)], "ego string, node string, hop int, is_person boolean, name string, out_degree long")
+    facts = spark.createDataFrame([("e",), ("a",)], "company_id string").select(
+        "company_id", *[F.lit(False).alias(c) for c in [*prof.MARKS, "litigant", "registered"]], *[F.lit("x").alias(c) for c in ("province", "address")])
+    names = spark.createDataFrame([("e", "宏达"), ("e", "宏达"), ("g", "宏达")], "company_id string, trade_name string")
+    marked = prof.profile_nodes(nodes, facts, trade_names=names)
+    later = prof.with_similar_names(prof.profile_nodes(nodes, facts), names)
+    found = [sorted((r.ego, r.node, r.similar_name) for r in df.collect()) for df in (marked, later)]
+    assert found[0] == found[1] == [("e", "a", True), ("e", "b", False), ("e", "e", False), ("e", "p", True), ("f", "a", False)]
+
+
+def test_links_are_not_written_for_the_node_table(run, monkeypatch):
+    written = []
+    monkeypatch.setattr(g, "write_stage", lambda df, *options: written.append(df.columns) or write_stage(df, *options))
+    g.build_ego_graph(g.link_rows(run.t.firm_links), run.registry, keep_hubs=True, write_edges=False)
+    assert written == [["ego", "rows"], ["ego", "node", "degree", "person", "name", "out_degree"]]
+
+
 def test_profiles_are_computed_once_for_their_cells(spark, sf001):
     plan = _plan(profile_jobs.profile_cell_export(spark, sf001))
     assert "Join" not in plan and "Aggregate" not in plan
